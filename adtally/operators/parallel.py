@@ -1,0 +1,21 @@
+"""Parallelism for stages that run Python per row.
+
+Columnar scans of a few large files can arrive as fewer partitions than the
+cluster has cores, which leaves a Python stage (the wire codec) on a handful of
+tasks.  Such frames are spread round-robin over the default parallelism first.
+Inputs that already have at least that many splits, as any large table does,
+are returned untouched, so they pay no shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_python(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    spark = df.sparkSession
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.isStreaming:
+        return df
+    have = df.rdd.getNumPartitions()
+    return df.repartition(want) if have < want else df

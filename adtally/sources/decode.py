@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adtally.operators.parallel import spread_for_python
 from adtally.schemas import Array, LogType, Optional, Record, spark_type
 from adtally.sources.wire import (
     make_decoder,
@@ -113,7 +114,7 @@ def decode_log(
             arrays += [pa.array(c, type=t) for c, t in zip(cols, value_types)]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
-    return messages.select(*passthrough, "value").mapInArrow(run, schema)
+    return spread_for_python(messages.select(*passthrough, "value")).mapInArrow(run, schema)
 
 
 def readable_rows(decoded: DataFrame, passthrough=()) -> DataFrame:
@@ -151,7 +152,7 @@ def flag_readable(messages: DataFrame, passthrough=None) -> DataFrame:
             arrays = [batch.column(i) for i in range(n + 2)] + [pa.array(ok, pa.bool_())]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
-    return messages.select(*cols, "topic", "value").mapInArrow(run, schema)
+    return spread_for_python(messages.select(*cols, "topic", "value")).mapInArrow(run, schema)
 
 
 def decode_topics(
@@ -203,7 +204,7 @@ def decode_topics(
             arrays += [pa.array(c, type=t) for c, t in zip(cols, types)]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
-    return messages.select(*passthrough, "value").mapInArrow(run, schema)
+    return spread_for_python(messages.select(*passthrough, "value")).mapInArrow(run, schema)
 
 
 def encode_log(rows: DataFrame, log_type: LogType | str, keep=()) -> DataFrame:
@@ -228,9 +229,11 @@ def encode_log(rows: DataFrame, log_type: LogType | str, keep=()) -> DataFrame:
         import pyarrow as pa
 
         arrow_schema = _arrow_schema(schema)
+        from adtally.sources.arrowrows import to_values
+
         encode = make_encoder(record)
         for batch in batches:
-            recs = batch.column(len(keep)).to_pylist()
+            recs = to_values(batch.column(len(keep)))
             values, missing = [], []
             for r in recs:
                 v, m = encode(r)
@@ -240,4 +243,4 @@ def encode_log(rows: DataFrame, log_type: LogType | str, keep=()) -> DataFrame:
             arrays += [pa.array(values, pa.binary()), pa.array(missing, pa.string())]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
-    return packed.mapInArrow(run, schema)
+    return spread_for_python(packed).mapInArrow(run, schema)

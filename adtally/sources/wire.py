@@ -271,7 +271,7 @@ _WRITERS = {INT: _write_int, LONG: _write_long, FLOAT: _write_float, STRING: _wr
 
 
 def compile_writer(t, path: str = ""):
-    """A function ``(out, value)`` appending the datum of ``value`` (dicts for records)."""
+    """A function ``(out, value)`` appending the datum of ``value`` (tuples in field order for records)."""
     if isinstance(t, Optional):
         inner = compile_writer(t.inner, path)
 
@@ -299,13 +299,13 @@ def compile_writer(t, path: str = ""):
         return write_array
 
     if isinstance(t, Record):
-        steps = [(n, compile_writer(ft, f"{path}.{n}" if path else n)) for n, ft in t.fields]
+        steps = [compile_writer(ft, f"{path}.{n}" if path else n) for n, ft in t.fields]
 
         def write_record(out, v):
             if v is None:
                 raise MissingField(path)
-            for n, fn in steps:
-                fn(out, v.get(n))
+            for fn, x in zip(steps, v):
+                fn(out, x)
 
         return write_record
 
@@ -320,7 +320,7 @@ def compile_writer(t, path: str = ""):
 
 
 def make_encoder(record: Record):
-    """``encode(row_dict) -> (bytes | None, first missing required field | None)``."""
+    """``encode(row) -> (bytes | None, first missing required field | None)``; ``row`` is a tuple in field order."""
     write = compile_writer(record)
 
     def encode(row):
