@@ -118,3 +118,15 @@ def read_totals(spark, totals_path: str) -> DataFrame:
     """The totals table in report column order (``date`` is read as text, not inferred)."""
     df = spark.read.schema(TOTALS_SCHEMA).parquet(totals_path)
     return df.select(*TRACKER_HOUR_KEYS, *TRACKER_MEASURES)
+
+
+def merge_deltas(*frames: DataFrame, keys=TRACKER_HOUR_KEYS, measures=TRACKER_MEASURES) -> DataFrame:
+    """Totals over several tagged delta frames (for example an impression and a click table).
+
+    Impression and click deltas share one schema, so a union and one
+    replay-safe sum merge them; no join is needed.
+    """
+    union = frames[0]
+    for f in frames[1:]:
+        union = union.unionByName(f)
+    return replay_safe_totals(union, keys, measures)
