@@ -55,12 +55,60 @@ def _arrow_schema(schema: T.StructType):
     return to_arrow_schema(schema)
 
 
+_NATIVE: dict = {}
+
+
+def native_avro_available(spark) -> bool:
+    """Whether Spark's own ``from_avro`` (the spark-avro package) is loaded in this session."""
+    key = id(spark.sparkContext)
+    if key not in _NATIVE:
+        try:
+            from pyspark.sql.avro.functions import from_avro
+
+            spark.range(0).select(from_avro(F.lit(b"\x00"), '"int"').alias("x")).schema
+            _NATIVE[key] = True
+        except Exception:
+            _NATIVE[key] = False
+    return _NATIVE[key]
+
+
+def _decode_native(messages, record, fields, passthrough, reject_value):
+    """Decode with ``from_avro`` in permissive mode: an unreadable value gives a null record.
+
+    Runs inside the JVM with code generation; used when the spark-avro package
+    is on the classpath.  The same fields come out as from the Python codec.
+    """
+    from pyspark.sql.avro.functions import from_avro
+
+    from adtally.sources.avro_json import avro_schema_json
+
+    rec = from_avro(F.col("value"), avro_schema_json(record), {"mode": "PERMISSIVE"}).alias("__rec")
+    decoded = messages.select(*passthrough, "value", rec)
+    ok = F.col("__rec").isNotNull()
+    sel = selection_from_paths(record, fields)
+
+    def pick(prefix, t, select):
+        if select is True:
+            return F.col(prefix)
+        inner = t.inner if isinstance(t, Optional) else t
+        picked = F.struct(*[pick(f"{prefix}.{n}", inner.field_type(n), s).alias(n) for n, s in select.items()])
+        return F.when(F.col(prefix).isNotNull(), picked)
+
+    cols = [F.col(c) for c in passthrough]
+    if reject_value:
+        cols.append(F.when(ok, F.lit(None).cast(T.BinaryType())).otherwise(F.col("value")).alias("value"))
+    cols.append(ok.alias("readable"))
+    cols += [pick(f"__rec.{n}", record.field_type(n), s).alias(n) for n, s in sel.items()]
+    return decoded.select(*cols)
+
+
 def decode_log(
     messages: DataFrame,
     log_type: LogType | str,
     fields=None,
     passthrough=DEFAULT_PASSTHROUGH,
     reject_value: bool = False,
+    engine: str = "auto",
 ) -> DataFrame:
     """Decode each message ``value`` as a datum of the log type's record.
 
@@ -70,10 +118,16 @@ def decode_log(
     on unreadable rows.  With ``reject_value`` a ``value`` column keeps the
     raw bytes of unreadable rows only, for quarantine.  Every input row gives
     one output row, so readable rows and rejects come from a single pass.
+
+    ``engine`` is ``"native"`` (Spark's ``from_avro``), ``"python"`` (the
+    package's codec in ``mapInArrow``) or ``"auto"``: native when the
+    spark-avro package is loaded, else Python.
     """
     lt = LogType.parse(log_type) if isinstance(log_type, str) else log_type
     record = lt.record
     passthrough = list(passthrough)
+    if engine == "native" or (engine == "auto" and native_avro_available(messages.sparkSession)):
+        return _decode_native(messages, record, fields, passthrough, reject_value)
     out_fields = decoded_fields(record, fields)
     schema = T.StructType(
         [messages.schema[c] for c in passthrough]

@@ -121,3 +121,29 @@ def test_missing_required_field_is_reported():
 
 def test_floats_are_little_endian():
     assert struct.pack("<f", 31.25) == bytes.fromhex("0000fa41")
+
+
+def test_avro_json_schemas_name_every_field_in_wire_order():
+    import json
+
+    from adtally.sources.avro_json import avro_schema_json
+
+    for lt in LogType:
+        schema = json.loads(avro_schema_json(lt.record))
+        assert [f["name"] for f in schema["fields"]] == lt.record.names
+    media = json.loads(avro_schema_json(LogType.MEDIABID.record))
+    response = [f for f in media["fields"] if f["name"] == "response"][0]["type"]
+    assert response[0] == "null" and response[1]["name"] == "MediaResponse"
+    dsp = json.loads(avro_schema_json(LogType.DSPBID.record))
+    monitor = [f for f in dsp["fields"] if f["name"] == "response"][0]["type"][1]["fields"][-1]
+    assert monitor["type"]["name"] == "Monitor"
+
+
+def test_native_engine_is_absent_here_so_auto_uses_python(spark):
+    from adtally.sources.decode import decode_log, native_avro_available
+
+    assert native_avro_available(spark) is False
+    df = spark.createDataFrame(
+        [(0, 0, bytes.fromhex(VECTORS["WINNOTICE"]))], "kafka_partition int, kafka_offset long, value binary"
+    )
+    assert decode_log(df, LogType.WINNOTICE, ["price"]).first().price == 7
