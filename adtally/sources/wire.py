@@ -47,6 +47,9 @@ def _varint(buf: bytes, pos: int, max_bytes: int):
 
 
 def read_long(buf: bytes, pos: int):
+    b = buf[pos]
+    if b < 0x80:  # one-byte varint: most counts, lengths and union indexes
+        return (b >> 1) ^ -(b & 1), pos + 1
     raw, pos = _varint(buf, pos, 10)
     raw &= _MASK64
     v = (raw >> 1) ^ -(raw & 1)
@@ -54,6 +57,9 @@ def read_long(buf: bytes, pos: int):
 
 
 def read_int(buf: bytes, pos: int):
+    b = buf[pos]
+    if b < 0x80:
+        return (b >> 1) ^ -(b & 1), pos + 1
     raw, pos = _varint(buf, pos, 5)
     raw &= _MASK32
     v = (raw >> 1) ^ -(raw & 1)
@@ -71,6 +77,14 @@ def _skip_float(buf: bytes, pos: int):
 
 
 def _string_span(buf: bytes, pos: int):
+    b = buf[pos]
+    if b < 0x80:
+        if b & 1:
+            raise WireError("negative length")
+        end = pos + 1 + (b >> 1)
+        if end > len(buf):
+            raise WireError("truncated string")
+        return pos + 1, end
     n, pos = read_long(buf, pos)
     if n < 0:
         raise WireError("negative length")
@@ -91,10 +105,14 @@ def _skip_string(buf: bytes, pos: int):
 
 
 def _skip_long(buf: bytes, pos: int):
+    if buf[pos] < 0x80:
+        return None, pos + 1
     return None, _varint(buf, pos, 10)[1]
 
 
 def _skip_int(buf: bytes, pos: int):
+    if buf[pos] < 0x80:
+        return None, pos + 1
     return None, _varint(buf, pos, 5)[1]
 
 
