@@ -21,7 +21,6 @@ from adtally.operators.parallel import spread_for_python
 from adtally.schemas import Array, LogType, Optional, Record, spark_type
 from adtally.sources.wire import (
     make_decoder,
-    make_encoder,
     make_validator,
     selection_from_paths,
 )
@@ -266,7 +265,8 @@ def encode_log(rows: DataFrame, log_type: LogType | str, keep=()) -> DataFrame:
 
     Output: ``keep`` columns, ``value`` (null when a required field is null)
     and ``missing``, the first required field found null.  Extra columns of
-    ``rows`` that are not in the record are ignored.
+    ``rows`` that are not in the record are ignored.  Batches are encoded a
+    column at a time with Arrow and numpy kernels (:mod:`adtally.sources.wire_arrow`).
     """
     lt = LogType.parse(log_type) if isinstance(log_type, str) else log_type
     record = lt.record
@@ -283,18 +283,12 @@ def encode_log(rows: DataFrame, log_type: LogType | str, keep=()) -> DataFrame:
         import pyarrow as pa
 
         arrow_schema = _arrow_schema(schema)
-        from adtally.sources.arrowrows import to_values
+        from adtally.sources.wire_arrow import encode_batch
 
-        encode = make_encoder(record)
         for batch in batches:
-            recs = to_values(batch.column(len(keep)))
-            values, missing = [], []
-            for r in recs:
-                v, m = encode(r)
-                values.append(v)
-                missing.append(m)
+            values, missing = encode_batch(batch.column(len(keep)), record)
             arrays = [batch.column(i) for i in range(len(keep))]
-            arrays += [pa.array(values, pa.binary()), pa.array(missing, pa.string())]
+            arrays += [values.cast(arrow_schema.field("value").type), missing.cast(arrow_schema.field("missing").type)]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
     return spread_for_python(packed).mapInArrow(run, schema)

@@ -147,3 +147,45 @@ def test_native_engine_is_absent_here_so_auto_uses_python(spark):
         [(0, 0, bytes.fromhex(VECTORS["WINNOTICE"]))], "kafka_partition int, kafka_offset long, value binary"
     )
     assert decode_log(df, LogType.WINNOTICE, ["price"]).first().price == 7
+
+
+def test_column_encoder_equals_row_encoder_on_whole_tables(odd):
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from adtally.sources.arrowrows import to_values
+    from adtally.sources.wire_arrow import encode_batch
+
+    for lt in LogType:
+        table = pq.read_table(os.path.join(odd, f"{lt.table}.parquet")).select(lt.record.names).combine_chunks()
+        rows = pa.StructArray.from_arrays([c.chunk(0) for c in table.columns], names=table.column_names)
+        values, missing = encode_batch(rows, lt.record)
+        expected = [make_encoder(lt.record)(r) for r in to_values(rows)]
+        assert values.to_pylist() == [v for v, _ in expected], lt
+        assert missing.to_pylist() == [m for _, m in expected], lt
+        assert any(m is not None for _, m in expected) or lt is LogType.CLICK
+
+
+def test_column_encoder_on_slices_and_odd_values():
+    import pyarrow as pa
+
+    from adtally.sources.wire_arrow import encode_batch
+
+    record = LogType.MEDIABID.record
+    raw = bytes.fromhex(VECTORS["MEDIABID"])
+    row = make_decoder(record)(raw)
+    # Made-up extremes: largest and smallest longs, empty and null arrays, a null required array item.
+    extreme = (2**63 - 1,) + row[1:4] + (-(2**31),) + row[5:8] + (row[8][:31] + ([], 0, 0),) + (None,)
+    bad_item = row[:8] + (row[8][:31] + (["x", None], 0, 0),) + row[9:]
+    from adtally.sources.decode import decoded_fields
+    from pyspark.sql.pandas.types import to_arrow_type
+    from pyspark.sql import types as T
+
+    st = to_arrow_type(T.StructType(decoded_fields(record)))
+    arr = pa.array([row, extreme, bad_item, row], type=st).slice(1, 3)
+    values, missing = encode_batch(arr, record)
+    expected = [make_encoder(record)(r) for r in (extreme, bad_item, row)]
+    assert values.to_pylist() == [v for v, _ in expected]
+    assert missing.to_pylist() == [None, "request.tags[]", None]
