@@ -31,12 +31,11 @@ def drop_replays(deltas: DataFrame, keys=TRACKER_HOUR_KEYS, measures=TRACKER_MEA
 def replay_safe_totals(deltas: DataFrame, keys=TRACKER_HOUR_KEYS, measures=TRACKER_MEASURES) -> DataFrame:
     """Totals per key after dropping replayed writes.
 
-    The rows are hash-partitioned once on the report key; that partitioning
-    also satisfies the finer (stream_id, batch_id, key) grouping, so both
-    aggregations run after a single shuffle.
+    Two partial-aggregating steps: copies collapse per (stream_id, batch_id,
+    key), which spreads even a very busy key over its batches, and the second
+    shuffle then carries at most one pre-summed row per key and task.
     """
-    once = drop_replays(deltas.repartition(*keys), keys, measures)
-    return sum_deltas(once, keys, measures)
+    return sum_deltas(drop_replays(deltas, keys, measures), keys, measures)
 
 
 def replayed_batches(deltas: DataFrame, keys=TRACKER_HOUR_KEYS) -> DataFrame:
@@ -98,7 +97,7 @@ def upsert_totals(deltas: DataFrame, totals_path: str, dates=None) -> None:
     src = deltas if dates is None else deltas.where(F.col("date").isin(list(dates)))
     totals = replay_safe_totals(src)
     (
-        totals.repartition("date")
+        totals.repartition("date", "hour")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")

@@ -217,7 +217,7 @@ def backfill_media_report(
             rows = rows.where(F.col("date") <= last_date)
         (
             sum_report(rows, LogType.MEDIABID)
-            .repartition("date")
+            .repartition("date", "hour")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date")
