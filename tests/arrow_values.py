@@ -1,4 +1,4 @@
-"""Arrow arrays to plain Python values, column by column.
+"""Arrow arrays to plain Python values, column by column, for comparing encoders.
 
 ``Array.to_pylist()`` builds a dict per struct value, which dominates the cost
 of the codec on nested records.  Converting each leaf column once and zipping

@@ -155,7 +155,7 @@ def test_column_encoder_equals_row_encoder_on_whole_tables(odd):
     import pyarrow as pa
     import pyarrow.parquet as pq
 
-    from adtally.sources.arrowrows import to_values
+    from tests.arrow_values import to_values
     from adtally.sources.wire_arrow import encode_batch
 
     for lt in LogType:
