@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -132,26 +132,43 @@ def late_rows_hourly(spark: SparkSession, root: str, late_ms: int = 600_000) ->
     )
 
 
-def duplicate_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
+def row_fingerprint(df: DataFrame) -> Column:
+    """A 128-bit digest of a row's entire content, computed in the JVM.
+
+    The row is rendered as JSON first, which names every field and spells out
+    nulls, so rows that differ only in where a null sits digest differently.
+    Equal rows always give equal digests; two different rows would have to
+    collide in md5 to be taken as equal (odds about 2^-128 per pair).
+    """
+    return F.unhex(F.md5(F.to_json(F.struct(*[F.col(c) for c in df.columns]))))
+
+
+def duplicate_delivery_audit(spark: SparkSession, root: str, compare: str = "fingerprint") -> DataFrame:
     """Impids that occur on several rows of one log, with how many of those rows are exact copies.
 
-    Two aggregations and no join: rows are first grouped by their entire
-    content (nested values compared by value, nulls equal), which spreads even
-    a heavily repeated impid over many tasks; the per-content counts are then
-    summed per impid.
+    Two aggregations and no join.  Rows are first grouped by (impid, content),
+    which spreads even a heavily repeated impid over many tasks; the counts are
+    then summed per impid.  With ``compare="fingerprint"`` the content is a
+    16-byte digest of the row (:func:`row_fingerprint`), so the first shuffle
+    moves 16 bytes plus the impid per row instead of whole wide rows;
+    ``compare="content"`` groups by every column itself.
     """
+    if compare not in ("fingerprint", "content"):
+        raise ValueError("compare must be 'fingerprint' or 'content'")
     parts = []
     for lt in ALL_LOGS:
         df = read_log(spark, root, lt)
         impid = F.col("request.impid") if lt is LogType.DSPBID else F.col("impid")
         df = df.where(impid.isNotNull())
-        content = [F.col(c) for c in df.columns]
-        per_content = df.groupBy(*content).agg(F.count(F.lit(1)).alias("n"))
-        ip = per_content.select(
-            (F.col("request.impid") if lt is LogType.DSPBID else F.col("impid")).alias("impid"), "n"
-        )
+        if compare == "fingerprint":
+            per_content = df.select(impid.alias("impid"), row_fingerprint(df).alias("fp")).groupBy("impid", "fp")
+        else:
+            per_content = df.withColumn("__impid", impid).groupBy("__impid", *df.columns)
+        counted = per_content.agg(F.count(F.lit(1)).alias("n"))
+        if compare == "content":
+            counted = counted.select(F.col("__impid").alias("impid"), "n")
         parts.append(
-            ip.groupBy("impid")
+            counted.groupBy("impid")
             .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("distinct_rows"))
             .where(F.col("copies") > 1)
             .select(

@@ -82,3 +82,20 @@ def test_top_adspaces_are_the_top_of_the_daily_totals(spark, sf001):
         rows.sort(key=lambda r: r.rank)
         assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
         assert all((a.income, -a.adspace_id) >= (b.income, -b.adspace_id) for a, b in zip(rows, rows[1:]))
+
+
+def test_duplicate_audit_fingerprint_equals_content_comparison(spark, odd):
+    from adtally.plans import audits
+
+    fp = _rows(audits.duplicate_delivery_audit(spark, odd))
+    assert fp == _rows(audits.duplicate_delivery_audit(spark, odd, compare="content"))
+    assert any(r[3] > 0 for r in fp)
+
+
+def test_fingerprint_tells_null_positions_apart(spark):
+    from adtally.plans.audits import row_fingerprint
+
+    # Made-up rows equal except for where the null sits.
+    df = spark.createDataFrame([("a", None), (None, "a"), ("a", None)], "x string, y string")
+    fps = [r[0] for r in df.select(row_fingerprint(df)).collect()]
+    assert fps[0] == fps[2] and fps[0] != fps[1]
