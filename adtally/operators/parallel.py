@@ -1,10 +1,12 @@
-"""Parallelism for stages that run Python per row.
+"""Parallelism for batch stages that run Python per row.
 
 Columnar scans of a few large files can arrive as fewer partitions than the
 cluster has cores, which leaves a Python stage (the wire codec) on a handful of
 tasks.  Such frames are spread round-robin over the default parallelism first.
 Inputs that already have at least that many splits, as any large table does,
-are returned untouched, so they pay no shuffle.
+are returned untouched, so they pay no shuffle.  Stream micro-batches do not
+use this: they keep the source's partitioning (see ``minPartitions`` of the
+Kafka source) rather than shuffle every small batch across the cluster.
 """
 
 from __future__ import annotations

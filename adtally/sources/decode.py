@@ -108,6 +108,7 @@ def decode_log(
     passthrough=DEFAULT_PASSTHROUGH,
     reject_value: bool = False,
     engine: str = "auto",
+    spread: bool = True,
 ) -> DataFrame:
     """Decode each message ``value`` as a datum of the log type's record.
 
@@ -120,7 +121,9 @@ def decode_log(
 
     ``engine`` is ``"native"`` (Spark's ``from_avro``), ``"python"`` (the
     package's codec in ``mapInArrow``) or ``"auto"``: native when the
-    spark-avro package is loaded, else Python.
+    spark-avro package is loaded, else Python.  ``spread`` lets a frame with
+    fewer partitions than cores be spread before the Python stage; stream
+    micro-batches turn it off and keep the source's partitioning.
     """
     lt = LogType.parse(log_type) if isinstance(log_type, str) else log_type
     record = lt.record
@@ -167,7 +170,8 @@ def decode_log(
             arrays += [pa.array(c, type=t) for c, t in zip(cols, value_types)]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
-    return spread_for_python(messages.select(*passthrough, "value")).mapInArrow(run, schema)
+    source = messages.select(*passthrough, "value")
+    return (spread_for_python(source) if spread else source).mapInArrow(run, schema)
 
 
 def readable_rows(decoded: DataFrame, passthrough=()) -> DataFrame:

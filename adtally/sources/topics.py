@@ -26,9 +26,15 @@ def kafka_options(
     topics,
     starting_offsets: str = DEFAULT_STARTING_OFFSETS,
     max_offsets_per_trigger: int = DEFAULT_MAX_OFFSETS_PER_TRIGGER,
+    min_partitions: int | None = None,
     extra: dict | None = None,
 ) -> dict[str, str]:
-    """Options of the Kafka source for the report topics."""
+    """Options of the Kafka source for the report topics.
+
+    A micro-batch is decoded with one task per topic partition;
+    ``min_partitions`` lets Spark split partitions further when the topic has
+    fewer partitions than the decode needs cores.
+    """
     topics = [topics] if isinstance(topics, str) else list(topics)
     opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
@@ -37,6 +43,8 @@ def kafka_options(
         "maxOffsetsPerTrigger": str(int(max_offsets_per_trigger)),
         "failOnDataLoss": "true",
     }
+    if min_partitions:
+        opts["minPartitions"] = str(int(min_partitions))
     opts.update(extra or {})
     return opts
 

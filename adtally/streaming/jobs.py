@@ -28,7 +28,7 @@ def topic_batch_writer(log_type: LogType | str, sink):
         from pyspark import StorageLevel
 
         decoded = decode_log(
-            batch, spec.log_type, spec.reads, passthrough=_MESSAGE_TAGS, reject_value=True
+            batch, spec.log_type, spec.reads, passthrough=_MESSAGE_TAGS, reject_value=True, spread=False
         ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rejects = decoded.where(~F.col("readable")).select(

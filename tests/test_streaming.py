@@ -151,3 +151,8 @@ def test_kafka_options():
     assert opts["subscribe"] == "adx.log.click"
     assert opts["startingOffsets"] == "earliest"
     assert opts["maxOffsetsPerTrigger"] == "10240"
+
+
+def test_kafka_min_partitions_option():
+    assert kafka_options("b:9092", "t", min_partitions=64)["minPartitions"] == "64"
+    assert "minPartitions" not in kafka_options("b:9092", "t")
