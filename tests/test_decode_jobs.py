@@ -97,3 +97,12 @@ def test_backfill_overwrites_only_its_dates(spark, sf001, tmp_path):
     assert {r.date for r in part.select("date").distinct().collect()} <= {lo, hi}
     again = M.media_backfill_dates(spark, sf001, report_path=path)
     assert {tuple(r) for r in again.collect()} == before
+
+
+def test_quarantine_is_written_and_counted_per_run(spark, sf001, tmp_path):
+    path = str(tmp_path / "quarantine")
+    rejects = M.malformed_payloads(spark, sf001)
+    first = M.write_quarantine(rejects, path)
+    second = M.write_quarantine(rejects, path)
+    assert first == second == rejects.count() > 0
+    assert spark.read.parquet(path).count() == first + second

@@ -39,6 +39,7 @@ def test_narrowing(spark):
 
 
 def _media(spark, statuses):
+    # Made-up media-bid rows: one per status.
     rows = [(1704124800000, s, (1, 10)) for s in statuses]
     return spark.createDataFrame(rows, "time long, status int, request struct<mediaid:long, adspaceid:long>")
 
@@ -60,6 +61,7 @@ def test_dsp_outcomes(spark):
         (408, 1, (1, 0, 0, 1, 0)),
         (503, 1, (1, 0, 0, 0, 0)),
     ]
+    # Made-up calls, one per case.
     df = spark.createDataFrame(
         [(i, 1704124800000, 2, 101, s, w) for i, (s, w, _) in enumerate(cases)],
         "i int, time long, policyid long, dspid long, status int, winner int",
@@ -69,7 +71,7 @@ def test_dsp_outcomes(spark):
 
 
 def _trackers(spark):
-    # status is 200 everywhere so that reading the wrong field would show.
+    # Made-up tracker rows; status is 200 everywhere so that reading the wrong field would show.
     rows = [
         (0, 1704124800000, 200, 1, 10, 2, 101, 0, 5, 3),
         (1, 1704124800000, 200, 1, 10, 2, 101, 2, 5, 3),
@@ -97,6 +99,7 @@ def test_impression_and_click_outcomes(spark):
 
 
 def test_rows_with_nulls_in_read_fields_are_left_out(spark):
+    # Made-up rows, each missing one field the report reads, and one complete row.
     df = spark.createDataFrame(
         [(None, 200, (1, 10)), (1704124800000, None, (1, 10)), (1704124800000, 200, (None, 10)), (1704124800000, 200, (1, 10))],
         "time long, status int, request struct<mediaid:long, adspaceid:long>",

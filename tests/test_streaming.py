@@ -156,3 +156,12 @@ def test_kafka_options():
 def test_kafka_min_partitions_option():
     assert kafka_options("b:9092", "t", min_partitions=64)["minPartitions"] == "64"
     assert "minPartitions" not in kafka_options("b:9092", "t")
+
+
+def test_jdbc_sink_options_carry_batch_size_and_passed_credentials():
+    from adtally.streaming.sinks import JdbcDeltaSink
+
+    sink = JdbcDeltaSink("jdbc:mysql://db/reports", "media_report", user="u", password="p")
+    assert sink.props == {"batchsize": "16", "user": "u", "password": "p"}
+    bare = JdbcDeltaSink("jdbc:mysql://db/reports", "media_report", batch_size=8)
+    assert bare.props == {"batchsize": "8"}
