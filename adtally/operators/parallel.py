@@ -15,9 +15,15 @@ from pyspark.sql import DataFrame
 
 
 def spread_for_python(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
+    """``df``, spread round-robin when it has fewer partitions than the cluster has cores.
+
+    Sessions that expose no partition counts (Spark Connect) get ``df`` back unchanged.
+    """
     if df.isStreaming:
         return df
-    have = df.rdd.getNumPartitions()
+    try:
+        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:
+        return df
     return df.repartition(want) if have < want else df

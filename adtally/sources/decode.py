@@ -59,7 +59,7 @@ _NATIVE: dict = {}
 
 def native_avro_available(spark) -> bool:
     """Whether Spark's own ``from_avro`` (the spark-avro package) is loaded in this session."""
-    key = id(spark.sparkContext)
+    key = id(spark)
     if key not in _NATIVE:
         try:
             from pyspark.sql.avro.functions import from_avro
