@@ -107,18 +107,21 @@ def report_rows(
     zone: str = REPORT_ZONE,
     hour: bool = True,
     extra: dict[str, Column] | None = None,
+    text_date: bool = True,
 ) -> DataFrame:
     """One report row per usable log row: keys, ``date``, ``hour`` and measures.
 
     Rows with a null in a field the report reads are left out (see
     :func:`report_rejects` for the other side).  ``extra`` adds key columns
-    between the ids and the date.
+    between the ids and the date.  With ``text_date=False`` the date stays a
+    ``DATE`` value, a fixed-width key that is cheaper to hash and shuffle;
+    :func:`sum_measures` renders it as text once per group.
     """
     spec = spec_for(log_type)
     lt = local_time("time", zone)
     cols = [_id(path, narrow_ids).alias(name) for name, path in spec.keys]
     cols += [c.alias(n) for n, c in (extra or {}).items()]
-    cols.append(date_text(lt).alias("date"))
+    cols.append((date_text(lt) if text_date else lt.cast(T.DateType())).alias("date"))
     if hour:
         cols.append(F.hour(lt).alias("hour"))
     cols += [c.alias(n) for n, c in spec.measures().items()]
@@ -136,9 +139,20 @@ def report_rejects(df: DataFrame, log_type: LogType | str) -> DataFrame:
     )
 
 
+def dates_as_text(df: DataFrame) -> DataFrame:
+    """Render a ``DATE``-typed ``date`` column as ``yyyy-MM-dd`` text, in place."""
+    if "date" not in df.columns or not isinstance(df.schema["date"].dataType, T.DateType):
+        return df
+    return df.select(*[F.col(c).cast(T.StringType()).alias(c) if c == "date" else F.col(c) for c in df.columns])
+
+
 def sum_measures(rows: DataFrame, keys: list[str], measures) -> DataFrame:
-    """Sum ``measures`` per ``keys``; one partial and one final hash aggregate."""
-    return rows.groupBy(*keys).agg(*[F.sum(m).cast(T.LongType()).alias(m) for m in measures])
+    """Sum ``measures`` per ``keys``; one partial and one final hash aggregate.
+
+    A ``DATE`` key is grouped as such and turned into text after the sum.
+    """
+    summed = rows.groupBy(*keys).agg(*[F.sum(m).cast(T.LongType()).alias(m) for m in measures])
+    return dates_as_text(summed)
 
 
 def sum_report(rows: DataFrame, log_type: LogType | str, hour: bool = True, extra_keys=()) -> DataFrame:
@@ -151,7 +165,7 @@ def hourly_report(
     df: DataFrame, log_type: LogType | str, narrow_ids: bool = True, zone: str = REPORT_ZONE
 ) -> DataFrame:
     """The hourly report of one log: ``report_rows`` then the sum per key and hour."""
-    return sum_report(report_rows(df, log_type, narrow_ids, zone), log_type)
+    return sum_report(report_rows(df, log_type, narrow_ids, zone, text_date=False), log_type)
 
 
 def tracker_rows(
@@ -160,13 +174,14 @@ def tracker_rows(
     narrow_ids: bool = True,
     zone: str = REPORT_ZONE,
     hour: bool = True,
+    text_date: bool = True,
 ) -> DataFrame:
     """Impression and click report rows in one frame; they share a schema, so a sum merges them."""
     parts = []
     if impressions is not None:
-        parts.append(report_rows(impressions, LogType.IMPRESSION, narrow_ids, zone, hour))
+        parts.append(report_rows(impressions, LogType.IMPRESSION, narrow_ids, zone, hour, text_date=text_date))
     if clicks is not None:
-        parts.append(report_rows(clicks, LogType.CLICK, narrow_ids, zone, hour))
+        parts.append(report_rows(clicks, LogType.CLICK, narrow_ids, zone, hour, text_date=text_date))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -178,7 +193,7 @@ def tracker_report(
     hour: bool = True,
 ) -> DataFrame:
     """Merged tracker report: a union of both trackers' rows, then one aggregation (no join)."""
-    rows = tracker_rows(impressions, clicks, narrow_ids, zone, hour)
+    rows = tracker_rows(impressions, clicks, narrow_ids, zone, hour, text_date=False)
     keys = TRACKER_KEYS + (["date", "hour"] if hour else ["date"])
     return sum_measures(rows, keys, TRACKER_MEASURES)
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtally.functions.ids import narrow_id
-from adtally.functions.time import date_text, epoch_millis, local_time
-from adtally.operators.reports import ratio
+from adtally.functions.time import epoch_millis, local_time
+from adtally.operators.reports import dates_as_text, ratio
 from adtally.plans.kpis import PERCENTILE_ACCURACY
 from adtally.schemas import LogType
 from adtally.sources.tables import read_log
@@ -92,7 +92,7 @@ def _delays(spark: SparkSession, root: str) -> DataFrame:
         parts.append(
             df.select(
                 F.lit(lt.table).alias("log"),
-                date_text(local).alias("date"),
+                local.cast(T.DateType()).alias("date"),
                 F.hour(local).alias("hour"),
                 (epoch_millis("recv_time") - F.col("time")).alias("delay_ms"),
             )
@@ -103,7 +103,7 @@ def _delays(spark: SparkSession, root: str) -> DataFrame:
 def arrival_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Arrival delay percentiles per log and local event hour, to size lateness handling."""
     q = F.percentile_approx("delay_ms", [0.5, 0.99], PERCENTILE_ACCURACY)
-    return (
+    return dates_as_text(
         _delays(spark, root)
         .groupBy("log", "date", "hour")
         .agg(F.count(F.lit(1)).alias("rows"), q.alias("q"), F.max("delay_ms").alias("max_ms"))
@@ -121,15 +121,15 @@ def arrival_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def late_rows_hourly(spark: SparkSession, root: str, late_ms: int = 600_000) -> DataFrame:
     """Rows arriving more than ``late_ms`` after their event time, per log and local event hour."""
-    return (
+    counted = (
         _delays(spark, root)
         .groupBy("log", "date", "hour")
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.sum(F.when(F.col("delay_ms") > late_ms, 1).otherwise(0)).cast(T.LongType()).alias("late_rows"),
         )
-        .withColumn("late_share", ratio("late_rows", "rows"))
     )
+    return dates_as_text(counted).withColumn("late_share", ratio("late_rows", "rows"))
 
 
 def row_fingerprint(df: DataFrame) -> Column:

@@ -64,7 +64,7 @@ def media_hourly_wide_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def media_daily(spark: SparkSession, root: str) -> DataFrame:
     """Requests, bids and errors per media, ad space and local day."""
-    rows = report_rows(read_log(spark, root, LogType.MEDIABID), LogType.MEDIABID, hour=False)
+    rows = report_rows(read_log(spark, root, LogType.MEDIABID), LogType.MEDIABID, hour=False, text_date=False)
     return sum_report(rows, LogType.MEDIABID, hour=False)
 
 
@@ -103,7 +103,9 @@ def event_local_hour(spark: SparkSession, root: str) -> DataFrame:
 def media_hourly_by_test_flag(spark: SparkSession, root: str) -> DataFrame:
     """The media report split into test and live traffic by ``request.test``."""
     df = read_log(spark, root, LogType.MEDIABID).where(F.col("request.test").isNotNull())
-    rows = report_rows(df, LogType.MEDIABID, extra={"test": F.col("request.test").cast(T.IntegerType())})
+    rows = report_rows(
+        df, LogType.MEDIABID, extra={"test": F.col("request.test").cast(T.IntegerType())}, text_date=False
+    )
     return sum_report(rows, LogType.MEDIABID, extra_keys=["test"])
 
 

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtally.functions.ids import narrow_id
-from adtally.functions.time import date_text, local_time
+from adtally.functions.time import local_time
 from adtally.operators.reports import (
+    dates_as_text,
     ratio,
     report_rows,
     sum_measures,
@@ -29,17 +30,20 @@ from adtally.sources.tables import read_log
 PERCENTILE_ACCURACY = 10000
 
 
+# Report rows keep the date as a DATE value until their sum renders it as text.
+
+
 def _media_rows(spark, root, hour=True):
-    return report_rows(read_log(spark, root, LogType.MEDIABID), LogType.MEDIABID, hour=hour)
+    return report_rows(read_log(spark, root, LogType.MEDIABID), LogType.MEDIABID, hour=hour, text_date=False)
 
 
 def _dsp_rows(spark, root, hour=True):
-    return report_rows(read_log(spark, root, LogType.DSPBID), LogType.DSPBID, hour=hour)
+    return report_rows(read_log(spark, root, LogType.DSPBID), LogType.DSPBID, hour=hour, text_date=False)
 
 
 def _tracker_rows(spark, root, hour=True):
     return tracker_rows(
-        read_log(spark, root, LogType.IMPRESSION), read_log(spark, root, LogType.CLICK), hour=hour
+        read_log(spark, root, LogType.IMPRESSION), read_log(spark, root, LogType.CLICK), hour=hour, text_date=False
     )
 
 
@@ -66,7 +70,7 @@ def _latency_input(spark, root, hour=True):
         F.col("time").isNotNull() & F.col("dspid").isNotNull() & F.col("executetime").isNotNull()
     )
     lt = local_time("time")
-    cols = [narrow_id("dspid").alias("dsp_id"), date_text(lt).alias("date")]
+    cols = [narrow_id("dspid").alias("dsp_id"), lt.cast(T.DateType()).alias("date")]
     if hour:
         cols.append(F.hour(lt).alias("hour"))
     return df.select(*cols, F.col("executetime").alias("ms"), F.col("status"))
@@ -74,7 +78,7 @@ def _latency_input(spark, root, hour=True):
 
 def dsp_latency_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Calls, mean and maximum execute time and timeouts per buying platform and local hour."""
-    return (
+    return dates_as_text(
         _latency_input(spark, root)
         .groupBy("dsp_id", "date", "hour")
         .agg(
@@ -94,7 +98,7 @@ def dsp_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
     is read, never gathered into one task.
     """
     q = F.percentile_approx("ms", [0.5, 0.95, 0.99], PERCENTILE_ACCURACY)
-    return (
+    return dates_as_text(
         _latency_input(spark, root, hour=False)
         .groupBy("dsp_id", "date")
         .agg(F.count(F.lit(1)).alias("calls"), q.alias("q"))
@@ -144,14 +148,14 @@ def invalid_traffic_share(spark: SparkSession, root: str) -> DataFrame:
     out = (
         df.select(
             narrow_id("adspaceid").alias("adspace_id"),
-            date_text(local_time("time")).alias("date"),
+            local_time("time").cast(T.DateType()).alias("date"),
             F.when(F.col("invalid") >= 0, 1).otherwise(0).alias("imp"),
             F.when(F.col("invalid") > 0, 1).otherwise(0).alias("bad"),
         )
         .groupBy("adspace_id", "date")
         .agg(F.sum("imp").cast(T.LongType()).alias("imps"), F.sum("bad").cast(T.LongType()).alias("invalid_imps"))
     )
-    return out.withColumn("share", ratio("invalid_imps", "imps"))
+    return dates_as_text(out).withColumn("share", ratio("invalid_imps", "imps"))
 
 
 def _zeros(*names):
@@ -174,7 +178,7 @@ def win_notice_reconcile(spark: SparkSession, root: str) -> DataFrame:
     lt = local_time("time")
     notices = wn.select(
         narrow_id("dspid").alias("dsp_id"),
-        date_text(lt).alias("date"),
+        lt.cast(T.DateType()).alias("date"),
         F.hour(lt).alias("hour"),
         *_zeros("wins"),
         F.lit(1).cast(T.LongType()).alias("notices"),
@@ -200,7 +204,7 @@ def zero_measure_keys(spark: SparkSession, root: str) -> DataFrame:
         *[F.sum(m).alias(m) for m in measures], F.count(F.lit(1)).alias("events")
     )
     all_zero = reduce(lambda a, b: a & b, [F.col(m) == 0 for m in measures])
-    return out.where(all_zero).select(*keys, "events")
+    return dates_as_text(out.where(all_zero).select(*keys, "events"))
 
 
 def adspace_unique_requests_hourly(spark: SparkSession, root: str) -> DataFrame:
@@ -214,10 +218,10 @@ def adspace_unique_requests_hourly(spark: SparkSession, root: str) -> DataFrame:
         F.col("time").isNotNull() & F.col("request.adspaceid").isNotNull()
     )
     lt = local_time("time")
-    return (
+    return dates_as_text(
         df.select(
             narrow_id("request.adspaceid").alias("adspace_id"),
-            date_text(lt).alias("date"),
+            lt.cast(T.DateType()).alias("date"),
             F.hour(lt).alias("hour"),
             "impid",
         )

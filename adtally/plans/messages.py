@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adtally.functions.time import date_text, local_wall_time
-from adtally.operators.reports import REPORTS, report_rows, spec_for, sum_report
+from adtally.functions.time import local_wall_time
+from adtally.operators.reports import REPORTS, dates_as_text, report_rows, spec_for, sum_report
 from adtally.schemas import LogType
 from adtally.sources.decode import decode_log, decode_topics, encode_log, flag_readable, readable_rows
 from adtally.sources.tables import read_log, read_messages
@@ -84,10 +84,10 @@ def topic_intake_hourly(spark: SparkSession, root: str) -> DataFrame:
     flagged = flag_readable(read_messages(spark, root), ["kafka_ts"])
     local = local_wall_time("kafka_ts")
     size = F.coalesce(F.length("value"), F.lit(0))
-    return (
+    return dates_as_text(
         flagged.select(
             "topic",
-            date_text(local).alias("date"),
+            local.cast(T.DateType()).alias("date"),
             F.hour(local).alias("hour"),
             size.alias("size"),
             F.when(size == 0, 1).otherwise(0).alias("is_empty"),
