@@ -31,11 +31,13 @@ def topic_batch_writer(log_type: LogType | str, sink):
             batch, spec.log_type, spec.reads, passthrough=_MESSAGE_TAGS, reject_value=True, spread=False
         ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            # Deltas first: their aggregation decodes every partition in parallel and fills
+            # the cache, so the small reject write afterwards only reads cached rows.
+            sink.write(hourly_report(decoded.where(F.col("readable")), spec.log_type), batch_id)
             rejects = decoded.where(~F.col("readable")).select(
                 *_MESSAGE_TAGS, F.length("value").alias("value_bytes"), "value"
             )
             sink.write_rejects(rejects, batch_id)
-            sink.write(hourly_report(decoded.where(F.col("readable")), spec.log_type), batch_id)
         finally:
             decoded.unpersist()
 
@@ -47,8 +49,8 @@ def table_batch_writer(log_type: LogType | str, sink):
     spec = spec_for(log_type)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        sink.write_rejects(report_rejects(batch, spec.log_type), batch_id)
         sink.write(hourly_report(batch, spec.log_type), batch_id)
+        sink.write_rejects(report_rejects(batch, spec.log_type), batch_id)
 
     return write_batch
 

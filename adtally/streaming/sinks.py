@@ -65,6 +65,12 @@ class ParquetDeltaSink:
         )
 
     def write_rejects(self, rejects: DataFrame, batch_id: int) -> None:
+        """One file of rejects per batch.
+
+        The coalesce runs in one task, so ``rejects`` should come from data
+        already computed (the stream job writes the deltas, and so decodes and
+        caches the batch in parallel, before it writes the rejects).
+        """
         if self.quarantine_path is None:
             return
         (
