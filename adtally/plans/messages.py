@@ -64,7 +64,7 @@ def quarantine_rows(flagged: DataFrame) -> DataFrame:
 def malformed_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Every message of the five topics whose value is not a datum of its topic's record."""
     messages = read_messages(spark, root)
-    flagged = flag_readable(messages, ["kafka_partition", "kafka_offset", "kafka_ts"])
+    flagged = flag_readable(messages, ["kafka_partition", "kafka_offset", "kafka_ts"], value="rejects")
     return quarantine_rows(flagged)
 
 
@@ -81,9 +81,10 @@ def write_quarantine(rejects: DataFrame, path: str) -> int:
 
 def topic_intake_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Messages, bytes, empty and unreadable payloads per topic and local arrival hour."""
-    flagged = flag_readable(read_messages(spark, root), ["kafka_ts"])
+    messages = read_messages(spark, root).withColumn("size", F.coalesce(F.length("value"), F.lit(0)))
+    flagged = flag_readable(messages, ["kafka_ts", "size"], value="none")
     local = local_wall_time("kafka_ts")
-    size = F.coalesce(F.length("value"), F.lit(0))
+    size = F.col("size")
     return dates_as_text(
         flagged.select(
             "topic",

@@ -180,33 +180,45 @@ def readable_rows(decoded: DataFrame, passthrough=()) -> DataFrame:
     return decoded.where(F.col("readable")).drop("readable", *drop)
 
 
-def flag_readable(messages: DataFrame, passthrough=None) -> DataFrame:
+def flag_readable(messages: DataFrame, passthrough=None, value: str = "all") -> DataFrame:
     """Add ``readable``: whether each message is one complete datum of its topic's record.
 
     The check walks the datum without building values.  Messages of topics
-    no log type reads are unreadable.
+    no log type reads are unreadable.  ``value`` chooses which bytes come back
+    from the Python workers: ``"all"``, ``"rejects"`` (only unreadable
+    messages keep theirs) or ``"none"`` (the column is dropped), so jobs that
+    need only counts or the quarantine do not ship every payload back.
     """
+    if value not in ("all", "rejects", "none"):
+        raise ValueError("value must be 'all', 'rejects' or 'none'")
     passthrough = list(passthrough or [c for c in messages.columns])
     cols = [c for c in passthrough if c not in ("topic", "value")]
-    schema = T.StructType(
-        [messages.schema[c] for c in cols]
-        + [messages.schema["topic"], messages.schema["value"], T.StructField("readable", T.BooleanType(), True)]
-    )
+    out_fields = [messages.schema[c] for c in cols] + [messages.schema["topic"]]
+    if value != "none":
+        out_fields.append(messages.schema["value"])
+    schema = T.StructType(out_fields + [T.StructField("readable", T.BooleanType(), True)])
 
     def run(batches):
         import pyarrow as pa
+        import pyarrow.compute as pc
 
         arrow_schema = _arrow_schema(schema)
         checks = {lt.topic: make_validator(lt.record) for lt in LogType}
         for batch in batches:
             n = len(cols)
             topics = batch.column(n).to_pylist()
-            values = batch.column(n + 1).to_pylist()
+            raw = batch.column(n + 1)
             ok = []
-            for topic, v in zip(topics, values):
+            for topic, v in zip(topics, raw.to_pylist()):
                 check = checks.get(topic)
                 ok.append(bool(check is not None and check(v)))
-            arrays = [batch.column(i) for i in range(n + 2)] + [pa.array(ok, pa.bool_())]
+            flags = pa.array(ok, pa.bool_())
+            arrays = [batch.column(i) for i in range(n + 1)]
+            if value == "all":
+                arrays.append(raw)
+            elif value == "rejects":
+                arrays.append(pc.if_else(flags, pa.scalar(None, raw.type), raw))
+            arrays.append(flags)
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
     return spread_for_python(messages.select(*cols, "topic", "value")).mapInArrow(run, schema)
