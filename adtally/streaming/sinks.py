@@ -100,8 +100,12 @@ class JdbcDeltaSink:
     """Append deltas to an existing relational table in multi-row inserts.
 
     Credentials are passed in; none are built in.  ``batch_size`` caps the
-    rows per insert statement (the JDBC ``batchsize``).  With ``tag=True`` the
-    table must also have ``stream_id`` and ``batch_id`` columns.
+    rows sent per round trip (the JDBC ``batchsize``); on MySQL add
+    ``rewriteBatchedStatements=true`` to the URL so each batch becomes one
+    multi-row ``INSERT`` of at most that many rows.  The table must already
+    exist with the report's column names (declare ``date`` as ``VARCHAR(10)``);
+    with ``tag=True`` it must also have ``stream_id`` and ``batch_id`` columns,
+    which lets readers drop replayed batches with ``replay_safe_totals``.
     """
 
     def __init__(
