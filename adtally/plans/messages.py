@@ -9,7 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtally.functions.time import local_wall_time
-from adtally.operators.reports import REPORTS, dates_as_text, report_rows, spec_for, sum_report
+from adtally.operators.deltas import TRACKER_HOUR_KEYS
+from adtally.operators.reports import (
+    REPORTS,
+    TRACKER_MEASURES,
+    dates_as_text,
+    report_rows,
+    report_schema,
+    spec_for,
+    sum_measures,
+    sum_report,
+    tracker_rows,
+)
 from adtally.schemas import LogType
 from adtally.sources.decode import decode_log, decode_topics, encode_log, flag_readable, readable_rows
 from adtally.sources.tables import read_log, read_messages
@@ -176,62 +187,110 @@ def topic_report_input(spark: SparkSession, root: str, log_type: LogType) -> Dat
     return decode_topic(spark, root, log_type, fields=spec.reads)
 
 
-MEDIA_REPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("media_id", T.IntegerType()),
-        T.StructField("adspace_id", T.IntegerType()),
-        T.StructField("hour", T.IntegerType()),
-        T.StructField("reqs", T.LongType()),
-        T.StructField("bids", T.LongType()),
-        T.StructField("errs", T.LongType()),
-        T.StructField("date", T.StringType()),
-    ]
-)
+def _in_range(rows: DataFrame, first_date, last_date) -> DataFrame:
+    """Rows whose ``DATE``-typed ``date`` lies in [first_date, last_date] (either end open)."""
+    if first_date is not None:
+        rows = rows.where(F.col("date") >= F.lit(first_date).cast(T.DateType()))
+    if last_date is not None:
+        rows = rows.where(F.col("date") <= F.lit(last_date).cast(T.DateType()))
+    return rows
+
+
+def _write_dates(report: DataFrame, report_path: str) -> None:
+    """Replace the date partitions ``report`` covers; other dates stay as they are."""
+    (
+        report.repartition("date", "hour")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date")
+        .parquet(report_path)
+    )
 
 
-def backfill_media_report(
+def _read_dates(spark, report_path, log_type, first_date, last_date) -> DataFrame:
+    schema = report_schema(log_type)
+    on_disk = T.StructType([f for f in schema.fields if f.name != "date"] + [schema["date"]])
+    out = spark.read.schema(on_disk).parquet(report_path)
+    if first_date is not None:
+        out = out.where(F.col("date") >= first_date)
+    if last_date is not None:
+        out = out.where(F.col("date") <= last_date)
+    return out.select(*schema.names)
+
+
+def _decode_for_report(messages: DataFrame, log_type: LogType) -> DataFrame:
+    return decode_log(
+        messages.where(F.col("topic") == log_type.topic),
+        log_type,
+        REPORTS[log_type].reads,
+        passthrough=("topic", "kafka_partition", "kafka_offset", "kafka_ts"),
+        reject_value=True,
+    ).cache()
+
+
+def backfill_report(
     spark: SparkSession,
     messages: DataFrame,
+    log_type: LogType | str,
     report_path: str,
     first_date: str | None = None,
     last_date: str | None = None,
 ) -> DataFrame:
-    """Recompute the media report for local dates in [first_date, last_date] and overwrite them.
+    """Recompute one log type's hourly report for local dates in [first_date, last_date].
 
     The report table is partitioned by ``date``; dynamic partition overwrite
     replaces exactly the dates recomputed and leaves the others, so a rerun
-    gives the same table.  Unreadable messages go to ``<report_path>_quarantine``.
+    gives the same table.  Unreadable messages go to
+    ``<report_path>_quarantine``.  Returns the recomputed dates as read back.
     """
-    decoded = decode_log(
-        messages,
-        LogType.MEDIABID,
-        REPORTS[LogType.MEDIABID].reads,
-        passthrough=("topic", "kafka_partition", "kafka_offset", "kafka_ts"),
-        reject_value=True,
-    ).cache()
+    lt = spec_for(log_type).log_type
+    decoded = _decode_for_report(messages, lt)
     try:
         quarantine_rows(decoded).write.mode("overwrite").parquet(f"{report_path}_quarantine")
-        rows = report_rows(decoded.where(F.col("readable")), LogType.MEDIABID)
-        if first_date is not None:
-            rows = rows.where(F.col("date") >= first_date)
-        if last_date is not None:
-            rows = rows.where(F.col("date") <= last_date)
-        (
-            sum_report(rows, LogType.MEDIABID)
-            .repartition("date", "hour")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date")
-            .parquet(report_path)
-        )
+        rows = report_rows(decoded.where(F.col("readable")), lt, text_date=False)
+        _write_dates(sum_report(_in_range(rows, first_date, last_date), lt), report_path)
     finally:
         decoded.unpersist()
-    out = spark.read.schema(MEDIA_REPORT_SCHEMA).parquet(report_path)
-    if first_date is not None:
-        out = out.where(F.col("date") >= first_date)
-    if last_date is not None:
-        out = out.where(F.col("date") <= last_date)
-    return out.select("media_id", "adspace_id", "date", "hour", "reqs", "bids", "errs")
+    return _read_dates(spark, report_path, lt, first_date, last_date)
+
+
+def backfill_tracker_report(
+    spark: SparkSession,
+    messages: DataFrame,
+    report_path: str,
+    first_date: str | None = None,
+    last_date: str | None = None,
+) -> DataFrame:
+    """Recompute the merged impression and click report for a range of local dates.
+
+    Both topics are decoded with their own record, their report rows are
+    unioned and summed once, and the touched date partitions are replaced.
+    """
+    imps = _decode_for_report(messages, LogType.IMPRESSION)
+    clks = _decode_for_report(messages, LogType.CLICK)
+    try:
+        rejects = quarantine_rows(imps).unionByName(quarantine_rows(clks))
+        rejects.write.mode("overwrite").parquet(f"{report_path}_quarantine")
+        rows = tracker_rows(
+            imps.where(F.col("readable")), clks.where(F.col("readable")), text_date=False
+        )
+        report = sum_measures(_in_range(rows, first_date, last_date), TRACKER_HOUR_KEYS, TRACKER_MEASURES)
+        _write_dates(report, report_path)
+    finally:
+        imps.unpersist()
+        clks.unpersist()
+    return _read_dates(spark, report_path, LogType.IMPRESSION, first_date, last_date)
+
+
+def backfill_media_report(
+    spark: SparkSession,
+    messages: DataFrame,
+    report_path: str,
+    first_date: str | None = None,
+    last_date: str | None = None,
+) -> DataFrame:
+    """The media report's backfill (see :func:`backfill_report`)."""
+    return backfill_report(spark, messages, LogType.MEDIABID, report_path, first_date, last_date)
 
 
 def media_backfill_dates(
@@ -248,3 +307,16 @@ def media_backfill_dates(
     path = report_path or f"{new_work_dir(spark, 'media_backfill')}/media_hourly"
     messages = read_messages(spark, root, [LogType.MEDIABID.topic])
     return backfill_media_report(spark, messages, path, first_date, last_date)
+
+
+def tracker_backfill_dates(
+    spark: SparkSession,
+    root: str,
+    first_date: str | None = None,
+    last_date: str | None = None,
+    report_path: str | None = None,
+) -> DataFrame:
+    """Backfill the merged tracker report for a range of local dates from both tracker topics."""
+    path = report_path or f"{new_work_dir(spark, 'tracker_backfill')}/tracker_hourly"
+    messages = read_messages(spark, root, [LogType.IMPRESSION.topic, LogType.CLICK.topic])
+    return backfill_tracker_report(spark, messages, path, first_date, last_date)

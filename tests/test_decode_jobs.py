@@ -106,3 +106,19 @@ def test_quarantine_is_written_and_counted_per_run(spark, sf001, tmp_path):
     second = M.write_quarantine(rejects, path)
     assert first == second == rejects.count() > 0
     assert spark.read.parquet(path).count() == first + second
+
+
+def test_backfills_of_every_report_equal_the_batch_reports(spark, sf001, tmp_path):
+    from adtally.operators.reports import hourly_report, tracker_report
+
+    messages = read_messages(spark, sf001)
+    for lt in (LogType.DSPBID, LogType.CLICK):
+        got = M.backfill_report(spark, messages, lt, str(tmp_path / lt.table))
+        expected = hourly_report(M.topic_report_input(spark, sf001, lt), lt)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect())), lt
+    got = M.backfill_tracker_report(spark, messages, str(tmp_path / "trackers"), "2026-03-03", "2026-03-04")
+    expected = tracker_report(
+        M.topic_report_input(spark, sf001, LogType.IMPRESSION), M.topic_report_input(spark, sf001, LogType.CLICK)
+    ).where(F.col("date").between("2026-03-03", "2026-03-04"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    assert got.count() > 0
