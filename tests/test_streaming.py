@@ -165,3 +165,20 @@ def test_jdbc_sink_options_carry_batch_size_and_passed_credentials():
     assert sink.props == {"batchsize": "16", "user": "u", "password": "p"}
     bare = JdbcDeltaSink("jdbc:mysql://db/reports", "media_report", batch_size=8)
     assert bare.props == {"batchsize": "8"}
+
+
+def test_processing_time_trigger_runs_until_stopped(spark, work):
+    lt = LogType.IMPRESSION
+    incoming, ckpt = f"{work}/in", f"{work}/ckpt"
+    for i in range(2):
+        _append(_messages(spark, lt.topic, lt, [_track(T0 + i * HOUR, 0)], i), incoming)
+    sink = ParquetDeltaSink(f"{work}/report", stream_id_for(spark, ckpt, "imp"))
+    stream = read_message_files(spark, incoming, max_files_per_trigger=1, topics=[lt.topic])
+    q = start_topic_report(stream, lt, sink, ckpt, query_name="impression-report-test", trigger_ms=200)
+    try:
+        q.processAllAvailable()
+        assert q.isActive and q.name == "impression-report-test"
+    finally:
+        q.stop()
+    totals = read_report_totals(spark, f"{work}/report", lt)
+    assert totals.agg(F.sum("imps"), F.sum("income")).first() == (2, 10)
