@@ -60,6 +60,29 @@ def decode_win_notices(spark: SparkSession, root: str) -> DataFrame:
     return decode_topic(spark, root, LogType.WINNOTICE)
 
 
+def route_topic(messages: DataFrame, log_type: LogType | str, table_path: str, quarantine_path: str) -> dict:
+    """Decode one topic once, writing readable rows to a table and the rest to quarantine.
+
+    Returns the number of rows written to each output.
+    """
+    lt = LogType.parse(log_type) if isinstance(log_type, str) else log_type
+    decoded = decode_log(
+        messages.where(F.col("topic") == lt.topic),
+        lt,
+        passthrough=("topic", "kafka_partition", "kafka_offset", "kafka_ts"),
+        reject_value=True,
+    ).cache()
+    try:
+        rows = decoded.where(F.col("readable")).drop("topic", "kafka_ts", "value", "readable")
+        rows.write.mode("overwrite").parquet(table_path)
+        quarantine_rows(decoded).write.mode("overwrite").parquet(quarantine_path)
+        counts = decoded.groupBy("readable").count().collect()
+    finally:
+        decoded.unpersist()
+    by_flag = {r["readable"]: r["count"] for r in counts}
+    return {"rows": by_flag.get(True, 0), "rejects": by_flag.get(False, 0)}
+
+
 def quarantine_rows(flagged: DataFrame) -> DataFrame:
     """Unreadable messages in quarantine form: where they came from and their bytes, unchanged."""
     return flagged.where(~F.col("readable")).select(

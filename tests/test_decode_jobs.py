@@ -122,3 +122,14 @@ def test_backfills_of_every_report_equal_the_batch_reports(spark, sf001, tmp_pat
     ).where(F.col("date").between("2026-03-03", "2026-03-04"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
     assert got.count() > 0
+
+
+def test_route_topic_splits_readable_rows_and_rejects(spark, sf001, tmp_path):
+    msgs = read_messages(spark, sf001)
+    counts = M.route_topic(msgs, "CLICK", str(tmp_path / "clicks"), str(tmp_path / "rejects"))
+    table = spark.read.parquet(str(tmp_path / "clicks"))
+    assert table.columns == M.decode_clicks(spark, sf001).columns
+    assert counts["rows"] == table.count() == M.decode_clicks(spark, sf001).count()
+    rejects = spark.read.parquet(str(tmp_path / "rejects"))
+    assert counts["rejects"] == rejects.count() == M.malformed_payloads(spark, sf001).where("topic = 'adx.log.click'").count()
+    assert counts["rows"] + counts["rejects"] == msgs.where("topic = 'adx.log.click'").count()
