@@ -48,6 +48,7 @@ def local_hour(millis, zone: str = REPORT_ZONE) -> Column:
 
 
 def date_text(local_ntz: Column) -> Column:
+    """A wall-clock ``TIMESTAMP_NTZ`` as its ``yyyy-MM-dd`` date text."""
     return local_ntz.cast(T.DateType()).cast(T.StringType())
 
 
@@ -73,11 +74,3 @@ def instant_to_utc_wall(ts) -> Column:
     """A zoned ``TIMESTAMP`` instant as its UTC wall-clock ``TIMESTAMP_NTZ``, whatever the session zone."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), F.expr(_EPOCH_NTZ))
 
-
-def with_local_hour(df, millis: str = "time", zone: str = REPORT_ZONE, hour: bool = True):
-    """Add ``date`` (and ``hour``) columns computed once from one local time."""
-    lt = "__local_time"
-    out = df.withColumn(lt, local_time(millis, zone)).withColumn("date", date_text(F.col(lt)))
-    if hour:
-        out = out.withColumn("hour", F.hour(F.col(lt)))
-    return out.drop(lt)
