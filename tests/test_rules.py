@@ -117,3 +117,11 @@ def test_win_notices_have_no_report():
         spec_for("WINNOTICE")
     with pytest.raises(ValueError):
         spec_for("mediabid")
+
+
+def test_zoned_instants_become_utc_wall_times(spark):
+    from adtally.functions.time import instant_to_utc_wall
+
+    df = spark.sql("SELECT timestamp_micros(1772936058982000) AS ts")
+    row = df.select(instant_to_utc_wall("ts").alias("w")).select("w", epoch_millis("w").alias("ms")).first()
+    assert str(row.w) == "2026-03-08 02:14:18.982000" and row.ms == 1772936058982
