@@ -133,3 +133,30 @@ def test_route_topic_splits_readable_rows_and_rejects(spark, sf001, tmp_path):
     rejects = spark.read.parquet(str(tmp_path / "rejects"))
     assert counts["rejects"] == rejects.count() == M.malformed_payloads(spark, sf001).where("topic = 'adx.log.click'").count()
     assert counts["rows"] + counts["rejects"] == msgs.where("topic = 'adx.log.click'").count()
+
+
+def test_native_engine_plumbing_matches_python_engine(spark, sf001, monkeypatch):
+    """The from_avro path's selection, null handling and reject bytes, with the Avro read stood in for.
+
+    spark-avro is absent here, so a stand-in for ``from_avro`` returns the
+    record the Python codec decoded (null when unreadable); everything the
+    native path adds around that call is then compared with the Python engine.
+    """
+    import pyspark.sql.avro.functions as avro_functions
+
+    lt = LogType.MEDIABID
+    msgs = read_messages(spark, sf001, [lt.topic])
+    full = decode_log(msgs, lt, passthrough=("kafka_partition", "kafka_offset", "value"), engine="python")
+    names = lt.record.names
+
+    def stand_in(col, schema, options=None):
+        assert options == {"mode": "PERMISSIVE"} and '"MediaBid"' in schema
+        return F.when(F.col("readable"), F.struct(*[F.col(n) for n in names]))
+
+    monkeypatch.setattr(avro_functions, "from_avro", stand_in)
+    fields = ["time", "status", "request.mediaid", "request.adspaceid", "response.monitor.exptime"]
+    for reject_value in (False, True):
+        native = decode_log(full, lt, fields, engine="native", reject_value=reject_value)
+        python = decode_log(msgs, lt, fields, engine="python", reject_value=reject_value)
+        assert native.schema.simpleString() == python.schema.simpleString()
+        assert sorted(map(str, native.collect())) == sorted(map(str, python.collect()))
