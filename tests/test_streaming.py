@@ -182,3 +182,27 @@ def test_processing_time_trigger_runs_until_stopped(spark, work):
         q.stop()
     totals = read_report_totals(spark, f"{work}/report", lt)
     assert totals.agg(F.sum("imps"), F.sum("income")).first() == (2, 10)
+
+
+def test_jdbc_sink_appends_with_report_columns_and_tags(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from adtally.streaming.sinks import JdbcDeltaSink
+
+    calls = []
+
+    def capture(self, url, table, mode=None, properties=None):
+        calls.append((url, table, mode, properties, self._df.columns))
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", capture)
+    deltas = spark.createDataFrame([(1, 10, "2026-03-02", 3, 1, 1, 0)], report_schema(LogType.MEDIABID))
+    JdbcDeltaSink("jdbc:mysql://db/r?rewriteBatchedStatements=true", "media", user="u", password="p").write(deltas, 7)
+    JdbcDeltaSink("jdbc:mysql://db/r", "media_tagged", stream_id="media-1", tag=True).write(deltas, 7)
+    assert calls[0][:4] == (
+        "jdbc:mysql://db/r?rewriteBatchedStatements=true",
+        "media",
+        "append",
+        {"batchsize": "16", "user": "u", "password": "p"},
+    )
+    assert calls[0][4] == ["media_id", "adspace_id", "date", "hour", "reqs", "bids", "errs"]
+    assert calls[1][4][-2:] == ["stream_id", "batch_id"]
