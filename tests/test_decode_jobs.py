@@ -58,7 +58,7 @@ def test_vectors_through_spark(spark):
 
 
 def test_encode_then_decode_gives_the_rows_back(spark, sf001):
-    for lt in (LogType.IMPRESSION, LogType.CLICK, LogType.WINNOTICE, LogType.MEDIABID):
+    for lt in (LogType.IMPRESSION, LogType.CLICK, LogType.WINNOTICE, LogType.MEDIABID, LogType.DSPBID):
         table = read_log(spark, sf001, lt)
         impid = F.col("request.impid") if lt is LogType.DSPBID else F.col("impid")
         src = table.select(impid.alias("k"), *lt.record.names)
@@ -160,3 +160,29 @@ def test_native_engine_plumbing_matches_python_engine(spark, sf001, monkeypatch)
         python = decode_log(msgs, lt, fields, engine="python", reject_value=reject_value)
         assert native.schema.simpleString() == python.schema.simpleString()
         assert sorted(map(str, native.collect())) == sorted(map(str, python.collect()))
+
+
+def test_intake_per_hour_against_duckdb_and_quarantine(spark, sf001):
+    from adtally.functions.time import date_text, local_wall_time
+    from tests.frames import duckdb_rows
+
+    got = {(r.topic, r.date, r.hour): r for r in M.topic_intake_hourly(spark, sf001).collect()}
+    _, expected = duckdb_rows(
+        sf001,
+        """
+        SELECT topic, strftime(timezone('Asia/Shanghai', timezone('UTC', kafka_ts)), '%Y-%m-%d') AS date,
+               CAST(hour(timezone('Asia/Shanghai', timezone('UTC', kafka_ts))) AS INTEGER) AS hour,
+               COUNT(*) AS messages, SUM(COALESCE(octet_length(value), 0)) AS bytes,
+               SUM(CASE WHEN value IS NULL OR octet_length(value) = 0 THEN 1 ELSE 0 END) AS empty
+        FROM log_messages GROUP BY ALL
+        """,
+    )
+    assert len(got) == len(expected)
+    for topic, date, hour, messages, size, empty in expected:
+        r = got[(topic, date, hour)]
+        assert (r.messages, r.bytes, r.empty) == (messages, size, empty)
+    q = M.malformed_payloads(spark, sf001)
+    local = local_wall_time("kafka_ts")
+    bad = q.groupBy("topic", date_text(local).alias("date"), F.hour(local).alias("hour")).count().collect()
+    bad = {(r.topic, r.date, r.hour): r["count"] for r in bad}
+    assert {k: v.unreadable for k, v in got.items() if v.unreadable} == bad
