@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.operators.reports import hourly_report, report_rejects, spec_for
+from adtally.operators.reports import REPORTS, hourly_report, report_rejects, spec_for, tracker_report
 from adtally.schemas import LogType
 from adtally.sources.decode import decode_log
 from adtally.sources.topics import DEFAULT_TRIGGER_MS
@@ -44,6 +44,43 @@ def topic_batch_writer(log_type: LogType | str, sink):
     return write_batch
 
 
+def tracker_batch_writer(sink):
+    """The ``foreachBatch`` function of the merged tracker report over both tracker topics.
+
+    Each topic's messages are decoded with their own record; the report rows
+    of both are unioned and summed once, so a batch writes one set of deltas.
+    """
+    reads = REPORTS[LogType.IMPRESSION].reads
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        from pyspark import StorageLevel
+
+        decoded = [
+            decode_log(
+                batch.where(F.col("topic") == lt.topic),
+                lt,
+                reads,
+                passthrough=_MESSAGE_TAGS,
+                reject_value=True,
+                spread=False,
+            ).persist(StorageLevel.MEMORY_AND_DISK)
+            for lt in (LogType.IMPRESSION, LogType.CLICK)
+        ]
+        try:
+            imps, clks = (d.where(F.col("readable")) for d in decoded)
+            sink.write(tracker_report(imps, clks), batch_id)
+            rejects = [
+                d.where(~F.col("readable")).select(*_MESSAGE_TAGS, F.length("value").alias("value_bytes"), "value")
+                for d in decoded
+            ]
+            sink.write_rejects(rejects[0].unionByName(rejects[1]), batch_id)
+        finally:
+            for d in decoded:
+                d.unpersist()
+
+    return write_batch
+
+
 def table_batch_writer(log_type: LogType | str, sink):
     """The ``foreachBatch`` function of a report over an archived (already decoded) log table."""
     spec = spec_for(log_type)
@@ -110,3 +147,15 @@ def start_table_report(
     return start_stream(
         rows, table_batch_writer(log_type, sink), checkpoint, query_name, trigger_ms, available_now
     )
+
+
+def start_tracker_report(
+    messages: DataFrame,
+    sink,
+    checkpoint: str,
+    query_name: str | None = None,
+    trigger_ms: int = DEFAULT_TRIGGER_MS,
+    available_now: bool = False,
+):
+    """Stream both tracker topics as one query into the merged tracker report on ``sink``."""
+    return start_stream(messages, tracker_batch_writer(sink), checkpoint, query_name, trigger_ms, available_now)

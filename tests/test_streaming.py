@@ -206,3 +206,23 @@ def test_jdbc_sink_appends_with_report_columns_and_tags(spark, monkeypatch):
     )
     assert calls[0][4] == ["media_id", "adspace_id", "date", "hour", "reqs", "bids", "errs"]
     assert calls[1][4][-2:] == ["stream_id", "batch_id"]
+
+
+def test_one_stream_of_both_tracker_topics(spark, work):
+    from adtally.streaming.jobs import start_tracker_report
+
+    incoming, ckpt = f"{work}/in", f"{work}/ckpt"
+    expected = []
+    for i, lt in enumerate((LogType.IMPRESSION, LogType.CLICK, LogType.IMPRESSION)):
+        msgs = _messages(spark, lt.topic, lt, [_track(T0 + i * HOUR, 0), _track(T0, 1)], 10 * i, broken={1} if i == 2 else ())
+        _append(msgs, incoming)
+        expected.append((lt, decode_log(msgs, lt).where("readable")))
+    sink = ParquetDeltaSink(f"{work}/report", stream_id_for(spark, ckpt, "trk"), f"{work}/quarantine")
+    stream = read_message_files(spark, incoming, max_files_per_trigger=2)
+    q = start_tracker_report(stream, sink, ckpt, available_now=True)
+    q.awaitTermination()
+    assert q.exception() is None
+    imps = expected[0][1].unionByName(expected[2][1])
+    want = tracker_report(imps, expected[1][1])
+    assert _rows(read_report_totals(spark, f"{work}/report", LogType.IMPRESSION)) == _rows(want)
+    assert spark.read.parquet(f"{work}/quarantine").count() == 1
