@@ -55,9 +55,11 @@ def tracker_batch_writer(sink):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         from pyspark import StorageLevel
 
+        # Both decodes read the batch; keep it so the source is fetched once.
+        raw = batch.persist(StorageLevel.MEMORY_AND_DISK)
         decoded = [
             decode_log(
-                batch.where(F.col("topic") == lt.topic),
+                raw.where(F.col("topic") == lt.topic),
                 lt,
                 reads,
                 passthrough=_MESSAGE_TAGS,
@@ -77,6 +79,7 @@ def tracker_batch_writer(sink):
         finally:
             for d in decoded:
                 d.unpersist()
+            raw.unpersist()
 
     return write_batch
 
