@@ -226,3 +226,12 @@ def test_one_stream_of_both_tracker_topics(spark, work):
     want = tracker_report(imps, expected[1][1])
     assert _rows(read_report_totals(spark, f"{work}/report", LogType.IMPRESSION)) == _rows(want)
     assert spark.read.parquet(f"{work}/quarantine").count() == 1
+
+
+def test_an_empty_batch_leaves_earlier_deltas_alone(spark, work):
+    lt = LogType.MEDIABID
+    sink = ParquetDeltaSink(f"{work}/report", "media-x")
+    deltas = spark.createDataFrame([(1, 10, "2026-03-02", 3, 1, 1, 0)], report_schema(lt))
+    sink.write(deltas, 0)
+    sink.write(deltas.limit(0), 1)
+    assert read_delta_table(spark, f"{work}/report", report_schema(lt)).count() == 1
