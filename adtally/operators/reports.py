@@ -156,6 +156,7 @@ def sum_measures(rows: DataFrame, keys: list[str], measures) -> DataFrame:
 
 
 def sum_report(rows: DataFrame, log_type: LogType | str, hour: bool = True, extra_keys=()) -> DataFrame:
+    """Sum report rows per report key and local hour (or day), with ``extra_keys`` before the date."""
     spec = spec_for(log_type)
     keys = spec.key_names + list(extra_keys) + (["date", "hour"] if hour else ["date"])
     return sum_measures(rows, keys, spec.measure_names)

@@ -23,16 +23,22 @@ INT, LONG, FLOAT, STRING = "int", "long", "float", "string"
 
 @dataclass(frozen=True)
 class Array:
+    """An array of ``item``, written as blocks of items ending with a 0 count."""
+
     item: object
 
 
 @dataclass(frozen=True)
 class Optional:
+    """The union ``["null", inner]``: index 0 is null, index 1 is followed by the value."""
+
     inner: object
 
 
 @dataclass(frozen=True)
 class Record:
+    """A named record: its fields are written one after another in this order."""
+
     name: str
     fields: tuple  # ((field_name, type), ...) in wire order
 
@@ -182,6 +188,7 @@ def spark_type(t) -> T.DataType:
 
 
 def spark_schema(record: Record) -> T.StructType:
+    """The Spark schema of a log's rows (every field nullable, as the archived tables are)."""
     return spark_type(record)
 
 

@@ -39,4 +39,5 @@ def avro_schema(record: Record) -> dict:
 
 
 def avro_schema_json(record: Record) -> str:
+    """The record's Avro schema as compact JSON text, as ``from_avro`` takes it."""
     return json.dumps(avro_schema(record), separators=(",", ":"))

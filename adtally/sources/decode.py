@@ -44,6 +44,7 @@ def selected_type(t, select) -> T.DataType:
 
 
 def decoded_fields(record: Record, fields=None) -> list[T.StructField]:
+    """Spark fields of the decoded columns for a field selection (all fields by default)."""
     sel = selection_from_paths(record, fields)
     return [T.StructField(n, selected_type(record.field_type(n), s), True) for n, s in sel.items()]
 

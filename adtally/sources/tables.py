@@ -15,6 +15,7 @@ from adtally.schemas import LogType
 
 
 def table_path(root: str, name: str) -> str:
+    """Where table ``name`` lives under ``root``."""
     return os.path.join(root, f"{name}.parquet")
 
 

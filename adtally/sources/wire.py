@@ -47,6 +47,7 @@ def _varint(buf: bytes, pos: int, max_bytes: int):
 
 
 def read_long(buf: bytes, pos: int):
+    """A zigzag varint long at ``pos``: ``(value, next position)``."""
     b = buf[pos]
     if b < 0x80:  # one-byte varint: most counts, lengths and union indexes
         return (b >> 1) ^ -(b & 1), pos + 1
@@ -57,6 +58,7 @@ def read_long(buf: bytes, pos: int):
 
 
 def read_int(buf: bytes, pos: int):
+    """A zigzag varint int (at most 5 bytes) at ``pos``: ``(value, next position)``."""
     b = buf[pos]
     if b < 0x80:
         return (b >> 1) ^ -(b & 1), pos + 1
