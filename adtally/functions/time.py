@@ -74,3 +74,40 @@ def instant_to_utc_wall(ts) -> Column:
     """A zoned ``TIMESTAMP`` instant as its UTC wall-clock ``TIMESTAMP_NTZ``, whatever the session zone."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), F.expr(_EPOCH_NTZ))
 
+
+
+def local_day_bounds(spark, first_date: str | None, last_date: str | None, zone: str = REPORT_ZONE):
+    """Epoch-millisecond bounds ``[lo, hi)`` of the local dates ``first_date`` to ``last_date``.
+
+    Local time never runs backwards, so the events whose local date lies in the
+    range are exactly those with ``lo <= time < hi``.  The bounds come from the
+    same zone rules the reports use (one row computed by Spark); either end may
+    be open (None).
+    """
+    def start_of(day: Column) -> Column:
+        midnight = day.cast(T.TimestampNTZType())
+        return epoch_millis(F.convert_timezone(F.lit(zone), F.lit("UTC"), midnight))
+
+    cols = []
+    if first_date is not None:
+        cols.append(start_of(F.lit(first_date).cast(T.DateType())).alias("lo"))
+    if last_date is not None:
+        cols.append(start_of(F.date_add(F.lit(last_date).cast(T.DateType()), 1)).alias("hi"))
+    if not cols:
+        return None, None
+    row = spark.range(1).select(*cols).first().asDict()
+    return row.get("lo"), row.get("hi")
+
+
+def events_between(df, first_date: str | None, last_date: str | None, zone: str = REPORT_ZONE, millis: str = "time"):
+    """Rows whose local date lies in ``[first_date, last_date]``, as a range on the raw event time.
+
+    The range is a plain comparison on the stored column, so Parquet skips row
+    groups (and partitions, if the table is laid out by time) that cannot match.
+    """
+    lo, hi = local_day_bounds(df.sparkSession, first_date, last_date, zone)
+    if lo is not None:
+        df = df.where(F.col(millis) >= F.lit(lo))
+    if hi is not None:
+        df = df.where(F.col(millis) < F.lit(hi))
+    return df

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adtally.functions.time import date_text, local_time
+from adtally.functions.time import date_text, events_between, local_time
 from adtally.operators.reports import (
     TRACKER_KEYS,
     TRACKER_MEASURES,
@@ -23,33 +23,47 @@ from adtally.schemas import LogType
 from adtally.sources.tables import read_log
 
 
-def media_hourly(spark: SparkSession, root: str) -> DataFrame:
+# The report jobs take an optional local-date range; it becomes a range on the raw
+# event time that the Parquet scan can use to skip data (see ``events_between``).
+
+
+def _log(spark: SparkSession, root: str, log_type: LogType, first_date=None, last_date=None) -> DataFrame:
+    df = read_log(spark, root, log_type)
+    if first_date is None and last_date is None:
+        return df
+    return events_between(df, first_date, last_date)
+
+
+def media_hourly(spark: SparkSession, root: str, first_date=None, last_date=None) -> DataFrame:
     """Requests, bids and errors per media, ad space and local hour."""
-    return hourly_report(read_log(spark, root, LogType.MEDIABID), LogType.MEDIABID)
+    return hourly_report(_log(spark, root, LogType.MEDIABID, first_date, last_date), LogType.MEDIABID)
 
 
-def dsp_hourly(spark: SparkSession, root: str) -> DataFrame:
+def dsp_hourly(spark: SparkSession, root: str, first_date=None, last_date=None) -> DataFrame:
     """Requests, bids, wins, timeouts and errors per policy, buying platform and local hour."""
-    return hourly_report(read_log(spark, root, LogType.DSPBID), LogType.DSPBID)
+    return hourly_report(_log(spark, root, LogType.DSPBID, first_date, last_date), LogType.DSPBID)
 
 
-def impression_hourly(spark: SparkSession, root: str) -> DataFrame:
+def impression_hourly(spark: SparkSession, root: str, first_date=None, last_date=None) -> DataFrame:
     """Impressions, valid impressions, income and cost per tracker key and local hour."""
-    return hourly_report(read_log(spark, root, LogType.IMPRESSION), LogType.IMPRESSION)
+    return hourly_report(_log(spark, root, LogType.IMPRESSION, first_date, last_date), LogType.IMPRESSION)
 
 
-def click_hourly(spark: SparkSession, root: str) -> DataFrame:
+def click_hourly(spark: SparkSession, root: str, first_date=None, last_date=None) -> DataFrame:
     """Clicks, valid clicks and money times 1000 per tracker key and local hour."""
-    return hourly_report(read_log(spark, root, LogType.CLICK), LogType.CLICK)
+    return hourly_report(_log(spark, root, LogType.CLICK, first_date, last_date), LogType.CLICK)
 
 
-def _trackers(spark: SparkSession, root: str):
-    return read_log(spark, root, LogType.IMPRESSION), read_log(spark, root, LogType.CLICK)
+def _trackers(spark: SparkSession, root: str, first_date=None, last_date=None):
+    return (
+        _log(spark, root, LogType.IMPRESSION, first_date, last_date),
+        _log(spark, root, LogType.CLICK, first_date, last_date),
+    )
 
 
-def tracker_hourly(spark: SparkSession, root: str) -> DataFrame:
+def tracker_hourly(spark: SparkSession, root: str, first_date=None, last_date=None) -> DataFrame:
     """Impression and click reports merged into one row per tracker key and hour."""
-    return tracker_report(*_trackers(spark, root))
+    return tracker_report(*_trackers(spark, root, first_date, last_date))
 
 
 def tracker_hourly_wide_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -62,15 +76,16 @@ def media_hourly_wide_ids(spark: SparkSession, root: str) -> DataFrame:
     return hourly_report(read_log(spark, root, LogType.MEDIABID), LogType.MEDIABID, narrow_ids=False)
 
 
-def media_daily(spark: SparkSession, root: str) -> DataFrame:
+def media_daily(spark: SparkSession, root: str, first_date=None, last_date=None) -> DataFrame:
     """Requests, bids and errors per media, ad space and local day."""
-    rows = report_rows(read_log(spark, root, LogType.MEDIABID), LogType.MEDIABID, hour=False, text_date=False)
+    df = _log(spark, root, LogType.MEDIABID, first_date, last_date)
+    rows = report_rows(df, LogType.MEDIABID, hour=False, text_date=False)
     return sum_report(rows, LogType.MEDIABID, hour=False)
 
 
-def tracker_daily(spark: SparkSession, root: str) -> DataFrame:
+def tracker_daily(spark: SparkSession, root: str, first_date=None, last_date=None) -> DataFrame:
     """Merged impression and click measures per tracker key and local day."""
-    return tracker_report(*_trackers(spark, root), hour=False)
+    return tracker_report(*_trackers(spark, root, first_date, last_date), hour=False)
 
 
 def media_bid_rows(spark: SparkSession, root: str) -> DataFrame:

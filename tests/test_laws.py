@@ -99,3 +99,23 @@ def test_fingerprint_tells_null_positions_apart(spark):
     df = spark.createDataFrame([("a", None), (None, "a"), ("a", None)], "x string, y string")
     fps = [r[0] for r in df.select(row_fingerprint(df)).collect()]
     assert fps[0] == fps[2] and fps[0] != fps[1]
+
+
+def test_date_range_reports_equal_filtered_reports_and_push_the_range(spark, sf001, capsys):
+    for job in (H.media_hourly, H.tracker_hourly, H.media_daily):
+        ranged = job(spark, sf001, "2026-03-03", "2026-03-04")
+        full = job(spark, sf001).where(F.col("date").between("2026-03-03", "2026-03-04"))
+        assert _rows(ranged) == _rows(full) and ranged.count() > 0
+    capsys.readouterr()
+    H.media_hourly(spark, sf001, "2026-03-03", "2026-03-04").explain()
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(time,1772467200000)" in plan and "LessThan(time,1772640000000)" in plan
+
+
+def test_local_day_bounds_follow_historic_rules(spark):
+    from adtally.functions.time import local_day_bounds
+
+    # 1990-07-01 began at 00:00 summer time (UTC+9) in Shanghai; 2024-01-02 at UTC+8.
+    assert local_day_bounds(spark, "1990-07-01", "1990-07-01")[0] == 646758000000
+    assert local_day_bounds(spark, "2024-01-02", None) == (1704124800000, None)
+    assert local_day_bounds(spark, None, "2024-01-01") == (None, 1704124800000)
