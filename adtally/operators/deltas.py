@@ -129,3 +129,41 @@ def merge_deltas(*frames: DataFrame, keys=TRACKER_HOUR_KEYS, measures=TRACKER_ME
     for f in frames[1:]:
         union = union.unionByName(f)
     return replay_safe_totals(union, keys, measures)
+
+
+_MERGED_SCHEMA = T.StructType(
+    [T.StructField("stream_id", T.StringType()), T.StructField("batch_id", T.LongType())]
+)
+
+
+def merge_new_batches(deltas: DataFrame, totals_path: str) -> list[str]:
+    """Fold batches not merged before into the totals table; return the dates it rewrote.
+
+    The (stream_id, batch_id) pairs already merged are kept in
+    ``<totals_path>_batches``, one row per batch.  A run finds the new batches
+    with an anti-join on that small table, recomputes only the dates they
+    touched (:func:`upsert_totals`) and then records them.  A rerun with no new
+    batches rewrites nothing; a crash between the two writes just recomputes
+    the same dates again on the next run.
+    """
+    spark = deltas.sparkSession
+    merged_path = f"{totals_path}_batches"
+    try:
+        merged = spark.read.schema(_MERGED_SCHEMA).parquet(merged_path)
+        merged.limit(1).collect()
+    except Exception:
+        merged = spark.createDataFrame([], _MERGED_SCHEMA)
+    batches = deltas.select(*BATCH_TAG).distinct()
+    new = batches.join(merged, BATCH_TAG, "left_anti").cache()
+    try:
+        # One row per touched date: bounded by the calendar, not by the data.
+        dates = [
+            r["date"]
+            for r in deltas.join(new, BATCH_TAG, "left_semi").select("date").distinct().collect()
+        ]
+        if dates:
+            upsert_totals(deltas, totals_path, dates)
+            new.write.mode("append").parquet(merged_path)
+    finally:
+        new.unpersist()
+    return sorted(dates)

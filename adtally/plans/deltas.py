@@ -39,9 +39,10 @@ def tracker_delta_checks(spark: SparkSession, root: str) -> DataFrame:
 def tracker_totals_upsert(spark: SparkSession, root: str, totals_path: str | None = None) -> DataFrame:
     """Compact the delta table into a totals table keyed by report key, then read it back.
 
-    Without ``totals_path`` the table goes to a fresh folder under the
-    session's checkpoint folder.
+    Only batches not merged before are folded in, and only the dates they
+    touched are rewritten.  Without ``totals_path`` the table goes to a fresh
+    folder under the session's checkpoint folder.
     """
     path = totals_path or f"{new_work_dir(spark, 'tracker_totals')}/totals"
-    D.upsert_totals(read_table(spark, root, DELTAS), path)
+    D.merge_new_batches(read_table(spark, root, DELTAS), path)
     return D.read_totals(spark, path)

@@ -66,3 +66,19 @@ def test_replayed_batches_found(spark, sf001):
     found = D.replayed_batches(read_table(spark, sf001, "tracker_deltas"))
     assert found.count() > 0
     assert found.where(F.col("rows") <= F.col("keys")).count() == 0
+
+
+def test_merge_new_batches_is_incremental(spark, sf001, tmp_path):
+    deltas = read_table(spark, sf001, "tracker_deltas")
+    path = str(tmp_path / "totals")
+    last = deltas.agg(F.max("batch_id")).first()[0]
+    older = deltas.where(F.col("batch_id") < last)
+    first_dates = D.merge_new_batches(older, path)
+    assert first_dates and _rows(D.read_totals(spark, path)) == _rows(D.replay_safe_totals(older))
+    assert D.merge_new_batches(older, path) == []  # a rerun rewrites nothing
+    newest = deltas.where(F.col("batch_id") == last)
+    touched = sorted(r[0] for r in newest.select("date").distinct().collect())
+    assert D.merge_new_batches(deltas, path) == touched
+    totals = D.read_totals(spark, path)
+    assert _rows(totals) == _rows(D.replay_safe_totals(deltas))
+    assert totals.groupBy(*D.TRACKER_HOUR_KEYS).count().where("count > 1").count() == 0
