@@ -181,10 +181,12 @@ def report_input_rejects(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def report_for_log_type(spark: SparkSession, root: str, log_type: str = "MEDIABID") -> DataFrame:
+def report_for_log_type(
+    spark: SparkSession, root: str, log_type: str = "MEDIABID", first_date=None, last_date=None
+) -> DataFrame:
     """Run the hourly report of the named log type; unknown names and win notices are refused."""
     spec = spec_for(log_type)
-    return hourly_report(read_log(spark, root, spec.log_type), spec.log_type)
+    return hourly_report(_log(spark, root, spec.log_type, first_date, last_date), spec.log_type)
 
 
 __all__ = [

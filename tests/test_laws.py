@@ -119,3 +119,15 @@ def test_local_day_bounds_follow_historic_rules(spark):
     assert local_day_bounds(spark, "1990-07-01", "1990-07-01")[0] == 646758000000
     assert local_day_bounds(spark, "2024-01-02", None) == (1704124800000, None)
     assert local_day_bounds(spark, None, "2024-01-01") == (None, 1704124800000)
+
+
+def test_report_for_log_type_runs_each_report_and_refuses_others(spark, sf001):
+    import pytest
+
+    assert _rows(H.report_for_log_type(spark, sf001, "CLICK")) == _rows(H.click_hourly(spark, sf001))
+    assert _rows(H.report_for_log_type(spark, sf001, "DSPBID", "2026-03-04", "2026-03-04")) == _rows(
+        H.dsp_hourly(spark, sf001).where(F.col("date") == "2026-03-04")
+    )
+    for name in ("WINNOTICE", "click", "TRACKER"):
+        with pytest.raises(ValueError):
+            H.report_for_log_type(spark, sf001, name)
