@@ -241,6 +241,28 @@ def _read_dates(spark, report_path, log_type, first_date, last_date) -> DataFram
     return out.select(*schema.names)
 
 
+def _arrivals_within(messages: DataFrame, first_date, last_date, arrival_window) -> DataFrame:
+    """Messages that can hold events of the date range, judged by arrival time alone.
+
+    ``arrival_window`` is ``(early_ms, late_ms)``: how long before and after
+    its event time a message may reach the topic.  The bounds become a plain
+    range on ``kafka_ts`` that the Parquet scan pushes down; the exact
+    event-date filter still runs after decoding.
+    """
+    if arrival_window is None or (first_date is None and last_date is None):
+        return messages
+    from adtally.functions.time import local_day_bounds
+
+    early, late = arrival_window
+    lo, hi = local_day_bounds(messages.sparkSession, first_date, last_date)
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    if lo is not None:
+        messages = messages.where(F.col("kafka_ts") >= F.timestamp_add("MILLISECOND", F.lit(lo - early), epoch))
+    if hi is not None:
+        messages = messages.where(F.col("kafka_ts") < F.timestamp_add("MILLISECOND", F.lit(hi + late), epoch))
+    return messages
+
+
 def _decode_for_report(messages: DataFrame, log_type: LogType) -> DataFrame:
     return decode_log(
         messages.where(F.col("topic") == log_type.topic),
@@ -258,6 +280,7 @@ def backfill_report(
     report_path: str,
     first_date: str | None = None,
     last_date: str | None = None,
+    arrival_window: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Recompute one log type's hourly report for local dates in [first_date, last_date].
 
@@ -265,9 +288,12 @@ def backfill_report(
     replaces exactly the dates recomputed and leaves the others, so a rerun
     gives the same table.  Unreadable messages go to
     ``<report_path>_quarantine``.  Returns the recomputed dates as read back.
+    With ``arrival_window=(early_ms, late_ms)`` only messages that arrived in
+    that window around the range are read (size it from the arrival-delay
+    report); without it the whole archive is scanned.
     """
     lt = spec_for(log_type).log_type
-    decoded = _decode_for_report(messages, lt)
+    decoded = _decode_for_report(_arrivals_within(messages, first_date, last_date, arrival_window), lt)
     try:
         quarantine_rows(decoded).write.mode("overwrite").parquet(f"{report_path}_quarantine")
         rows = report_rows(decoded.where(F.col("readable")), lt, text_date=False)

@@ -186,3 +186,16 @@ def test_intake_per_hour_against_duckdb_and_quarantine(spark, sf001):
     bad = q.groupBy("topic", date_text(local).alias("date"), F.hour(local).alias("hour")).count().collect()
     bad = {(r.topic, r.date, r.hour): r["count"] for r in bad}
     assert {k: v.unreadable for k, v in got.items() if v.unreadable} == bad
+
+
+def test_backfill_arrival_window_prunes_by_arrival_and_keeps_results(spark, sf001, tmp_path, capsys):
+    messages = read_messages(spark, sf001)
+    exact = M.backfill_report(spark, messages, "MEDIABID", str(tmp_path / "a"), "2026-03-04", "2026-03-05")
+    window = (3_600_000, 48 * 3_600_000)  # arrivals up to 1 h early and 48 h late
+    pruned = M.backfill_report(
+        spark, messages, "MEDIABID", str(tmp_path / "b"), "2026-03-04", "2026-03-05", arrival_window=window
+    )
+    assert sorted(map(tuple, pruned.collect())) == sorted(map(tuple, exact.collect())) and exact.count() > 0
+    capsys.readouterr()
+    M._arrivals_within(messages, "2026-03-04", "2026-03-05", window).explain()
+    assert "GreaterThanOrEqual(kafka_ts" in capsys.readouterr().out
