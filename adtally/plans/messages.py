@@ -309,12 +309,15 @@ def backfill_tracker_report(
     report_path: str,
     first_date: str | None = None,
     last_date: str | None = None,
+    arrival_window: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Recompute the merged impression and click report for a range of local dates.
 
     Both topics are decoded with their own record, their report rows are
     unioned and summed once, and the touched date partitions are replaced.
+    ``arrival_window`` bounds the archive scan as in :func:`backfill_report`.
     """
+    messages = _arrivals_within(messages, first_date, last_date, arrival_window)
     imps = _decode_for_report(messages, LogType.IMPRESSION)
     clks = _decode_for_report(messages, LogType.CLICK)
     try:
