@@ -235,3 +235,28 @@ def test_an_empty_batch_leaves_earlier_deltas_alone(spark, work):
     sink.write(deltas, 0)
     sink.write(deltas.limit(0), 1)
     assert read_delta_table(spark, f"{work}/report", report_schema(lt)).count() == 1
+
+
+def test_report_job_from_settings(spark, work):
+    from adtally.streaming.app import ReportJob, start_report_job
+
+    lt = LogType.CLICK
+    _append(_messages(spark, lt.topic, lt, [_track(T0, 0), _track(T0 + HOUR, 0)]), f"{work}/in")
+    job = ReportJob(
+        "CLICK", checkpoint=f"{work}/ckpt", parquet_path=f"{work}/report", quarantine_path=f"{work}/q", trigger_ms=200
+    )
+    stream = read_message_files(spark, f"{work}/in", topics=[lt.topic])
+    q = start_report_job(spark, job, messages=stream)
+    try:
+        q.processAllAvailable()
+        assert q.name == "click-report"
+    finally:
+        q.stop()
+    totals = read_report_totals(spark, f"{work}/report", lt)
+    assert totals.agg(F.sum("clks"), F.sum("income")).first() == (2, 10000)
+    with pytest.raises(ValueError):
+        ReportJob("CLICK", checkpoint=f"{work}/c2").sink(spark)
+    with pytest.raises(ValueError):
+        ReportJob("WINNOTICE", checkpoint=f"{work}/c3", parquet_path="x").sink(spark)
+    jdbc = ReportJob("MEDIABID", checkpoint=f"{work}/c4", jdbc_url="jdbc:mysql://db/r", jdbc_table="media").sink(spark)
+    assert jdbc.props == {"batchsize": "16"} and jdbc.stream_id.startswith("media-")
