@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adtally.functions.time import REPORT_ZONE
 from adtally.operators.reports import spec_for
 from adtally.sources.topics import (
     DEFAULT_MAX_OFFSETS_PER_TRIGGER,
@@ -49,6 +50,7 @@ class ReportJob:
     jdbc_password: str | None = None
     jdbc_batch_size: int = 16
     min_partitions: int | None = None
+    zone: str = REPORT_ZONE
 
     def sink(self, spark: SparkSession):
         """The job's sink, tagged with the stream id kept beside its checkpoint."""
@@ -88,4 +90,5 @@ def start_report_job(spark: SparkSession, job: ReportJob, messages: DataFrame |
         job.checkpoint,
         query_name=f"{lt.name.lower()}-report",
         trigger_ms=job.trigger_ms,
+        zone=job.zone,
     )

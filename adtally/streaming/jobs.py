@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.operators.reports import REPORTS, hourly_report, report_rejects, spec_for, tracker_report
+from adtally.functions.time import REPORT_ZONE
 from adtally.schemas import LogType
 from adtally.sources.decode import decode_log
 from adtally.sources.topics import DEFAULT_TRIGGER_MS
@@ -20,8 +21,8 @@ from adtally.sources.topics import DEFAULT_TRIGGER_MS
 _MESSAGE_TAGS = ("topic", "kafka_partition", "kafka_offset", "kafka_ts")
 
 
-def topic_batch_writer(log_type: LogType | str, sink):
-    """The ``foreachBatch`` function of a topic report."""
+def topic_batch_writer(log_type: LogType | str, sink, zone: str = REPORT_ZONE):
+    """The ``foreachBatch`` function of a topic report (hours in ``zone``)."""
     spec = spec_for(log_type)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -33,7 +34,7 @@ def topic_batch_writer(log_type: LogType | str, sink):
         try:
             # Deltas first: their aggregation decodes every partition in parallel and fills
             # the cache, so the small reject write afterwards only reads cached rows.
-            sink.write(hourly_report(decoded.where(F.col("readable")), spec.log_type), batch_id)
+            sink.write(hourly_report(decoded.where(F.col("readable")), spec.log_type, zone=zone), batch_id)
             rejects = decoded.where(~F.col("readable")).select(
                 *_MESSAGE_TAGS, F.length("value").alias("value_bytes"), "value"
             )
@@ -44,7 +45,7 @@ def topic_batch_writer(log_type: LogType | str, sink):
     return write_batch
 
 
-def tracker_batch_writer(sink):
+def tracker_batch_writer(sink, zone: str = REPORT_ZONE):
     """The ``foreachBatch`` function of the merged tracker report over both tracker topics.
 
     Each topic's messages are decoded with their own record; the report rows
@@ -70,7 +71,7 @@ def tracker_batch_writer(sink):
         ]
         try:
             imps, clks = (d.where(F.col("readable")) for d in decoded)
-            sink.write(tracker_report(imps, clks), batch_id)
+            sink.write(tracker_report(imps, clks, zone=zone), batch_id)
             rejects = [
                 d.where(~F.col("readable")).select(*_MESSAGE_TAGS, F.length("value").alias("value_bytes"), "value")
                 for d in decoded
@@ -84,12 +85,12 @@ def tracker_batch_writer(sink):
     return write_batch
 
 
-def table_batch_writer(log_type: LogType | str, sink):
+def table_batch_writer(log_type: LogType | str, sink, zone: str = REPORT_ZONE):
     """The ``foreachBatch`` function of a report over an archived (already decoded) log table."""
     spec = spec_for(log_type)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        sink.write(hourly_report(batch, spec.log_type), batch_id)
+        sink.write(hourly_report(batch, spec.log_type, zone=zone), batch_id)
         sink.write_rejects(report_rejects(batch, spec.log_type), batch_id)
 
     return write_batch
@@ -130,10 +131,11 @@ def start_topic_report(
     query_name: str | None = None,
     trigger_ms: int = DEFAULT_TRIGGER_MS,
     available_now: bool = False,
+    zone: str = REPORT_ZONE,
 ):
     """Stream a topic's messages into hourly report deltas on ``sink``."""
     return start_stream(
-        messages, topic_batch_writer(log_type, sink), checkpoint, query_name, trigger_ms, available_now
+        messages, topic_batch_writer(log_type, sink, zone), checkpoint, query_name, trigger_ms, available_now
     )
 
 
@@ -145,10 +147,11 @@ def start_table_report(
     query_name: str | None = None,
     trigger_ms: int = DEFAULT_TRIGGER_MS,
     available_now: bool = False,
+    zone: str = REPORT_ZONE,
 ):
     """Stream an archived log table's rows into hourly report deltas on ``sink``."""
     return start_stream(
-        rows, table_batch_writer(log_type, sink), checkpoint, query_name, trigger_ms, available_now
+        rows, table_batch_writer(log_type, sink, zone), checkpoint, query_name, trigger_ms, available_now
     )
 
 
@@ -159,6 +162,9 @@ def start_tracker_report(
     query_name: str | None = None,
     trigger_ms: int = DEFAULT_TRIGGER_MS,
     available_now: bool = False,
+    zone: str = REPORT_ZONE,
 ):
     """Stream both tracker topics as one query into the merged tracker report on ``sink``."""
-    return start_stream(messages, tracker_batch_writer(sink), checkpoint, query_name, trigger_ms, available_now)
+    return start_stream(
+        messages, tracker_batch_writer(sink, zone), checkpoint, query_name, trigger_ms, available_now
+    )

@@ -260,3 +260,14 @@ def test_report_job_from_settings(spark, work):
         ReportJob("WINNOTICE", checkpoint=f"{work}/c3", parquet_path="x").sink(spark)
     jdbc = ReportJob("MEDIABID", checkpoint=f"{work}/c4", jdbc_url="jdbc:mysql://db/r", jdbc_table="media").sink(spark)
     assert jdbc.props == {"batchsize": "16"} and jdbc.stream_id.startswith("media-")
+
+
+def test_stream_hours_follow_the_given_zone(spark, work):
+    lt = LogType.IMPRESSION
+    _append(_messages(spark, lt.topic, lt, [_track(T0, 0)]), f"{work}/in")
+    sink = ParquetDeltaSink(f"{work}/report", "imp-utc")
+    stream = read_message_files(spark, f"{work}/in", topics=[lt.topic])
+    q = start_topic_report(stream, lt, sink, f"{work}/ckpt", available_now=True, zone="UTC")
+    q.awaitTermination()
+    row = read_report_totals(spark, f"{work}/report", lt).first()
+    assert (row.date, row.hour) == ("2024-01-01", 16)  # Shanghai midnight is 16:00 UTC the day before
