@@ -207,12 +207,15 @@ def zero_measure_keys(spark: SparkSession, root: str) -> DataFrame:
     return dates_as_text(out.where(all_zero).select(*keys, "events"))
 
 
-def adspace_unique_requests_hourly(spark: SparkSession, root: str) -> DataFrame:
+def adspace_unique_requests_hourly(spark: SparkSession, root: str, rsd: float | None = None) -> DataFrame:
     """Rows and distinct request ids per ad space and local hour.
 
-    The distinct count is exact: Spark plans it as an aggregate on (key,
-    impid) followed by a count per key, two partial-aggregating shuffles that
-    spread a hot ad space over its many impids.
+    By default the distinct count is exact: Spark plans it as an aggregate on
+    (key, impid) followed by a count per key, two partial-aggregating
+    shuffles that spread a hot ad space over its many impids.  With ``rsd``
+    (relative standard deviation, e.g. 0.005) it is a HyperLogLog++ estimate:
+    each task then ships one small sketch per key instead of every
+    (key, impid) pair.
     """
     df = read_log(spark, root, LogType.MEDIABID).where(
         F.col("time").isNotNull() & F.col("request.adspaceid").isNotNull()
@@ -226,5 +229,10 @@ def adspace_unique_requests_hourly(spark: SparkSession, root: str) -> DataFrame:
             "impid",
         )
         .groupBy("adspace_id", "date", "hour")
-        .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("impid").alias("unique_impids"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            (
+                F.countDistinct("impid") if rsd is None else F.approx_count_distinct("impid", rsd)
+            ).alias("unique_impids"),
+        )
     )

@@ -131,3 +131,15 @@ def test_report_for_log_type_runs_each_report_and_refuses_others(spark, sf001):
     for name in ("WINNOTICE", "click", "TRACKER"):
         with pytest.raises(ValueError):
             H.report_for_log_type(spark, sf001, name)
+
+
+def test_sketched_distinct_requests_stay_within_two_percent(spark, sf001, capsys):
+    exact = {tuple(r[:3]): r.unique_impids for r in K.adspace_unique_requests_hourly(spark, sf001).collect()}
+    approx_df = K.adspace_unique_requests_hourly(spark, sf001, rsd=0.005)
+    approx = {tuple(r[:3]): r.unique_impids for r in approx_df.collect()}
+    assert approx.keys() == exact.keys()
+    assert all(abs(approx[k] - v) <= 0.02 * v for k, v in exact.items())
+    capsys.readouterr()
+    K.adspace_unique_requests_hourly(spark, sf001, rsd=0.005).explain()
+    plan = capsys.readouterr().out
+    assert "partial_approx_count_distinct" in plan and plan.count("Exchange hashpartitioning") == 1
