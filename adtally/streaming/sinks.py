@@ -151,3 +151,39 @@ def read_report_totals(spark: SparkSession, path: str, log_type) -> DataFrame:
     keys = spec.key_names + ["date", "hour"]
     deltas = read_delta_table(spark, path, report_schema(log_type))
     return replay_safe_totals(deltas, keys, list(spec.measure_names)).select(*keys, *spec.measure_names)
+
+
+def read_jdbc_totals(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    log_type,
+    user: str | None = None,
+    password: str | None = None,
+    tagged: bool = True,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Totals of a report table that micro-batches appended over JDBC.
+
+    With ``tagged`` rows (``stream_id``, ``batch_id``) a replayed batch counts
+    once; an untagged table can only be summed as it stands.
+    ``num_partitions`` reads the table in that many slices of ``hour``.
+    """
+    from adtally.operators.deltas import replay_safe_totals, sum_deltas
+    from adtally.operators.reports import spec_for
+
+    spec = spec_for(log_type)
+    keys = spec.key_names + ["date", "hour"]
+    props = {}
+    if user is not None:
+        props["user"] = user
+    if password is not None:
+        props["password"] = password
+    if num_partitions:
+        rows = spark.read.jdbc(
+            url, table, column="hour", lowerBound=0, upperBound=24, numPartitions=num_partitions, properties=props
+        )
+    else:
+        rows = spark.read.jdbc(url, table, properties=props)
+    total = replay_safe_totals if tagged else sum_deltas
+    return total(rows, keys, list(spec.measure_names)).select(*keys, *spec.measure_names)

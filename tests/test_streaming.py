@@ -271,3 +271,32 @@ def test_stream_hours_follow_the_given_zone(spark, work):
     q.awaitTermination()
     row = read_report_totals(spark, f"{work}/report", lt).first()
     assert (row.date, row.hour) == ("2024-01-01", 16)  # Shanghai midnight is 16:00 UTC the day before
+
+
+def test_jdbc_totals_drop_replayed_batches(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameReader
+
+    from adtally.streaming.sinks import read_jdbc_totals
+
+    # Made-up rows as a JDBC table would return them; batch 1 was appended twice.
+    rows = spark.createDataFrame(
+        [
+            (1, 10, "2026-03-02", 3, 2, 1, 0, "media-a", 0),
+            (1, 10, "2026-03-02", 3, 1, 0, 1, "media-a", 1),
+            (1, 10, "2026-03-02", 3, 1, 0, 1, "media-a", 1),
+        ],
+        "media_id int, adspace_id int, date string, hour int, reqs long, bids long, errs long, "
+        "stream_id string, batch_id long",
+    )
+    seen = []
+
+    def fake_jdbc(self, url, table, **kwargs):
+        seen.append((url, table, kwargs.get("properties"), kwargs.get("numPartitions")))
+        return rows
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", fake_jdbc)
+    got = read_jdbc_totals(spark, "jdbc:mysql://db/r", "media", "MEDIABID", user="u", password="p", num_partitions=4)
+    assert [tuple(r) for r in got.collect()] == [(1, 10, "2026-03-02", 3, 3, 1, 1)]
+    assert seen[0] == ("jdbc:mysql://db/r", "media", {"user": "u", "password": "p"}, 4)
+    plain = read_jdbc_totals(spark, "jdbc:mysql://db/r", "media", "MEDIABID", tagged=False)
+    assert [tuple(r) for r in plain.collect()] == [(1, 10, "2026-03-02", 3, 4, 1, 2)]
