@@ -187,3 +187,15 @@ def read_jdbc_totals(
         rows = spark.read.jdbc(url, table, properties=props)
     total = replay_safe_totals if tagged else sum_deltas
     return total(rows, keys, list(spec.measure_names)).select(*keys, *spec.measure_names)
+
+
+def quarantine_counts(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """Rejected messages per stream and micro-batch, read from a stream's quarantine table.
+
+    Each batch rewrites its own partition, so a replayed batch is counted once.
+    """
+    q = spark.read.parquet(quarantine_path)
+    return (
+        q.groupBy(F.col("stream_id").cast(T.StringType()).alias("stream_id"), F.col("batch_id").cast(T.LongType()).alias("batch_id"))
+        .agg(F.count(F.lit(1)).alias("rejects"))
+    )

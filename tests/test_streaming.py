@@ -103,6 +103,10 @@ def test_split_late_duplicate_bad_and_zero_keys(spark, work):
     assert totals.where(F.col("date") == "2023-12-31").count() == 1  # the late event kept its own hour
     assert spark.read.parquet(f"{work}/quarantine").count() == 1
     assert totals.agg(F.sum("imps")).first()[0] == 6  # duplicate counted twice, broken one dropped
+    from adtally.streaming.sinks import quarantine_counts
+
+    counts = [tuple(r) for r in quarantine_counts(spark, f"{work}/quarantine").collect()]
+    assert len(counts) == 1 and counts[0][2] == 1 and counts[0][0].startswith("imp-")
 
 
 def test_replay_after_crash_and_resume_read_each_message_once(spark, work):
