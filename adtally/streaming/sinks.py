@@ -195,7 +195,6 @@ def quarantine_counts(spark: SparkSession, quarantine_path: str) -> DataFrame:
     Each batch rewrites its own partition, so a replayed batch is counted once.
     """
     q = spark.read.parquet(quarantine_path)
-    return (
-        q.groupBy(F.col("stream_id").cast(T.StringType()).alias("stream_id"), F.col("batch_id").cast(T.LongType()).alias("batch_id"))
-        .agg(F.count(F.lit(1)).alias("rejects"))
-    )
+    stream = F.col("stream_id").cast(T.StringType()).alias("stream_id")
+    batch = F.col("batch_id").cast(T.LongType()).alias("batch_id")
+    return q.groupBy(stream, batch).agg(F.count(F.lit(1)).alias("rejects"))
