@@ -165,8 +165,12 @@ def _zeros(*names):
 def policy_daily_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Calls, bids, wins, valid impressions, valid clicks and income per policy, platform and day."""
     keys = ["policy_id", "dsp_id", "date"]
-    calls = _dsp_rows(spark, root, hour=False).select(*keys, "reqs", "bids", "wins", *_zeros("vimps", "vclks", "income"))
-    tracked = _tracker_rows(spark, root, hour=False).select(*keys, *_zeros("reqs", "bids", "wins"), "vimps", "vclks", "income")
+    calls = _dsp_rows(spark, root, hour=False).select(
+        *keys, "reqs", "bids", "wins", *_zeros("vimps", "vclks", "income")
+    )
+    tracked = _tracker_rows(spark, root, hour=False).select(
+        *keys, *_zeros("reqs", "bids", "wins"), "vimps", "vclks", "income"
+    )
     return sum_measures(calls.unionByName(tracked), keys, ["reqs", "bids", "wins", "vimps", "vclks", "income"])
 
 
