@@ -55,9 +55,16 @@ class ParquetDeltaSink:
         self.quarantine_path = quarantine_path
 
     def write(self, deltas: DataFrame, batch_id: int) -> None:
+        """Write one batch's deltas, replacing any earlier write of the same batch.
+
+        A batch holds one row per report key, so one task writes it: one file
+        per touched date, instead of a task per shuffle partition, most of them
+        empty.  The coalesce only merges the final reduce stage; decoding and
+        the map-side sums before the shuffle keep their parallelism.
+        """
         (
             _tagged(deltas, self.stream_id, batch_id)
-            .repartition("date")
+            .coalesce(1)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date", *BATCH_TAG)
