@@ -1,9 +1,10 @@
 """Rates, latencies, funnels and reconciliations built on the report rows.
 
-All of them are projections of the per-row report forms followed by one
-aggregation.  Where two logs meet (funnel, reconciliation, margins) the rows
-are unioned into one schema with zeros for the other side and summed once:
-no join, one shuffle of pre-aggregated rows.
+Most are projections of the per-row report forms followed by one
+aggregation; the top ad spaces add a window over the daily totals, and the
+exact distinct count aggregates twice.  Where two logs meet (funnel,
+reconciliation, margins) the rows are unioned into one schema with zeros for
+the other side and summed once: no join, one shuffle of pre-aggregated rows.
 """
 
 from __future__ import annotations
