@@ -1,12 +1,14 @@
 """Decoding and encoding topic messages as Spark jobs.
 
-The native ``from_avro`` / ``to_avro`` functions need the spark-avro package.
-When it is absent, these jobs run the schema-driven codec of
-:mod:`adtally.sources.wire` inside ``mapInArrow``: Spark splits the messages
-into partitions, Arrow carries them to Python a batch at a time, and columns
-that only pass through (partition, offset, timestamps) are handed back as the
-same Arrow arrays without being converted.  Give ``fields`` to decode only what
-a job reads; Catalyst cannot prune through the Python step on its own.
+Decoding uses Spark's native ``from_avro`` when the spark-avro package is
+loaded.  Otherwise, and for the validity checks, the schema-driven reader of
+:mod:`adtally.sources.wire` runs inside ``mapInArrow``: Spark splits the
+messages into partitions, Arrow carries them to Python a batch at a time, and
+columns that only pass through (partition, offset, timestamps) are handed back
+as the same Arrow arrays without being converted.  Give ``fields`` to decode
+only what a job reads; Catalyst cannot prune through the Python step on its
+own.  Encoding runs a batch at a time with the column-wise encoder of
+:mod:`adtally.sources.wire_arrow`.
 
 Executors import this package, so ship it with the job (``--py-files``).
 """
