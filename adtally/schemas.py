@@ -3,8 +3,10 @@
 Every message on a log topic is one bare binary Avro datum of a fixed record
 schema: no container header, no registry prefix, writer schema equal to reader
 schema.  The field lists below are that wire layout, in wire order.  They are
-the single source for three things: the Spark ``StructType`` of each log, the
-schema-driven decoder and the encoder in :mod:`adtally.sources.wire`.
+the single source for the Spark ``StructType`` of each log, the reader and
+writer in :mod:`adtally.sources.wire`, the column-wise encoder in
+:mod:`adtally.sources.wire_arrow` and the Avro schemas handed to native
+``from_avro`` (:mod:`adtally.sources.avro_json`).
 
 A type is one of the primitive names ``"int"``, ``"long"``, ``"float"``,
 ``"string"``; a :class:`Record`; ``Array(t)``; or ``Optional(t)``, the union
