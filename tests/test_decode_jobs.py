@@ -49,8 +49,9 @@ def test_intake_counts_agree_with_quarantine(spark, sf001):
 
 
 def test_vectors_through_spark(spark):
-    rows = [("adx.log.impression", 0, i, bytes.fromhex(VECTORS["IMPRESSION"]) + extra) for i, extra in enumerate([b"", b"\x01\x02"])]
-    rows += [("adx.log.impression", 0, 2, bytes.fromhex(VECTORS["IMPRESSION"])[:-1]), ("adx.log.impression", 0, 3, None)]
+    good = bytes.fromhex(VECTORS["IMPRESSION"])
+    rows = [("adx.log.impression", 0, i, good + extra) for i, extra in enumerate([b"", b"\x01\x02"])]
+    rows += [("adx.log.impression", 0, 2, good[:-1]), ("adx.log.impression", 0, 3, None)]
     df = spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset long, value binary")
     out = decode_log(df, LogType.IMPRESSION, ["time", "invalid", "dspid"]).orderBy("kafka_offset").collect()
     assert [r.readable for r in out] == [True, True, False, False]
@@ -131,7 +132,8 @@ def test_route_topic_splits_readable_rows_and_rejects(spark, sf001, tmp_path):
     assert table.columns == M.decode_clicks(spark, sf001).columns
     assert counts["rows"] == table.count() == M.decode_clicks(spark, sf001).count()
     rejects = spark.read.parquet(str(tmp_path / "rejects"))
-    assert counts["rejects"] == rejects.count() == M.malformed_payloads(spark, sf001).where("topic = 'adx.log.click'").count()
+    click_rejects = M.malformed_payloads(spark, sf001).where("topic = 'adx.log.click'")
+    assert counts["rejects"] == rejects.count() == click_rejects.count()
     assert counts["rows"] + counts["rejects"] == msgs.where("topic = 'adx.log.click'").count()
 
 

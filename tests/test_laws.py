@@ -41,14 +41,17 @@ def test_narrowing_wide_ids_and_summing_gives_the_narrow_report(spark, odd):
 
 
 def test_test_flag_split_sums_back(spark, sf001):
-    split = _sum_over(H.media_hourly_by_test_flag(spark, sf001), ["media_id", "adspace_id", "date", "hour"], ["reqs", "bids", "errs"])
+    split = _sum_over(
+        H.media_hourly_by_test_flag(spark, sf001), ["media_id", "adspace_id", "date", "hour"], ["reqs", "bids", "errs"]
+    )
     df = read_log(spark, sf001, LogType.MEDIABID).where(F.col("request.test").isNotNull())
     assert _rows(split) == _rows(hourly_report(df, LogType.MEDIABID))
 
 
 def test_counter_inequalities(spark, sf001):
     dsp = H.dsp_hourly(spark, sf001)
-    assert dsp.where((F.col("wins") > F.col("bids")) | (F.col("bids") + F.col("timeouts") + F.col("errs") > F.col("reqs"))).count() == 0
+    too_many = F.col("bids") + F.col("timeouts") + F.col("errs") > F.col("reqs")
+    assert dsp.where((F.col("wins") > F.col("bids")) | too_many).count() == 0
     media = H.media_hourly(spark, sf001)
     assert media.where(F.col("bids") + F.col("errs") > F.col("reqs")).count() == 0
     tr = H.tracker_hourly(spark, sf001)

@@ -30,7 +30,8 @@ def test_dsp_latency_quantiles_ranks(spark, sf001):
         F.col("time").isNotNull() & F.col("dspid").isNotNull() & F.col("executetime").isNotNull()
     )
     groups = defaultdict(list)
-    for r in df.select(narrow_id("dspid").alias("d"), date_text(local_time("time")).alias("t"), "executetime").collect():
+    keyed = df.select(narrow_id("dspid").alias("d"), date_text(local_time("time")).alias("t"), "executetime")
+    for r in keyed.collect():
         groups[(r.d, r.t)].append(r.executetime)
     out = kpis.dsp_latency_quantiles(spark, sf001).collect()
     assert len(out) == len(groups)

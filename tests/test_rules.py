@@ -101,7 +101,12 @@ def test_impression_and_click_outcomes(spark):
 def test_rows_with_nulls_in_read_fields_are_left_out(spark):
     # Made-up rows, each missing one field the report reads, and one complete row.
     df = spark.createDataFrame(
-        [(None, 200, (1, 10)), (1704124800000, None, (1, 10)), (1704124800000, 200, (None, 10)), (1704124800000, 200, (1, 10))],
+        [
+            (None, 200, (1, 10)),
+            (1704124800000, None, (1, 10)),
+            (1704124800000, 200, (None, 10)),
+            (1704124800000, 200, (1, 10)),
+        ],
         "time long, status int, request struct<mediaid:long, adspaceid:long>",
     )
     assert report_rows(df, "MEDIABID").count() == 1

@@ -22,7 +22,9 @@ T0 = 1704124800000  # 2024-01-02 00:00 in Shanghai
 
 def _track(time, invalid, income=5, cost=3, media=1, adspace=10, policy=2, dsp=101, impid="i"):
     # Made-up impression or click event; ua, bid and ext stay null.
-    return [time, None, "1.2.3.4", 200, None, impid, media, adspace, policy, 0, invalid, None, dsp, income, cost, "sh", ""]
+    return [
+        time, None, "1.2.3.4", 200, None, impid, media, adspace, policy, 0, invalid, None, dsp, income, cost, "sh", ""
+    ]
 
 
 def _messages(spark, topic, log_type, events, start_offset=0, broken=()):
@@ -218,7 +220,8 @@ def test_one_stream_of_both_tracker_topics(spark, work):
     incoming, ckpt = f"{work}/in", f"{work}/ckpt"
     expected = []
     for i, lt in enumerate((LogType.IMPRESSION, LogType.CLICK, LogType.IMPRESSION)):
-        msgs = _messages(spark, lt.topic, lt, [_track(T0 + i * HOUR, 0), _track(T0, 1)], 10 * i, broken={1} if i == 2 else ())
+        events = [_track(T0 + i * HOUR, 0), _track(T0, 1)]
+        msgs = _messages(spark, lt.topic, lt, events, 10 * i, broken={1} if i == 2 else ())
         _append(msgs, incoming)
         expected.append((lt, decode_log(msgs, lt).where("readable")))
     sink = ParquetDeltaSink(f"{work}/report", stream_id_for(spark, ckpt, "trk"), f"{work}/quarantine")

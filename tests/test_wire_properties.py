@@ -54,7 +54,11 @@ def test_every_strict_prefix_is_unreadable(case):
 
 
 @settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.too_slow])
-@given(st.sampled_from(list(LogType)).flatmap(lambda lt: st.tuples(st.just(lt), st.lists(values_of(lt.record), max_size=8))))
+@given(
+    st.sampled_from(list(LogType)).flatmap(
+        lambda lt: st.tuples(st.just(lt), st.lists(values_of(lt.record), max_size=8))
+    )
+)
 def test_column_encoder_equals_row_encoder(case):
     lt, rows = case
     arrow_type = to_arrow_type(T.StructType(decoded_fields(lt.record)))
