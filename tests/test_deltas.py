@@ -82,3 +82,20 @@ def test_merge_new_batches_is_incremental(spark, sf001, tmp_path):
     totals = D.read_totals(spark, path)
     assert _rows(totals) == _rows(D.replay_safe_totals(deltas))
     assert totals.groupBy(*D.TRACKER_HOUR_KEYS).count().where("count > 1").count() == 0
+
+
+def test_stream_kinds_split_on_the_first_dash(spark):
+    # Made-up delta rows from streams named with and without a dash.
+    rows = [
+        ("imp-a1", 0, 1, 1, 1, 1, "2026-03-02", 1, 2, 0, 1, 0, 5, 3),
+        ("imp-a1", 0, 1, 1, 1, 1, "2026-03-02", 1, 2, 0, 1, 0, 5, 3),
+        ("clk-b-2", 0, 1, 1, 1, 1, "2026-03-02", 1, 0, 1, 0, 1, 5000, 3000),
+        ("backfill", 3, 1, 1, 1, 1, "2026-03-02", 1, 1, 0, 0, 0, 0, 0),
+    ]
+    df = spark.createDataFrame(
+        rows,
+        "stream_id string, batch_id long, media_id int, adspace_id int, policy_id int, dsp_id int, date string, "
+        "hour int, imps long, clks long, vimps long, vclks long, income long, cost long",
+    )
+    got = {r.kind: (r.imps, r.clks, r.income) for r in D.totals_by_stream_kind(df).collect()}
+    assert got == {"imp": (2, 0, 5), "clk": (0, 1, 5000), "backfill": (1, 0, 0)}
