@@ -28,13 +28,18 @@ def stream_id_for(spark: SparkSession, checkpoint: str, prefix: str) -> str:
     Batch ids restart at 0 with every new checkpoint, so the id that tells
     streams apart must live and die with the checkpoint itself.
     """
+    from pyspark.errors import AnalysisException
+
     path = f"{checkpoint.rstrip('/')}_stream_id"
     try:
         rows = spark.read.text(path).collect()
         if rows:
             return rows[0][0]
-    except Exception:
-        pass
+    except AnalysisException as e:
+        # Only a missing file means a new stream; any other failure must not mint a
+        # second id for a checkpoint that has one, or a replayed batch would count twice.
+        if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
+            raise
     sid = f"{prefix}-{uuid.uuid4().hex[:12]}"
     spark.createDataFrame([(sid,)], "value string").coalesce(1).write.mode("overwrite").text(path)
     return spark.read.text(path).collect()[0][0]
