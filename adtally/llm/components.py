@@ -1,0 +1,51 @@
+"""Connected components of links, without gathering links or components anywhere."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _lowest(pairs: DataFrame) -> DataFrame:
+    """The smallest neighbour of each node, as a table of its own so that a hot node's join can be split."""
+    return pairs.groupBy("a").agg(F.min("b").alias("m"))
+
+
+def _step(links: DataFrame) -> DataFrame:
+    """Hang each node's larger neighbours, then its smaller ones, on the smallest it knows."""
+    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    low = _lowest(both)
+    large = (
+        both.join(low, "a").where("b > a")
+        .select(F.col("b").alias("a"), F.least("a", "m").alias("b")).where("a != b").distinct()
+    )
+    low = _lowest(large)
+    return (
+        large.join(low, "a")
+        .select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("l"))
+        .select("l.a", "l.b").where("a != b").distinct()
+    )
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, component`` for each node of ``links(a, b)``; a component is named by its smallest node.
+
+    Each step replaces the links by fewer that join the same nodes, until every
+    node hangs on the smallest of its component.  The links of each step are
+    written to the checkpoint folder, so a lost executor costs one step at most.
+    Links from a node to itself and links with a null end join nothing.
+    """
+    links = (
+        links.where("a is not null and b is not null and a != b")
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    )
+    seen = None
+    while True:
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if not now[0] or tuple(now) == seen:
+            break
+        seen = tuple(now)
+        links = _step(links).checkpoint()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        links.select("b", "b").distinct()
+    )
