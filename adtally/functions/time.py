@@ -22,9 +22,18 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: Event times of the years 1 to 9999, a day short at either end so that any zone's date stays within them.
+FIRST_MILLIS, LAST_MILLIS = -62_135_510_400_000, 253_402_214_399_999
+
+
+def datable(millis="time") -> Column:
+    """Whether an event time has a calendar date; null times do not."""
+    return F.coalesce(_col(millis).between(FIRST_MILLIS, LAST_MILLIS), F.lit(False))
+
+
 def utc_wall_time(millis) -> Column:
-    """Epoch milliseconds as a UTC wall-clock ``TIMESTAMP_NTZ``."""
-    return F.timestamp_add("MILLISECOND", _col(millis), F.expr(_EPOCH_NTZ))
+    """Epoch milliseconds as a UTC wall-clock ``TIMESTAMP_NTZ``; null outside the years 1 to 9999."""
+    return F.timestamp_add("MILLISECOND", F.when(datable(millis), _col(millis)), F.expr(_EPOCH_NTZ))
 
 
 def local_time(millis, zone: str = REPORT_ZONE) -> Column:
@@ -75,7 +84,6 @@ def instant_to_utc_wall(ts) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), F.expr(_EPOCH_NTZ))
 
 
-
 def local_day_bounds(spark, first_date: str | None, last_date: str | None, zone: str = REPORT_ZONE):
     """Epoch-millisecond bounds ``[lo, hi)`` of the local dates ``first_date`` to ``last_date``.
 

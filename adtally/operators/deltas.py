@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtally.operators.reports import TRACKER_KEYS, TRACKER_MEASURES
+from adtally.workspace import read_if_written
 
 TRACKER_HOUR_KEYS = TRACKER_KEYS + ["date", "hour"]
 BATCH_TAG = ["stream_id", "batch_id"]
@@ -97,7 +98,7 @@ def upsert_totals(deltas: DataFrame, totals_path: str, dates=None) -> None:
     src = deltas if dates is None else deltas.where(F.col("date").isin(list(dates)))
     totals = replay_safe_totals(src)
     (
-        totals.repartition("date", "hour")
+        totals.hint("rebalance", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
@@ -132,29 +133,28 @@ def merge_deltas(*frames: DataFrame, keys=TRACKER_HOUR_KEYS, measures=TRACKER_ME
 
 
 _MERGED_SCHEMA = T.StructType(
-    [T.StructField("stream_id", T.StringType()), T.StructField("batch_id", T.LongType())]
+    [T.StructField("stream_id", T.StringType()), T.StructField("batch_id", T.LongType()), T.StructField("rows", T.LongType())]
 )
 
 
 def merge_new_batches(deltas: DataFrame, totals_path: str) -> list[str]:
-    """Fold batches not merged before into the totals table; return the dates it rewrote.
-
-    The (stream_id, batch_id) pairs already merged are kept in
-    ``<totals_path>_batches``, one row per batch.  A run finds the new batches
-    with an anti-join on that small table, recomputes only the dates they
-    touched (:func:`upsert_totals`) and then records them.  A rerun with no new
-    batches rewrites nothing; a crash between the two writes just recomputes
-    the same dates again on the next run.
+    """Fold batches that are new or have grown into the totals table; return the dates it rewrote.
+
+    How many rows each merged (stream_id, batch_id) had is kept in
+    ``<totals_path>_batches``.  A batch whose row count differs from its last
+    one, for example because a crash had left it half written, is merged again.
+    Only the dates of such batches are recomputed (:func:`upsert_totals`).  A
+    rerun without changes rewrites nothing; a crash between the two writes just
+    recomputes the same dates again on the next run.
     """
-    spark = deltas.sparkSession
     merged_path = f"{totals_path}_batches"
-    try:
-        merged = spark.read.schema(_MERGED_SCHEMA).parquet(merged_path)
-        merged.limit(1).collect()
-    except Exception:
-        merged = spark.createDataFrame([], _MERGED_SCHEMA)
-    batches = deltas.select(*BATCH_TAG).distinct()
-    new = batches.join(merged, BATCH_TAG, "left_anti").cache()
+    merged = read_if_written(deltas.sparkSession, merged_path, _MERGED_SCHEMA)
+    last = merged.groupBy(*BATCH_TAG).agg(F.max("rows").alias("merged_rows"))
+    batches = deltas.groupBy(*BATCH_TAG).agg(F.count(F.lit(1)).alias("rows"))
+    new = (
+        batches.join(last, BATCH_TAG, "left").where(~F.col("rows").eqNullSafe(F.col("merged_rows")))
+        .select(*BATCH_TAG, "rows").cache()
+    )
     try:
         # One row per touched date: bounded by the calendar, not by the data.
         dates = [

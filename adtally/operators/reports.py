@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from adtally.functions.ids import narrow_id
 from adtally.functions.measures import dsp_outcome, media_outcome, tracker_outcome
-from adtally.functions.time import REPORT_ZONE, date_text, local_time
+from adtally.functions.time import FIRST_MILLIS, LAST_MILLIS, REPORT_ZONE, datable, date_text, local_time
 from adtally.schemas import LogType
 
 MEDIA_MEASURES = ("reqs", "bids", "errs")
@@ -112,7 +112,8 @@ def report_rows(
     """One report row per usable log row: keys, ``date``, ``hour`` and measures.
 
     Rows with a null in a field the report reads are left out (see
-    :func:`report_rejects` for the other side).  ``extra`` adds key columns
+    :func:`report_rejects` for the other side), and so are times outside the
+    years 1 to 9999 (:func:`undatable_rows`).  ``extra`` adds key columns
     between the ids and the date.  With ``text_date=False`` the date stays a
     ``DATE`` value, a fixed-width key that is cheaper to hash and shuffle;
     :func:`sum_measures` renders it as text once per group.
@@ -125,7 +126,15 @@ def report_rows(
     if hour:
         cols.append(F.hour(lt).alias("hour"))
     cols += [c.alias(n) for n, c in spec.measures().items()]
-    return df.where(readable(spec)).select(*cols)
+    return df.where(readable(spec) & F.col("time").between(FIRST_MILLIS, LAST_MILLIS)).select(*cols)
+
+
+def undatable_rows(df: DataFrame, log_type: LogType | str) -> DataFrame:
+    """Rows with every field the report reads whose time no calendar date can show: ``log, impid, time``."""
+    spec = spec_for(log_type)
+    return df.where(readable(spec) & ~datable("time")).select(
+        F.lit(spec.log_type.table).alias("log"), F.col(spec.impid_path).cast(T.StringType()).alias("impid"), "time"
+    )
 
 
 def report_rejects(df: DataFrame, log_type: LogType | str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -132,6 +133,19 @@ def late_rows_hourly(spark: SparkSession, root: str, late_ms: int = 600_000) ->
     return dates_as_text(counted).withColumn("late_share", ratio("late_rows", "rows"))
 
 
+MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
+def _plain_zeros(column: Column, kind: T.DataType) -> Column:
+    """``column`` with each -0.0 in it, also inside structs, written as 0.0."""
+    if isinstance(kind, (T.FloatType, T.DoubleType)):
+        return column + F.lit(0.0).cast(kind)
+    if isinstance(kind, T.StructType) and re.search("float|double", kind.simpleString()):
+        fields = [_plain_zeros(column[f.name], f.dataType).alias(f.name) for f in kind.fields]
+        return F.when(column.isNotNull(), F.struct(*fields))
+    return column
+
+
 def row_fingerprint(df: DataFrame) -> Column:
     """A 128-bit digest of a row's entire content, computed in the JVM.
 
@@ -139,8 +153,11 @@ def row_fingerprint(df: DataFrame) -> Column:
     nulls, so rows that differ only in where a null sits digest differently.
     Equal rows always give equal digests; two different rows would have to
     collide in md5 to be taken as equal (odds about 2^-128 per pair).
+    Timestamps are rendered to the microsecond, and -0.0 equals 0.0.
     """
-    return F.unhex(F.md5(F.to_json(F.struct(*[F.col(c) for c in df.columns]))))
+    exact = {"timestampFormat": MICROS, "timestampNTZFormat": MICROS}
+    columns = [_plain_zeros(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields]
+    return F.unhex(F.md5(F.to_json(F.struct(*columns), exact)))
 
 
 def duplicate_delivery_audit(spark: SparkSession, root: str, compare: str = "fingerprint") -> DataFrame:

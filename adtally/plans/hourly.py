@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtally.functions.time import date_text, events_between, local_time
 from adtally.operators.reports import (
+    REPORTS,
     TRACKER_KEYS,
     TRACKER_MEASURES,
     hourly_report,
+    readable,
     report_rejects,
     report_rows,
     spec_for,
@@ -18,6 +22,7 @@ from adtally.operators.reports import (
     sum_report,
     tracker_report,
     tracker_rows,
+    undatable_rows,
 )
 from adtally.schemas import LogType
 from adtally.sources.tables import read_log
@@ -169,6 +174,52 @@ def media_hourly_deduplicated(spark: SparkSession, root: str) -> DataFrame:
     return hourly_report(dedupe_requests(read_log(spark, root, LogType.MEDIABID)), LogType.MEDIABID)
 
 
+def first_deliveries(df: DataFrame, log_type: LogType, keys: dict[str, str], order: list[str]) -> DataFrame:
+    """One row for each event delivered several times: the least by ``order``, among rows the report can use.
+
+    ``keys`` maps a name to the column that tells events apart; rows with a
+    null in any of them all stay.  The least row is the minimum of a struct,
+    which Spark takes per task first, so a hot key never lands whole in one.
+    """
+    fields = F.struct(*[F.col(c) for c in order])
+    usable = df.where(readable(spec_for(log_type)))
+    known = reduce(lambda a, b: a & b, [F.col(path).isNotNull() for path in keys.values()])
+    kept = (
+        usable.where(known).groupBy(*[F.col(path).alias(f"__{name}") for name, path in keys.items()])
+        .agg(F.min(fields).alias("kept")).select("kept.*")
+    )
+    return kept.unionByName(usable.where(~known).select(*order))
+
+
+TRACKER_DELIVERY = ["recv_time", "time", "mediaid", "adspaceid", "policyid", "dspid", "invalid", "income", "cost"]
+
+
+def tracker_hourly_deduplicated(spark: SparkSession, root: str) -> DataFrame:
+    """The merged tracker report counting each impression and each click once, however often it was delivered.
+
+    Of the rows of one log with the same ``impid`` the earliest received counts.
+    """
+    logs = [
+        first_deliveries(read_log(spark, root, lt), lt, {"impid": "impid"}, TRACKER_DELIVERY)
+        for lt in (LogType.IMPRESSION, LogType.CLICK)
+    ]
+    return tracker_report(*logs)
+
+
+def dsp_hourly_deduplicated(spark: SparkSession, root: str) -> DataFrame:
+    """The DSP report counting each call once: of the rows of one request and platform the earliest received."""
+    calls = first_deliveries(
+        read_log(spark, root, LogType.DSPBID), LogType.DSPBID, {"impid": "request.impid", "platform": "dspid"},
+        ["recv_time", "time", "policyid", "status", "winner", "dspid"],
+    )
+    return hourly_report(calls, LogType.DSPBID)
+
+
+def report_time_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the four logs that their report leaves out because no calendar date can show their time."""
+    return reduce(DataFrame.unionByName, [undatable_rows(read_log(spark, root, lt), lt) for lt in REPORTS])
+
+
 def report_input_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the four logs that their report leaves out, with the first null field read."""
     parts = [
@@ -204,6 +255,7 @@ __all__ = [
     "media_daily",
     "media_hourly",
     "media_hourly_by_test_flag",
+    "dsp_hourly_deduplicated",
     "media_hourly_deduplicated",
     "media_hourly_wide_ids",
     "report_for_log_type",
@@ -211,6 +263,7 @@ __all__ = [
     "sum_measures",
     "tracker_daily",
     "tracker_hourly",
+    "tracker_hourly_deduplicated",
     "tracker_hourly_wide_ids",
     "tracker_rows",
 ]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +24,12 @@ from adtally.operators.reports import (
     tracker_rows,
 )
 from adtally.schemas import LogType
-from adtally.sources.decode import decode_log, decode_topics, encode_log, flag_readable, readable_rows
+from adtally.sources.decode import decode_log, decode_topics, encode_log, first_null_required, flag_readable, readable_rows
 from adtally.sources.tables import read_log, read_messages
-from adtally.workspace import new_work_dir
+from adtally.workspace import new_work_dir, read_if_written
 
 PASSTHROUGH = ("kafka_partition", "kafka_offset")
+_LOG = logging.getLogger(__name__)
 
 
 def decode_topic(spark: SparkSession, root: str, log_type: LogType, fields=None) -> DataFrame:
@@ -35,29 +38,38 @@ def decode_topic(spark: SparkSession, root: str, log_type: LogType, fields=None)
     return readable_rows(decode_log(messages, log_type, fields, PASSTHROUGH), passthrough=PASSTHROUGH)
 
 
+def decode_and_route(spark: SparkSession, root: str, log_type: LogType) -> DataFrame:
+    """Readable messages of one topic as a table of their own; the rest goes to a reject table beside it."""
+    folder = new_work_dir(spark, f"decode_{log_type.table}")
+    messages = read_messages(spark, root, [log_type.topic])
+    counts = route_topic(messages, log_type, f"{folder}/{log_type.table}", f"{folder}/rejects")
+    _LOG.info("%s: %s rows, %s rejects in %s/rejects", log_type.table, counts["rows"], counts["rejects"], folder)
+    return spark.read.parquet(f"{folder}/{log_type.table}")
+
+
 def decode_media_bids(spark: SparkSession, root: str) -> DataFrame:
     """Publisher request messages as nested rows (request, geo, response, monitor, tracks)."""
-    return decode_topic(spark, root, LogType.MEDIABID)
+    return decode_and_route(spark, root, LogType.MEDIABID)
 
 
 def decode_dsp_bids(spark: SparkSession, root: str) -> DataFrame:
     """Buying-platform call messages as nested rows."""
-    return decode_topic(spark, root, LogType.DSPBID)
+    return decode_and_route(spark, root, LogType.DSPBID)
 
 
 def decode_impressions(spark: SparkSession, root: str) -> DataFrame:
     """Impression tracker messages as flat rows."""
-    return decode_topic(spark, root, LogType.IMPRESSION)
+    return decode_and_route(spark, root, LogType.IMPRESSION)
 
 
 def decode_clicks(spark: SparkSession, root: str) -> DataFrame:
     """Click tracker messages as flat rows; ``url`` sits between ``invalid`` and ``ext``."""
-    return decode_topic(spark, root, LogType.CLICK)
+    return decode_and_route(spark, root, LogType.CLICK)
 
 
 def decode_win_notices(spark: SparkSession, root: str) -> DataFrame:
     """Auction win-notice messages as flat rows."""
-    return decode_topic(spark, root, LogType.WINNOTICE)
+    return decode_and_route(spark, root, LogType.WINNOTICE)
 
 
 def route_topic(messages: DataFrame, log_type: LogType | str, table_path: str, quarantine_path: str) -> dict:
@@ -96,10 +108,11 @@ def quarantine_rows(flagged: DataFrame) -> DataFrame:
 
 
 def malformed_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """Every message of the five topics whose value is not a datum of its topic's record."""
-    messages = read_messages(spark, root)
-    flagged = flag_readable(messages, ["kafka_partition", "kafka_offset", "kafka_ts"], value="rejects")
-    return quarantine_rows(flagged)
+    """Every message of the five topics whose value is not a datum of its topic's record, kept in their own table."""
+    flagged = flag_readable(read_messages(spark, root), ["kafka_partition", "kafka_offset", "kafka_ts"], value="rejects")
+    path = f"{new_work_dir(spark, 'malformed_payloads')}/rejects"
+    _LOG.info("%s malformed payloads in %s", write_quarantine(quarantine_rows(flagged), path), path)
+    return spark.read.parquet(path)
 
 
 def write_quarantine(rejects: DataFrame, path: str) -> int:
@@ -153,15 +166,23 @@ def encoded_archive(spark: SparkSession, root: str) -> DataFrame:
 def encode_log_archive(spark: SparkSession, root: str) -> DataFrame:
     """Archived log rows as bare datums, ready to replay into their topics.
 
-    Rows with a null required field have no datum and are left out; see
-    :func:`encode_rejects` for them.
+    Rows with a null required field have no datum; they are counted in the log
+    and listed by :func:`encode_rejects`.
     """
+    rejects = {row["log"]: row["count"] for row in encode_rejects(spark, root).groupBy("log").count().collect()}
+    _LOG.info("rows without a datum: %s", rejects or "none")
     return encoded_archive(spark, root).where(F.col("missing").isNull()).select("log", "impid", "value")
 
 
 def encode_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Archived rows that cannot be encoded, with the first null required field."""
-    return encoded_archive(spark, root).where(F.col("missing").isNotNull()).select("log", "impid", "missing")
+    parts = []
+    for lt in LogType:
+        impid = F.col("request.impid") if lt is LogType.DSPBID else F.col("impid")
+        missing = first_null_required(lt.record)
+        df = read_log(spark, root, lt).where(missing.isNotNull())
+        parts.append(df.select(F.lit(lt.table).alias("log"), impid.alias("impid"), missing.alias("missing")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def decode_all(messages: DataFrame, out_dir: str) -> dict[str, str]:
@@ -219,21 +240,39 @@ def _in_range(rows: DataFrame, first_date, last_date) -> DataFrame:
     return rows
 
 
-def _write_dates(report: DataFrame, report_path: str) -> None:
-    """Replace the date partitions ``report`` covers; other dates stay as they are."""
-    (
-        report.repartition("date", "hour")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(report_path)
-    )
+def _write_dates(report: DataFrame, report_path: str, log_type, first_date, last_date) -> None:
+    """Make the report table hold exactly ``report`` on the dates of the range; other dates stay as they are.
+
+    Dates that the table has but ``report`` lacks are overwritten with an empty partition.
+    """
+    spark, report = report.sparkSession, report.cache()
+    try:
+        held = _read_dates(spark, report_path, log_type, first_date, last_date).select("date").distinct()
+        # One row per local date: bounded by the calendar.
+        stale = [row["date"] for row in held.join(report.select("date").distinct(), "date", "left_anti").collect()]
+        (
+            report.hint("rebalance", "date")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("date")
+            .parquet(report_path)
+        )
+    finally:
+        report.unpersist()
+    for date in stale:
+        empty = spark.createDataFrame([], report.drop("date").schema)
+        empty.write.mode("overwrite").parquet(f"{report_path}/date={date}")
+
+
+def _write_run_rejects(rejects: DataFrame, report_path: str) -> None:
+    """Keep a run's rejects in a folder of their own beside the report, earlier runs' untouched."""
+    rejects.write.parquet(f"{report_path}_quarantine/run={uuid.uuid4().hex[:12]}")
 
 
 def _read_dates(spark, report_path, log_type, first_date, last_date) -> DataFrame:
     schema = report_schema(log_type)
     on_disk = T.StructType([f for f in schema.fields if f.name != "date"] + [schema["date"]])
-    out = spark.read.schema(on_disk).parquet(report_path)
+    out = read_if_written(spark, report_path, on_disk)
     if first_date is not None:
         out = out.where(F.col("date") >= first_date)
     if last_date is not None:
@@ -284,9 +323,9 @@ def backfill_report(
 ) -> DataFrame:
     """Recompute one log type's hourly report for local dates in [first_date, last_date].
 
-    The report table is partitioned by ``date``; dynamic partition overwrite
-    replaces exactly the dates recomputed and leaves the others, so a rerun
-    gives the same table.  Unreadable messages go to
+    The report table is partitioned by ``date``; the dates of the range are
+    replaced, also those without any rows now, and the others left, so a rerun
+    gives the same table.  Unreadable messages go to a folder of the run under
     ``<report_path>_quarantine``.  Returns the recomputed dates as read back.
     With ``arrival_window=(early_ms, late_ms)`` only messages that arrived in
     that window around the range are read (size it from the arrival-delay
@@ -295,9 +334,9 @@ def backfill_report(
     lt = spec_for(log_type).log_type
     decoded = _decode_for_report(_arrivals_within(messages, first_date, last_date, arrival_window), lt)
     try:
-        quarantine_rows(decoded).write.mode("overwrite").parquet(f"{report_path}_quarantine")
+        _write_run_rejects(quarantine_rows(decoded), report_path)
         rows = report_rows(decoded.where(F.col("readable")), lt, text_date=False)
-        _write_dates(sum_report(_in_range(rows, first_date, last_date), lt), report_path)
+        _write_dates(sum_report(_in_range(rows, first_date, last_date), lt), report_path, lt, first_date, last_date)
     finally:
         decoded.unpersist()
     return _read_dates(spark, report_path, lt, first_date, last_date)
@@ -322,12 +361,12 @@ def backfill_tracker_report(
     clks = _decode_for_report(messages, LogType.CLICK)
     try:
         rejects = quarantine_rows(imps).unionByName(quarantine_rows(clks))
-        rejects.write.mode("overwrite").parquet(f"{report_path}_quarantine")
+        _write_run_rejects(rejects, report_path)
         rows = tracker_rows(
             imps.where(F.col("readable")), clks.where(F.col("readable")), text_date=False
         )
         report = sum_measures(_in_range(rows, first_date, last_date), TRACKER_HOUR_KEYS, TRACKER_MEASURES)
-        _write_dates(report, report_path)
+        _write_dates(report, report_path, LogType.IMPRESSION, first_date, last_date)
     finally:
         imps.unpersist()
         clks.unpersist()

@@ -15,11 +15,12 @@ Executors import this package, so ship it with the job (``--py-files``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adtally.operators.parallel import spread_for_python
 from adtally.schemas import Array, LogType, Optional, Record, spark_type
 from adtally.sources.wire import (
     make_decoder,
@@ -75,7 +76,9 @@ def native_avro_available(spark) -> bool:
 
 
 def _decode_native(messages, record, fields, passthrough, reject_value):
-    """Decode with ``from_avro`` in permissive mode: an unreadable value gives a null record.
+    """Decode with ``from_avro`` in permissive mode, where an unreadable value gives a record of nulls.
+
+    A datum is readable if its required ``time`` is set.
 
     Runs inside the JVM with code generation; used when the spark-avro package
     is on the classpath.  The same fields come out as from the Python codec.
@@ -86,7 +89,7 @@ def _decode_native(messages, record, fields, passthrough, reject_value):
 
     rec = from_avro(F.col("value"), avro_schema_json(record), {"mode": "PERMISSIVE"}).alias("__rec")
     decoded = messages.select(*passthrough, "value", rec)
-    ok = F.col("__rec").isNotNull()
+    ok = F.col("__rec.time").isNotNull()
     sel = selection_from_paths(record, fields)
 
     def pick(prefix, t, select):
@@ -111,7 +114,7 @@ def decode_log(
     passthrough=DEFAULT_PASSTHROUGH,
     reject_value: bool = False,
     engine: str = "auto",
-    spread: bool = True,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Decode each message ``value`` as a datum of the log type's record.
 
@@ -124,9 +127,8 @@ def decode_log(
 
     ``engine`` is ``"native"`` (Spark's ``from_avro``), ``"python"`` (the
     package's codec in ``mapInArrow``) or ``"auto"``: native when the
-    spark-avro package is loaded, else Python.  ``spread`` lets a frame with
-    fewer partitions than cores be spread before the Python stage; stream
-    micro-batches turn it off and keep the source's partitioning.
+    spark-avro package is loaded, else Python.  The source's splits are kept
+    unless the caller gives a number of ``partitions`` to deal the messages to.
     """
     lt = LogType.parse(log_type) if isinstance(log_type, str) else log_type
     record = lt.record
@@ -174,7 +176,7 @@ def decode_log(
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
     source = messages.select(*passthrough, "value")
-    return (spread_for_python(source) if spread else source).mapInArrow(run, schema)
+    return (source.repartition(partitions) if partitions else source).mapInArrow(run, schema)
 
 
 def readable_rows(decoded: DataFrame, passthrough=()) -> DataFrame:
@@ -183,7 +185,24 @@ def readable_rows(decoded: DataFrame, passthrough=()) -> DataFrame:
     return decoded.where(F.col("readable")).drop("readable", *drop)
 
 
-def flag_readable(messages: DataFrame, passthrough=None, value: str = "all") -> DataFrame:
+def _native_records() -> dict[LogType, Column]:
+    """Each log's record read by ``from_avro`` where the message is of its topic; a null record where it is unreadable."""
+    from pyspark.sql.avro.functions import from_avro
+
+    from adtally.sources.avro_json import avro_schema_json
+
+    records = {}
+    for lt in LogType:
+        record = from_avro(F.col("value"), avro_schema_json(lt.record), {"mode": "PERMISSIVE"})
+        records[lt] = F.when((F.col("topic") == lt.topic) & record["time"].isNotNull(), record)
+    return records
+
+
+def _rejected_value() -> Column:
+    return F.when(~F.col("readable"), F.col("value")).alias("value")
+
+
+def flag_readable(messages: DataFrame, passthrough=None, value: str = "all", engine: str = "auto") -> DataFrame:
     """Add ``readable``: whether each message is one complete datum of its topic's record.
 
     The check walks the datum without building values.  Messages of topics
@@ -196,6 +215,11 @@ def flag_readable(messages: DataFrame, passthrough=None, value: str = "all") ->
         raise ValueError("value must be 'all', 'rejects' or 'none'")
     passthrough = list(passthrough or [c for c in messages.columns])
     cols = [c for c in passthrough if c not in ("topic", "value")]
+    if engine == "native" or (engine == "auto" and native_avro_available(messages.sparkSession)):
+        readable = reduce(lambda a, b: a | b, [record.isNotNull() for record in _native_records().values()])
+        flagged = messages.select(*cols, "topic", "value", readable.alias("readable"))
+        kept = {"all": [F.col("value")], "rejects": [_rejected_value()], "none": []}[value]
+        return flagged.select(*cols, "topic", *kept, "readable")
     out_fields = [messages.schema[c] for c in cols] + [messages.schema["topic"]]
     if value != "none":
         out_fields.append(messages.schema["value"])
@@ -224,11 +248,11 @@ def flag_readable(messages: DataFrame, passthrough=None, value: str = "all") ->
             arrays.append(flags)
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
-    return spread_for_python(messages.select(*cols, "topic", "value")).mapInArrow(run, schema)
+    return messages.select(*cols, "topic", "value").mapInArrow(run, schema)
 
 
 def decode_topics(
-    messages: DataFrame, passthrough=("topic",) + DEFAULT_PASSTHROUGH, reject_value: bool = False
+    messages: DataFrame, passthrough=("topic",) + DEFAULT_PASSTHROUGH, reject_value: bool = False, engine: str = "auto"
 ) -> DataFrame:
     """Decode messages of every topic in one pass.
 
@@ -240,6 +264,13 @@ def decode_topics(
     if "topic" not in passthrough:
         passthrough = ["topic"] + passthrough
     logs = list(LogType)
+    if engine == "native" or (engine == "auto" and native_avro_available(messages.sparkSession)):
+        records = messages.select(*passthrough, "value", *[r.alias(lt.table) for lt, r in _native_records().items()])
+        readable = reduce(lambda a, b: a | b, [F.col(lt.table).isNotNull() for lt in logs])
+        records = records.withColumn("readable", readable)
+        return records.select(
+            *passthrough, *([_rejected_value()] if reject_value else []), "readable", *[lt.table for lt in logs]
+        )
     struct_fields = [T.StructField(lt.table, spark_type(lt.record), True) for lt in logs]
     schema = T.StructType(
         [messages.schema[c] for c in passthrough]
@@ -276,7 +307,7 @@ def decode_topics(
             arrays += [pa.array(c, type=t) for c, t in zip(cols, types)]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
-    return spread_for_python(messages.select(*passthrough, "value")).mapInArrow(run, schema)
+    return messages.select(*passthrough, "value").mapInArrow(run, schema)
 
 
 def encode_log(rows: DataFrame, log_type: LogType | str, keep=()) -> DataFrame:
@@ -310,4 +341,22 @@ def encode_log(rows: DataFrame, log_type: LogType | str, keep=()) -> DataFrame:
             arrays += [values.cast(arrow_schema.field("value").type), missing.cast(arrow_schema.field("missing").type)]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
-    return spread_for_python(packed).mapInArrow(run, schema)
+    return packed.mapInArrow(run, schema)
+
+
+def _first_missing(value: Column, kind, path: str) -> Column:
+    """The path of the first null that an encoder would refuse at or inside ``value``, else null."""
+    if isinstance(kind, Optional):
+        return F.when(value.isNotNull(), _first_missing(value, kind.inner, path))
+    found = [F.when(value.isNull(), F.lit(path))]
+    if isinstance(kind, Record):
+        found += [_first_missing(value[name], field, f"{path}.{name}") for name, field in kind.fields]
+    elif isinstance(kind, Array):
+        items = F.transform(value, lambda item: _first_missing(item, kind.item, f"{path}[]"))
+        found.append(F.get(F.filter(items, lambda item: item.isNotNull()), F.lit(0)))
+    return F.coalesce(*found)
+
+
+def first_null_required(record: Record) -> Column:
+    """The first required field of ``record`` that is null in a row with its columns; null if the row can be encoded."""
+    return F.coalesce(*[_first_missing(F.col(name), kind, name) for name, kind in record.fields])

@@ -32,7 +32,9 @@ class ReportJob:
     ``log_type`` picks the report (``MEDIABID``, ``DSPBID``, ``IMPRESSION`` or
     ``CLICK``); ``topic`` defaults to that log's topic.  Deltas go to a Parquet
     table at ``parquet_path`` or, with ``jdbc_url`` and ``jdbc_table``, to an
-    existing relational table.  Credentials have no default.
+    existing relational table, with ``jdbc_tag`` also the stream and batch of each row, so that readers can drop
+    replayed batches.  Rejects go to ``quarantine_path``, by default beside the table or checkpoint.
+    Credentials have no default.
     """
 
     log_type: str
@@ -49,6 +51,7 @@ class ReportJob:
     jdbc_user: str | None = None
     jdbc_password: str | None = None
     jdbc_batch_size: int = 16
+    jdbc_tag: bool = False
     min_partitions: int | None = None
     zone: str = REPORT_ZONE
 
@@ -66,6 +69,8 @@ class ReportJob:
                 password=self.jdbc_password,
                 stream_id=stream_id,
                 batch_size=self.jdbc_batch_size,
+                tag=self.jdbc_tag,
+                quarantine_path=self.quarantine_path or f"{self.checkpoint.rstrip('/')}_quarantine",
             )
         raise ValueError("give either parquet_path or jdbc_url with jdbc_table")
 

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.operators.reports import REPORTS, hourly_report, report_rejects, spec_for, tracker_report
-from adtally.functions.time import REPORT_ZONE
+from adtally.operators.reports import REPORTS, hourly_report, report_rejects, spec_for, tracker_report, undatable_rows
+from adtally.functions.time import REPORT_ZONE, datable
 from adtally.schemas import LogType
 from adtally.sources.decode import decode_log
 from adtally.sources.topics import DEFAULT_TRIGGER_MS
@@ -29,13 +29,13 @@ def topic_batch_writer(log_type: LogType | str, sink, zone: str = REPORT_ZONE):
         from pyspark import StorageLevel
 
         decoded = decode_log(
-            batch, spec.log_type, spec.reads, passthrough=_MESSAGE_TAGS, reject_value=True, spread=False
+            batch, spec.log_type, spec.reads, passthrough=_MESSAGE_TAGS, reject_value=True
         ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             # Deltas first: their aggregation decodes every partition in parallel and fills
             # the cache, so the small reject write afterwards only reads cached rows.
             sink.write(hourly_report(decoded.where(F.col("readable")), spec.log_type, zone=zone), batch_id)
-            rejects = decoded.where(~F.col("readable")).select(
+            rejects = decoded.where(~F.col("readable") | ~datable("time")).select(
                 *_MESSAGE_TAGS, F.length("value").alias("value_bytes"), "value"
             )
             sink.write_rejects(rejects, batch_id)
@@ -65,7 +65,6 @@ def tracker_batch_writer(sink, zone: str = REPORT_ZONE):
                 reads,
                 passthrough=_MESSAGE_TAGS,
                 reject_value=True,
-                spread=False,
             ).persist(StorageLevel.MEMORY_AND_DISK)
             for lt in (LogType.IMPRESSION, LogType.CLICK)
         ]
@@ -73,7 +72,7 @@ def tracker_batch_writer(sink, zone: str = REPORT_ZONE):
             imps, clks = (d.where(F.col("readable")) for d in decoded)
             sink.write(tracker_report(imps, clks, zone=zone), batch_id)
             rejects = [
-                d.where(~F.col("readable")).select(*_MESSAGE_TAGS, F.length("value").alias("value_bytes"), "value")
+                d.where(~F.col("readable") | ~datable("time")).select(*_MESSAGE_TAGS, F.length("value").alias("value_bytes"), "value")
                 for d in decoded
             ]
             sink.write_rejects(rejects[0].unionByName(rejects[1]), batch_id)
@@ -91,7 +90,8 @@ def table_batch_writer(log_type: LogType | str, sink, zone: str = REPORT_ZONE):
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         sink.write(hourly_report(batch, spec.log_type, zone=zone), batch_id)
-        sink.write_rejects(report_rejects(batch, spec.log_type), batch_id)
+        undatable = undatable_rows(batch, spec.log_type).select("log", "impid", F.lit("time").alias("field"))
+        sink.write_rejects(report_rejects(batch, spec.log_type).unionByName(undatable), batch_id)
 
     return write_batch
 

@@ -23,14 +23,14 @@ from adtally.operators.deltas import BATCH_TAG
 
 
 def stream_id_for(spark: SparkSession, checkpoint: str, prefix: str) -> str:
-    """The stream id kept beside a checkpoint, created on first use.
+    """The stream id kept inside a checkpoint folder, created on first use.
 
     Batch ids restart at 0 with every new checkpoint, so the id that tells
     streams apart must live and die with the checkpoint itself.
     """
     from pyspark.errors import AnalysisException
 
-    path = f"{checkpoint.rstrip('/')}_stream_id"
+    path = f"{checkpoint.rstrip('/')}/stream_id"
     try:
         rows = spark.read.text(path).collect()
         if rows:
@@ -62,14 +62,12 @@ class ParquetDeltaSink:
     def write(self, deltas: DataFrame, batch_id: int) -> None:
         """Write one batch's deltas, replacing any earlier write of the same batch.
 
-        A batch holds one row per report key, so one task writes it: one file
-        per touched date, instead of a task per shuffle partition, most of them
-        empty.  The coalesce only merges the final reduce stage; decoding and
-        the map-side sums before the shuffle keep their parallelism.
+        The rows are dealt by date, so that a small batch gives one file per
+        touched date and a large date is split over several tasks.
         """
         (
             _tagged(deltas, self.stream_id, batch_id)
-            .coalesce(1)
+            .hint("rebalance", "date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date", *BATCH_TAG)
@@ -77,22 +75,19 @@ class ParquetDeltaSink:
         )
 
     def write_rejects(self, rejects: DataFrame, batch_id: int) -> None:
-        """One file of rejects per batch.
-
-        The coalesce runs in one task, so ``rejects`` should come from data
-        already computed (the stream job writes the deltas, and so decodes and
-        caches the batch in parallel, before it writes the rejects).
-        """
-        if self.quarantine_path is None:
-            return
-        (
-            _tagged(rejects, self.stream_id, batch_id)
-            .coalesce(1)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*BATCH_TAG)
-            .parquet(self.quarantine_path)
-        )
+        write_batch_rejects(rejects, self.quarantine_path or f"{self.path}_quarantine", self.stream_id, batch_id)
+
+
+def write_batch_rejects(rejects: DataFrame, path: str, stream_id: str, batch_id: int) -> None:
+    """Write one batch's rejects, replacing any earlier write of the same batch."""
+    (
+        _tagged(rejects, stream_id, batch_id)
+        .hint("rebalance")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*BATCH_TAG)
+        .parquet(path)
+    )
 
 
 def read_delta_table(spark: SparkSession, path: str, report_schema: T.StructType) -> DataFrame:
@@ -131,8 +126,10 @@ class JdbcDeltaSink:
         tag: bool = False,
         driver: str | None = None,
         num_partitions: int | None = None,
+        quarantine_path: str | None = None,
     ):
         self.url = url
+        self.quarantine_path = quarantine_path
         self.table = table
         self.stream_id = stream_id
         self.tag = tag
@@ -151,7 +148,12 @@ class JdbcDeltaSink:
         out.write.jdbc(self.url, self.table, mode="append", properties=self.props)
 
     def write_rejects(self, rejects: DataFrame, batch_id: int) -> None:
-        return None
+        if self.quarantine_path is None:
+            lost = rejects.count()
+            if lost:
+                raise ValueError(f"batch {batch_id} has {lost} rejects and the sink no quarantine_path")
+            return
+        write_batch_rejects(rejects, self.quarantine_path, self.stream_id or "", batch_id)
 
 
 def read_report_totals(spark: SparkSession, path: str, log_type) -> DataFrame:

@@ -141,7 +141,7 @@ def test_native_engine_plumbing_matches_python_engine(spark, sf001, monkeypatch)
     """The from_avro path's selection, null handling and reject bytes, with the Avro read stood in for.
 
     spark-avro is absent here, so a stand-in for ``from_avro`` returns the
-    record the Python codec decoded (null when unreadable); everything the
+    record the Python codec decoded (all its fields null when unreadable, as in permissive mode); everything the
     native path adds around that call is then compared with the Python engine.
     """
     import pyspark.sql.avro.functions as avro_functions
@@ -153,7 +153,7 @@ def test_native_engine_plumbing_matches_python_engine(spark, sf001, monkeypatch)
 
     def stand_in(col, schema, options=None):
         assert options == {"mode": "PERMISSIVE"} and '"MediaBid"' in schema
-        return F.when(F.col("readable"), F.struct(*[F.col(n) for n in names]))
+        return F.struct(*[F.when(F.col("readable"), F.col(n)).alias(n) for n in names])
 
     monkeypatch.setattr(avro_functions, "from_avro", stand_in)
     fields = ["time", "status", "request.mediaid", "request.adspaceid", "response.monitor.exptime"]
@@ -201,3 +201,25 @@ def test_backfill_arrival_window_prunes_by_arrival_and_keeps_results(spark, sf00
     capsys.readouterr()
     M._arrivals_within(messages, "2026-03-04", "2026-03-05", window).explain()
     assert "GreaterThanOrEqual(kafka_ts" in capsys.readouterr().out
+
+
+def test_backfill_clears_dates_without_rows_and_keeps_earlier_rejects(spark, sf001, tmp_path):
+    path = str(tmp_path / "media")
+    messages = read_messages(spark, sf001, [LogType.MEDIABID.topic])
+    full = {tuple(r) for r in M.backfill_media_report(spark, messages, path).collect()}
+    dates = sorted({r[2] for r in full})
+    kept_rejects = spark.read.parquet(f"{path}_quarantine").count()
+    nothing = messages.limit(0)
+    assert M.backfill_media_report(spark, nothing, path, dates[1], dates[2]).count() == 0
+    left = {tuple(r) for r in M._read_dates(spark, path, "MEDIABID", None, None).collect()}
+    assert left == {r for r in full if r[2] not in dates[1:3]}
+    assert spark.read.parquet(f"{path}_quarantine").count() == kept_rejects
+    M.tracker_backfill_dates(spark, sf001, report_path=str(tmp_path / "trackers"))
+    assert M.backfill_tracker_report(spark, nothing, str(tmp_path / "trackers")).count() == 0
+
+
+def test_null_required_fields_are_named_as_the_encoder_names_them(spark, sf001):
+    by_column = M.encode_rejects(spark, sf001)
+    by_encoder = M.encoded_archive(spark, sf001).where("missing is not null").select("log", "impid", "missing")
+    assert by_column.count() > 0
+    assert by_column.exceptAll(by_encoder).count() == by_encoder.exceptAll(by_column).count() == 0

@@ -99,3 +99,12 @@ def test_stream_kinds_split_on_the_first_dash(spark):
     )
     got = {r.kind: (r.imps, r.clks, r.income) for r in D.totals_by_stream_kind(df).collect()}
     assert got == {"imp": (2, 0, 5), "clk": (0, 1, 5000), "backfill": (1, 0, 0)}
+
+
+def test_a_batch_completed_after_a_crash_is_merged_again(spark, sf001, tmp_path):
+    deltas = read_table(spark, sf001, "tracker_deltas")
+    path = str(tmp_path / "totals")
+    half = deltas.where(F.pmod(F.xxhash64("adspace_id"), F.lit(2)) == 0)  # every batch as a crash could leave it
+    D.merge_new_batches(half, path)
+    D.merge_new_batches(deltas, path)
+    assert _rows(D.read_totals(spark, path)) == _rows(D.replay_safe_totals(deltas))

@@ -1,8 +1,7 @@
-"""Workspace folders and the parallelism rule for Python stages."""
+"""Workspace folders."""
 
 from __future__ import annotations
 
-from adtally.operators.parallel import spread_for_python
 from adtally.workspace import checkpoint_root, new_work_dir
 
 
@@ -11,15 +10,3 @@ def test_work_dirs_live_under_the_session_checkpoint_folder(spark):
     assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     a, b = new_work_dir(spark, "job"), new_work_dir(spark, "job")
     assert a.startswith(root + "/adtally/job-") and a != b
-
-
-def test_small_frames_are_spread_and_large_ones_left_alone(spark, capsys):
-    cores = spark.sparkContext.defaultParallelism
-    small = spark.range(100).coalesce(1)
-    assert spread_for_python(small).rdd.getNumPartitions() == cores
-    large = spark.range(0, 1000, 1, cores * 2)
-    kept = spread_for_python(large)
-    capsys.readouterr()
-    kept.explain()
-    assert "Exchange" not in capsys.readouterr().out
-    assert kept.rdd.getNumPartitions() == cores * 2
