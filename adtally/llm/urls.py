@@ -74,6 +74,14 @@ def likelihood_ratios(known: DataFrame) -> DataFrame:
     return ratios.agg(F.transform(F.sort_array(F.collect_list(F.struct("triple", "ratio"))), lambda r: r["ratio"]).alias("ratios"))
 
 
+def scored_by(table: DataFrame, addresses: DataFrame) -> DataFrame:
+    """``addresses`` with ``score``: the mean of their triples' ratios in ``table``; 0 without host and path."""
+    summed = F.aggregate("triples", F.lit(0.0), lambda total, t: total + F.get("ratios", t))
+    return addresses.withColumn("ratios", table.scalar()).withColumn(
+        "score", F.when((F.col("host") == "") & (F.col("path") == ""), F.lit(0.0)).otherwise(summed / F.size("triples"))
+    )
+
+
 def best_cut(scored: DataFrame) -> float:
     """The score below which blocking makes the fewest mistakes on known addresses, both verdicts weighing the same."""
     bins = scored.groupBy(F.floor(F.col("score") * 200).alias("bin")).agg(
@@ -104,10 +112,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None, id_col: st
         ruled = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(ruled)
     judged = parted.withColumn("verdict", ruled).withColumn("triples", symbol_triples(F.concat("host", "path")))
     table = likelihood_ratios(judged.where("rule is not null")).checkpoint()
-    summed = F.aggregate("triples", F.lit(0.0), lambda total, t: total + F.get("ratios", t))
-    scored = judged.withColumn("ratios", table.scalar()).withColumn(
-        "score", F.when((F.col("host") == "") & (F.col("path") == ""), F.lit(0.0)).otherwise(summed / F.size("triples"))
-    )
+    scored = scored_by(table, judged)
     cut = best_cut(scored.where("rule is not null").select("score", "verdict"))
     own = F.when((F.col("score") < cut) & ((F.col("host") != "") | (F.col("path") != "")), "block").otherwise("allow")
     return scored.select("id", "host", "path", "rule", F.coalesce("verdict", own).alias("verdict"), "score")
