@@ -76,6 +76,8 @@ class WordTokens:
             lower = text
         else:
             return self._full(text)
+        if lower.isalpha():
+            return self.runs[lower]
         if "'" in text or any(s in text for s in self.special):  # split by rules of their own
             return self._full(text)
         return b"".join(map(self.runs.__getitem__, _RUNS.findall(lower)))
