@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 from math import log, log2, sqrt
 
 import pyarrow as pa
@@ -153,11 +154,11 @@ def learn_formats(documents: DataFrame, text_col: str = "text", fit_values: int
 def secret_finds(text: str, formats: list[Automaton]) -> list[tuple[str, int, int]]:
     """``kind, start, end`` of every secret in a text, by start and kind."""
     found = [f[:3] for f in rule_finds(text)]
-    covered = sorted((start, end) for _, start, end in found)
+    starts = [start for _, start, _ in found]
+    reached = [0, *accumulate((end for _, _, end in found), max)]  # how far the first n finds cover the text
     for match in _CANDIDATE.finditer(text):
         start, end = match.span()
-        at = bisect_left(covered, (end,))
-        if any(e > start for _, e in covered[max(0, at - 3) : at]) or match[0].isdigit():
+        if reached[bisect_left(starts, end)] > start or match[0].isdigit():
             continue
         if any(f.score(match[0]) >= f.least for f in formats):
             found.append(("format", start, end))

@@ -134,18 +134,21 @@ def near_duplicates(
 ) -> DataFrame:
     """``id, fingerprint, component_id`` of every row of ``documents``.
 
+    Each row is a document of its own, also when ids repeat or are null.
     ``component_id`` is the smallest id that links of at most ``distance``
-    differing bits lead to, the row's own included.  Null and empty texts have
-    fingerprint zero and link like any other.  Rows without an id take the
-    component of their fingerprint if a row with an id shares it, else null.
+    differing bits lead to, the row's own included; null if none of them has an
+    id.  Null and empty texts have fingerprint zero and link like any other.
     Repeated rows come back as often as they came; an empty table gives none.
     """
     rows = fingerprints(documents, id_col, text_col, words).checkpoint()
-    nodes = rows.where("id is not null").groupBy("fingerprint").agg(F.min("id").alias("node")).checkpoint()
-    # One id may stand on several different texts; its node then joins them.
-    found = connected_components(shard_links(nodes, distance))
-    labels = nodes.join(found, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return rows.join(labels.checkpoint(), "fingerprint", "left").select("id", "fingerprint", "component_id")
+    texts = rows.groupBy("fingerprint").agg(F.min("id").alias("first")).checkpoint()
+    found = connected_components(shard_links(texts.select(F.col("fingerprint").alias("node"), "fingerprint"), distance))
+    joined = texts.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
+    ).checkpoint()
+    lowest = joined.groupBy("component").agg(F.min("first").alias("component_id"))
+    labels = joined.join(lowest, "component").select("fingerprint", "component_id").checkpoint()
+    return rows.join(labels, "fingerprint", "left").select("id", "fingerprint", "component_id")
 
 
 def document_components(documents: DataFrame) -> DataFrame:

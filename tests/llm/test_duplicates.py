@@ -59,6 +59,12 @@ def test_odd_documents_are_grouped(odd_documents, no_documents):
     assert simhash.near_duplicates(no_documents).count() == 0
 
 
+def test_rows_with_a_repeated_id_are_documents_of_their_own(spark):
+    given = [(1, "a b c"), (5, "a b c"), (5, "x y z"), (9, "x y z"), (None, "x y z"), (None, "no id")]
+    found = simhash.near_duplicates(spark.createDataFrame(given, "doc_id long, text string")).collect()
+    assert sorted((r.id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 5), (1, 1), (5, 1), (5, 5), (9, 5)]
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     """Clusters, exact copies, scaled copies and unusable vectors."""
