@@ -24,13 +24,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id.
 
-    Of repeated rows with that id one stays; documents without an id all stay.
+    Of rows that repeat its id and text one stays; documents without an id all stay.
     """
     groups = simhash.near_duplicates(docs.select("doc_id", "text"))
     first = groups.where("id = component_id").select(F.col("id").alias("doc_id")).distinct()
-    order = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    kept = docs.join(first, "doc_id", "left_semi").withColumn("copy", F.row_number().over(order)).where("copy = 1")
-    return kept.select(*docs.columns).union(docs.where("doc_id is null"))
+    copy = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("n_chars"))
+    kept = docs.join(first, "doc_id", "left_semi").select(F.struct(*docs.columns).alias("document"), copy.alias("copy"))
+    return kept.where("copy = 1").select("document.*").union(docs.where("doc_id is null"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
