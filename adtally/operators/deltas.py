@@ -8,6 +8,8 @@ batch_id, key) are one write.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +41,18 @@ def replay_safe_totals(deltas: DataFrame, keys=TRACKER_HOUR_KEYS, measures=TRACK
     return sum_deltas(drop_replays(deltas, keys, measures), keys, measures)
 
 
+def corrections(rows: DataFrame, deltas: DataFrame, keys=TRACKER_HOUR_KEYS, measures=TRACKER_MEASURES) -> DataFrame:
+    """What must be added to ``deltas`` for its plain sums to equal those of the report ``rows``.
+
+    Stored rows are taken negative and summed with the report's, so both sides
+    meet in one aggregation; keys without a difference give no row.
+    """
+    stored = deltas.select(*keys, *[(-F.col(m)).alias(m) for m in measures])
+    both = rows.select(*keys, *measures).unionByName(stored)
+    off = both.groupBy(*keys).agg(*[F.coalesce(F.sum(m), F.lit(0)).cast(T.LongType()).alias(m) for m in measures])
+    return off.where(reduce(lambda a, b: a | b, [F.col(m) != 0 for m in measures]))
+
+
 def replayed_batches(deltas: DataFrame, keys=TRACKER_HOUR_KEYS) -> DataFrame:
     """Micro-batches in which some report key was written more than once."""
     per_key = deltas.groupBy(*BATCH_TAG, *keys).agg(F.count(F.lit(1)).alias("n"))

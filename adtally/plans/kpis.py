@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtally.functions.ids import narrow_id
+from adtally.functions.measures import dsp_outcome, tracker_outcome
 from adtally.functions.time import local_time
 from adtally.operators.reports import (
     dates_as_text,
@@ -192,6 +193,37 @@ def win_notice_reconcile(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("diff", F.col("notices") - F.col("wins"))
 
 
+def auction_journeys(spark: SparkSession, root: str) -> DataFrame:
+    """What each auction left in the five logs: requests, calls, wins, notices, valid events and their money.
+
+    Wins never shown and money without a win stand out.  Rows without an
+    ``impid`` and trackers without a validity code or money are left out.  The
+    logs are unioned and summed once, so that rows of one never multiply those
+    of another.
+    """
+    one = F.lit(1).cast(T.LongType())
+    usable = F.col("invalid").isNotNull() & F.col("income").isNotNull() & F.col("cost").isNotNull()
+    impression, click = tracker_outcome(), tracker_outcome(click=True)
+    money = ("income", "cost")
+    found = {
+        LogType.MEDIABID: {"requests": one},
+        LogType.DSPBID: {"calls": one, "wins": dsp_outcome()["wins"]},
+        LogType.WINNOTICE: {"notices": one},
+        LogType.IMPRESSION: {m: impression[m] for m in ("vimps", *money)},
+        LogType.CLICK: {m: click[m] for m in ("vclks", *money)},
+    }
+    measures = ["requests", "calls", "wins", "notices", "vimps", "vclks", *money]
+    zero = F.lit(0).cast(T.LongType())
+    parts = []
+    for lt, counts in found.items():
+        log = read_log(spark, root, lt)
+        if lt in (LogType.IMPRESSION, LogType.CLICK):
+            log = log.where(usable)
+        impid = F.col("request.impid" if lt is LogType.DSPBID else "impid")
+        parts.append(log.where(impid.isNotNull()).select(impid.alias("impid"), *[counts.get(m, zero).alias(m) for m in measures]))
+    return sum_measures(reduce(DataFrame.unionByName, parts), ["impid"], measures)
+
+
 def dsp_revenue_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Tracker measures per buying platform and local hour."""
     return sum_measures(

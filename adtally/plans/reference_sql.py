@@ -153,6 +153,32 @@ SELECT {_narrow('request.mediaid')} AS media_id, {_narrow('request.adspaceid')}
 FROM kept GROUP BY ALL
 """
 
+
+
+def _first_delivered(table: str, reads: list[str], event: list[str], order: list[str]) -> str:
+    usable = " AND ".join(f"{c} IS NOT NULL" for c in reads)
+    return f"""(SELECT * FROM {table} WHERE {usable}
+      QUALIFY {event[0]} IS NULL OR row_number() OVER (PARTITION BY {', '.join(event)} ORDER BY {', '.join(order)}) = 1)"""
+
+
+_TRACKER_READS = ["time", "mediaid", "adspaceid", "policyid", "dspid", "invalid", "income", "cost"]
+_IMP_ONCE, _CLK_ONCE = (
+    _first_delivered(table, _TRACKER_READS, ["impid"], ["recv_time", *_TRACKER_READS]) for table in ("impression_tracks", "click_tracks")
+)
+
+TRACKER_HOURLY_DEDUPLICATED = f"""
+SELECT {_TK}, date, hour, {_sum(_TM)}
+FROM ({_tracker_rows(_IMP_ONCE, False)} UNION ALL {_tracker_rows(_CLK_ONCE, True)})
+GROUP BY {_TK}, date, hour
+"""
+
+_CALLS_ONCE = _first_delivered(
+    "dsp_bids", ["time", "policyid", "dspid", "status", "winner"], ["request.impid", "dspid"],
+    ["recv_time", "time", "policyid", "status", "winner"],
+)
+
+DSP_HOURLY_DEDUPLICATED = DSP_HOURLY.replace("FROM dsp_bids", f"FROM {_CALLS_ONCE}")
+
 MEDIA_FILL_RATE_DAILY = f"""
 SELECT media_id, adspace_id, date, {_sum(['reqs', 'bids'])},
        CASE WHEN SUM(reqs) = 0 THEN NULL ELSE CAST(SUM(bids) AS DOUBLE) / SUM(reqs) END AS fill_rate
@@ -230,6 +256,23 @@ FROM (
 GROUP BY dsp_id, date, hour
 """
 
+AUCTION_JOURNEYS = f"""
+SELECT impid, {_sum(['requests', 'calls', 'wins', 'notices', 'vimps', 'vclks', 'income', 'cost'])}
+FROM (
+  SELECT impid, 1 AS requests, 0 AS calls, 0 AS wins, 0 AS notices, 0 AS vimps, 0 AS vclks, 0 AS income, 0 AS cost FROM media_bids
+  UNION ALL
+  SELECT request.impid, 0, 1, {_b('status = 200 AND winner > 0')}, 0, 0, 0, 0, 0 FROM dsp_bids
+  UNION ALL
+  SELECT impid, 0, 0, 0, 1, 0, 0, 0, 0 FROM win_notices
+  UNION ALL
+  SELECT impid, 0, 0, 0, 0, {_b('invalid = 0')}, 0, {_b('invalid = 0')} * income, {_b('invalid = 0')} * cost
+  FROM impression_tracks WHERE invalid IS NOT NULL AND income IS NOT NULL AND cost IS NOT NULL
+  UNION ALL
+  SELECT impid, 0, 0, 0, 0, 0, {_b('invalid = 0')}, {_b('invalid = 0')} * income * 1000, {_b('invalid = 0')} * cost * 1000
+  FROM click_tracks WHERE invalid IS NOT NULL AND income IS NOT NULL AND cost IS NOT NULL)
+WHERE impid IS NOT NULL GROUP BY impid
+"""
+
 DSP_REVENUE_HOURLY = f"""
 SELECT dsp_id, date, hour, {_sum(_TM)} FROM {_TRACKER_ROWS} GROUP BY dsp_id, date, hour
 """
@@ -253,7 +296,6 @@ def _first_null(log: str, impid: str, fields) -> str:
     return f"SELECT '{log}' AS log, {impid} AS impid, CASE {cases} END AS field FROM {log} WHERE {any_null}"
 
 
-_TRACKER_READS = ["time", "mediaid", "adspaceid", "policyid", "dspid", "invalid", "income", "cost"]
 REPORT_INPUT_REJECTS = " UNION ALL ".join(
     [
         _first_null("media_bids", "impid", ["time", "status", "request.mediaid", "request.adspaceid"]),
@@ -325,6 +367,13 @@ _DK = "media_id, adspace_id, policy_id, dsp_id, date, hour"
 
 TRACKER_TOTALS_FROM_DELTAS = f"SELECT {_DK}, {_sum(_TM)} FROM tracker_deltas GROUP BY {_DK}"
 
+TRACKER_REPORT_CORRECTIONS = f"""
+SELECT {_DK}, {_sum(_TM)}
+FROM (SELECT {_DK}, {', '.join(_TM)} FROM {_TRACKER_ROWS}
+      UNION ALL SELECT {_DK}, {', '.join('-' + m for m in _TM)} FROM tracker_deltas)
+GROUP BY {_DK} HAVING {' OR '.join(f'SUM({m}) <> 0' for m in _TM)}
+"""
+
 _ONCE = f"SELECT DISTINCT ON (stream_id, batch_id, {_DK}) * FROM tracker_deltas"
 
 TRACKER_TOTALS_REPLAY_SAFE = f"SELECT {_DK}, {_sum(_TM)} FROM ({_ONCE}) GROUP BY {_DK}"

@@ -11,6 +11,10 @@ from tests.test_hand_worked import HOUR, SEEN, T0, call, rows, tables, track
 
 DAY = "2026-03-02"
 WIDE = 2**32 + 2  # narrows to ad space 2
+DELTA_SCHEMA = (
+    "stream_id string, batch_id long, media_id int, adspace_id int, policy_id int, dsp_id int, date string, hour int, "
+    "imps long, clks long, vimps long, vclks long, income long, cost long"
+)
 
 
 def request(impid, status=200, media=1, **values):
@@ -41,11 +45,7 @@ def logs(spark, sf001, tmp_path_factory):
     )
     written = ("imp-1", 0, 1, 2, 3, 4, DAY, 0, 2, 0, 1, 0, 5, 3)
     clicked = ("clk-1", 0, 1, 2, 3, 4, DAY, 0, 0, 1, 0, 1, 1000, 0)
-    schema = (
-        "stream_id string, batch_id long, media_id int, adspace_id int, policy_id int, dsp_id int, date string, hour int, "
-        "imps long, clks long, vimps long, vclks long, income long, cost long"
-    )
-    spark.createDataFrame([written, written, clicked], schema).write.parquet(f"{root}/tracker_deltas.parquet")
+    spark.createDataFrame([written, written, clicked], DELTA_SCHEMA).write.parquet(f"{root}/tracker_deltas.parquet")
     return root
 
 
@@ -65,6 +65,10 @@ EXPECTED = {
     kpis.invalid_traffic_share: [(2, DAY, 4, 1, 0.25)],
     kpis.policy_daily_funnel: [(3, 4, DAY, 3, 2, 1, 2, 1, 5015), (3, 5, DAY, 1, 0, 0, 0, 0, 0), (3, 9, DAY, 0, 0, 0, 0, 0, 0)],
     kpis.win_notice_reconcile: [(4, DAY, 0, 1, 2, 1), (4, DAY, 1, 0, 0, 0), (5, DAY, 0, 0, 0, 0), (6, DAY, 1, 0, 1, 1)],
+    kpis.auction_journeys: [
+        ("a", 2, 0, 0, 0, 0, 0, 0, 0), ("b", 1, 0, 0, 0, 0, 0, 0, 0), ("c", 1, 0, 0, 0, 0, 0, 0, 0), ("d", 1, 0, 0, 0, 0, 0, 0, 0),
+        ("e", 1, 0, 0, 0, 0, 0, 0, 0), ("i", 0, 4, 1, 4, 2, 1, 5015, 3002), ("w", 0, 1, 0, 0, 0, 0, 0, 0),
+    ],
     kpis.dsp_revenue_hourly: [(4, DAY, 0, 3, 1, 2, 1, 5015, 3002), (4, DAY, 1, 0, 1, 0, 0, 0, 0), (9, DAY, 0, 0, 0, 0, 0, 0, 0)],
     kpis.zero_measure_keys: [(1, 2, 3, 9, DAY, 0, 1)],
     audits.narrowed_id_collisions: [("adspace", 2, [2, WIDE], 2)],
@@ -74,9 +78,23 @@ EXPECTED = {
         ("win_notices", DAY, 0, 3, 1, 1 / 3), ("win_notices", DAY, 1, 1, 0, 0.0),
     ],
     deltas.tracker_totals_from_deltas: [(1, 2, 3, 4, DAY, 0, 4, 1, 2, 1, 1010, 6)],
+    deltas.tracker_report_corrections: [(1, 2, 3, 4, DAY, 0, -1, 0, 0, 0, 4005, 2996), (8, 2, 3, 4, DAY, 1, 0, 1, 0, 0, 0, 0)],
 }
 
 
 @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
 def test_job_gives_the_rows_worked_out_by_hand(spark, logs, job):
     assert rows(job(spark, logs)) == EXPECTED[job]
+
+
+def test_corrections_leave_the_next_run_nothing_to_correct(spark, sf001, tmp_path):
+    root = tables(spark, tmp_path, sf001, impression_tracks=[track(), track(invalid=-1, dspid=9)], click_tracks=[track(mediaid=8)])
+    doubled = ("imp-1", 0, 1, 2, 3, 4, DAY, 0, 2, 0, 2, 0, 10, 6)
+    lost_key = ("imp-1", 0, 7, 7, 7, 7, DAY, 5, 1, 0, 0, 0, 0, 0)
+    path = f"{root}/tracker_deltas.parquet"
+    spark.createDataFrame([doubled, lost_key], DELTA_SCHEMA).write.parquet(path)
+    assert rows(deltas.tracker_report_corrections(spark, root, path)) == [
+        (1, 2, 3, 4, DAY, 0, -1, 0, -1, 0, -5, -3), (7, 7, 7, 7, DAY, 5, -1, 0, 0, 0, 0, 0), (8, 2, 3, 4, DAY, 0, 0, 1, 0, 1, 5000, 3000),
+    ]
+    assert rows(deltas.tracker_report_corrections(spark, root, path)) == []
+    assert spark.read.parquet(path).select("stream_id").distinct().count() == 2
