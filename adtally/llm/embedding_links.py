@@ -2,18 +2,16 @@
 
 Vectors are rotated at random and cut into halves, each with a codebook of its
 own; the pairs of codes form a grid of cells.  For a link of cosine c the two
-unit vectors lie sqrt(2 - 2c) apart, in a direction that the rotation makes
-random.  So each vector visits cells in the order of its distance to them, by
-the multi-sequence traversal, until what is left could hold only the share of
-links that the target recall allows.  Every pair met this way is then checked
-by its exact cosine.
+unit vectors lie at most sqrt(2 - 2c) apart.  So each vector visits cells in the
+order of its distance to them, by the multi-sequence traversal, until all that
+are left lie farther away than that and can hold no link.  Every pair met this
+way is then checked by its exact cosine.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +23,6 @@ from adtally.llm.vectors import common_size, element_type, matrix, rotation, usa
 from adtally.sources.tables import read_table
 
 COSINE = 0.95
-RECALL = 0.9999
 #: Vectors that the codebooks are fitted on at most.
 FIT_ROWS = 8192
 #: Vectors wanted in a cell, and codes in a half at most.
@@ -86,7 +83,7 @@ def joined_groups(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
         group = new
 
 
-def _assigned(nodes: DataFrame, size: int, kind: str, cosine: float, recall: float) -> DataFrame:
+def _assigned(nodes: DataFrame, size: int, kind: str, cosine: float) -> DataFrame:
     """``nodes`` with ``cells``: the own cell, then those to visit; of two cells only the lower visits."""
     count = nodes.count()
     codes = int(min(MAX_CODES, max(1, np.sqrt(count / CELL_ROWS))))
@@ -99,10 +96,7 @@ def _assigned(nodes: DataFrame, size: int, kind: str, cosine: float, recall: flo
         return [points[:, :half], points[:, half:]]
 
     books = [codebook(part, min(codes, len(part))) for part in halves(sample.column(0))]
-    apart = 2 - 2 * cosine
-    # A link's part across one border is about normal with this spread; it never exceeds the whole link.
-    reach = min(apart, NormalDist().inv_cdf(recall) ** 2 * apart / size) if recall < 1 else apart
-    reach += 1e-9
+    reach = 2 - 2 * cosine + 1e-9  # the squared length of the longest link, with room for rounding
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,18 +156,14 @@ def _in_cells(assigned: DataFrame) -> DataFrame:
     )
 
 
-def linked_vectors(
-    vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = COSINE, recall: float = RECALL
-) -> DataFrame:
+def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = COSINE) -> DataFrame:
     """``id, n_links, component_id`` for each vector of the table.
 
     Two vectors link if their cosine is at least ``cosine``.  ``n_links`` counts
     the other vectors linked directly; ``component_id`` is the smallest id that
-    links lead to, the own included.  ``recall`` is the share of links exactly
-    at the threshold to find at least (1: all; closer pairs are found more
-    surely).  Vectors that are null, zero or hold null or non-finite components,
-    those of another length than most, and rows without an id link with
-    nothing.  Repeated rows (same id and vector) count once.  An empty table
+    links lead to, the own included.  All links are found.  Vectors that are
+    null, zero or hold null or non-finite components, those of another length
+    than most, and rows without an id link with nothing.  Repeated rows (same id and vector) count once.  An empty table
     gives no rows; other columns are not read.
     """
     kind = element_type(vectors, vector_col)
@@ -183,7 +173,7 @@ def linked_vectors(
     nodes = usable.groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")).select("node", "copies", "vector").checkpoint()
     if nodes.isEmpty():
         return vectors.select(F.col(id_col).cast("long").alias("id")).distinct().select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    assigned = _assigned(nodes, size, kind, cosine, recall).checkpoint()
+    assigned = _assigned(nodes, size, kind, cosine).checkpoint()
     met = (
         _in_cells(assigned).groupBy("cell", "part").applyInArrow(lambda table: _met(table, kind, cosine), "a long, b long, n long")
     ).checkpoint()

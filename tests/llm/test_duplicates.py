@@ -5,7 +5,6 @@ from __future__ import annotations
 import numpy as np
 import pytest
 import xxhash
-from pyspark.sql import functions as F
 
 from adtally.llm import embedding_links, one_bit_search, simhash
 from adtally.llm.components import connected_components
@@ -84,15 +83,23 @@ def test_links_of_vectors(vectors, monkeypatch):
     monkeypatch.setattr(embedding_links, "CELL_ROWS", 50)  # several cells for few vectors
     units = points / np.linalg.norm(points, axis=1)[:, None]
     near = units @ units.T >= 0.95
-    found = {r.id: r for r in embedding_links.linked_vectors(table, recall=1).collect()}
+    found = {r.id: r for r in embedding_links.linked_vectors(table).collect()}
     assert [found[n].n_links for n in range(2500)] == (near.sum(1) - 1).tolist()
     assert [found[n].component_id for n in range(2500)] == groups(near, np.arange(2500)).tolist()
     assert all((found[n].n_links, found[n].component_id) == (0, n) for n in range(5000, 5007))
-    quick = embedding_links.linked_vectors(table).agg(F.sum("n_links")).first()[0]
-    assert quick >= 0.999 * (near.sum() - 2500)
     assert embedding_links.linked_vectors(table.limit(0)).count() == 0
 
 
+def test_all_links_of_long_vectors_with_few_effective_dimensions(spark, monkeypatch):
+    monkeypatch.setattr(embedding_links, "CELL_ROWS", 50)  # several cells for few vectors
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(1500, 5)) @ rng.normal(size=(5, 256))
+    units = points / np.linalg.norm(points, axis=1)[:, None]
+    table = spark.createDataFrame([(n, p.tolist()) for n, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = {r.id: r.n_links for r in embedding_links.linked_vectors(table).collect()}
+    assert [found[n] for n in range(1500)] == ((units @ units.T >= 0.95).sum(1) - 1).tolist()
+
+
 def test_nearest_vectors(vectors):
     points, table = vectors
     found = one_bit_search.nearest_vectors(table, table.where("vec_id % 20 = 0")).toPandas().sort_values(["query_id", "rank"])
