@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.llm.components import connected_components
-from adtally.llm.vectors import common_size, element_type, matrix, rotation, usable_vectors
+from adtally.llm.vectors import element_type, matrix, rotation, rows_by_size, usable_vectors
 from adtally.sources.tables import read_table
 
 COSINE = 0.95
@@ -156,23 +157,9 @@ def _in_cells(assigned: DataFrame) -> DataFrame:
     )
 
 
-def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = COSINE) -> DataFrame:
-    """``id, n_links, component_id`` for each vector of the table.
-
-    Two vectors link if their cosine is at least ``cosine``.  ``n_links`` counts
-    the other vectors linked directly; ``component_id`` is the smallest id that
-    links lead to, the own included.  All links are found.  Vectors that are
-    null, zero or hold null or non-finite components, those of another length
-    than most, and rows without an id link with nothing.  Repeated rows (same id and vector) count once.  An empty table
-    gives no rows; other columns are not read.
-    """
-    kind = element_type(vectors, vector_col)
-    usable = usable_vectors(vectors, id_col, vector_col).distinct().checkpoint()
-    size = common_size(usable)
-    usable = usable.where(F.col("size") == size)
+def _links_of_size(usable: DataFrame, size: int, kind: str, cosine: float) -> DataFrame:
+    """``id, n_links, component_id`` of vectors that all have ``size`` components."""
     nodes = usable.groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")).select("node", "copies", "vector").checkpoint()
-    if nodes.isEmpty():
-        return vectors.select(F.col(id_col).cast("long").alias("id")).distinct().select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     assigned = _assigned(nodes, size, kind, cosine).checkpoint()
     met = (
         _in_cells(assigned).groupBy("cell", "part").applyInArrow(lambda table: _met(table, kind, cosine), "a long, b long, n long")
@@ -183,8 +170,28 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
         .select("vector", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id"))
         .checkpoint()
     )
-    found = usable.join(labels, "vector").select("id", "n_links", "component_id")
-    alone = vectors.select(F.col(id_col).cast("long").alias("id")).distinct().join(found.select("id").distinct(), "id", "left_anti")
+    return usable.join(labels, "vector").select("id", "n_links", "component_id")
+
+
+def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = COSINE) -> DataFrame:
+    """``id, n_links, component_id`` for each vector of the table.
+
+    Two vectors link if their cosine is at least ``cosine``.  ``n_links`` counts
+    the other vectors linked directly; ``component_id`` is the smallest id that
+    links lead to, the own included.  All links are found.  Vectors of different
+    lengths never link.  Vectors that are null, zero or hold null or non-finite
+    components, and rows without an id link with nothing.  Repeated rows (same
+    id and vector) count once.  An empty table gives no rows; other columns are
+    not read.
+    """
+    kind = element_type(vectors, vector_col)
+    usable = usable_vectors(vectors, id_col, vector_col).distinct().checkpoint()
+    found = [_links_of_size(usable.where(F.col("size") == size), size, kind, cosine) for size in rows_by_size(usable)]
+    ids = vectors.select(F.col(id_col).cast("long").alias("id")).distinct()
+    if not found:
+        return ids.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    found = reduce(DataFrame.union, found)
+    alone = ids.join(found.select("id").distinct(), "id", "left_anti")
     return found.union(alone.select("id", F.lit(0).cast("long"), "id"))
 
 

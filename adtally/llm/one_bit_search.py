@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adtally.llm.vectors import common_size, element_type, matrix, rotation, usable_vectors
+from adtally.llm.vectors import element_type, matrix, rotation, rows_by_size, usable_vectors
 from adtally.sources.tables import read_table
 
 NEIGHBOURS = 20
@@ -62,30 +62,14 @@ class Codes:
         return (self.vectors[rows] * query).sum(1)
 
 
-def nearest_vectors(
-    vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", count: int = NEIGHBOURS,
-    spread: float = SPREAD,
-) -> DataFrame:
-    """``query_id, rank, id, score``: for each query the ``count`` vectors with the largest inner product.
-
-    All of ``vectors`` are candidates but the one with the query's own id.
-    ``rank`` starts at 1; of equal scores the smaller id comes first; ``score``
-    is the exact inner product in double precision.  If there are fewer
-    candidates, all are returned.  Vectors that are null, zero or hold null or
-    non-finite components, those of another length than most, and rows without
-    an id take no part; repeated rows count once.
-    """
-    kind = element_type(vectors, vector_col)
-    usable = usable_vectors(vectors, id_col, vector_col).checkpoint()
-    size, rows = common_size(usable), usable.count()
-    stripes = -(-rows // STRIPE_ROWS) or 1
-    bits = -(-size * BITS_PER_COMPONENT // 8) * 8 or 8
+def _best_of_stripes(usable: DataFrame, asked: DataFrame, size: int, rows: int, kind: str, count: int, spread: float) -> DataFrame:
+    """``query_id, id, score`` of each stripe's best; ``size`` is the length of all vectors, ``rows`` the number of candidates."""
+    stripes = -(-rows // STRIPE_ROWS)
+    bits = -(-size * BITS_PER_COMPONENT // 8) * 8
     turn = rotation(bits, 11)[:size]
-    asked = usable_vectors(queries, id_col, vector_col).distinct()
     both = (
         usable.withColumn("stripe", F.pmod(F.xxhash64("id"), F.lit(stripes))).withColumn("asks", F.lit(False))
         .union(asked.withColumn("stripe", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(stripes - 1).cast("long")))).withColumn("asks", F.lit(True)))
-        .where(F.col("size") == size)
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,10 +96,32 @@ def nearest_vectors(
                         ["query_id", "id", "score"],
                     )
 
-    best = (
-        both.repartition(max(stripes, 1), "stripe").sortWithinPartitions("stripe", "asks")
+    return (
+        both.repartition(stripes, "stripe").sortWithinPartitions("stripe", "asks")
         .mapInArrow(run, "query_id long, id long, score double")
     )
+
+
+def nearest_vectors(
+    vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", count: int = NEIGHBOURS,
+    spread: float = SPREAD,
+) -> DataFrame:
+    """``query_id, rank, id, score``: for each query the ``count`` vectors with the largest inner product.
+
+    All of ``vectors`` with the query's length are candidates but the one with
+    the query's own id.  ``rank`` starts at 1; of equal scores the smaller id
+    comes first; ``score`` is the exact inner product in double precision.  If
+    there are fewer candidates, all are returned.  Vectors that are null, zero or hold null or
+    non-finite components, and rows without an id take no part; repeated rows
+    count once.
+    """
+    kind = element_type(vectors, vector_col)
+    usable = usable_vectors(vectors, id_col, vector_col).checkpoint()
+    asked = usable_vectors(queries, id_col, vector_col).distinct()
+    best = vectors.sparkSession.createDataFrame([], "query_id long, id long, score double")
+    for size, rows in rows_by_size(usable).items():
+        same = F.col("size") == size
+        best = best.union(_best_of_stripes(usable.where(same), asked.where(same), size, rows, kind, count, spread))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("query_id", "rank", "id", "score")
 

@@ -43,10 +43,9 @@ def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFram
     return rows.mapInArrow(run, "id long, size int, vector binary")
 
 
-def common_size(usable: DataFrame) -> int:
-    """The most frequent number of components; 0 for an empty table."""
-    found = usable.groupBy("size").count().orderBy(F.desc("count"), "size").first()
-    return found["size"] if found else 0
+def rows_by_size(usable: DataFrame) -> dict[int, int]:
+    """How many vectors have each number of components; only those of one size can be compared."""
+    return {row["size"]: row["count"] for row in usable.groupBy("size").count().orderBy("size").collect()}
 
 
 def matrix(column: pa.Array, kind: str) -> np.ndarray:

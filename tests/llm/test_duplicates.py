@@ -115,3 +115,18 @@ def test_nearest_vectors(vectors):
     few = table.where("vec_id < 5")
     assert one_bit_search.nearest_vectors(few, few).count() == 20
     assert one_bit_search.nearest_vectors(table.limit(0), table).count() == 0
+
+
+def test_vectors_of_two_lengths_are_each_compared_with_their_own(spark):
+    rng = np.random.default_rng(6)
+    long, short = rng.normal(size=(30, 8)), rng.normal(size=(12, 5))
+    long[20], short[4] = 2 * long[10], 2 * short[3]
+    rows = [(n, p.tolist()) for n, p in enumerate([*long, *short])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    linked = embedding_links.linked_vectors(table, cosine=0.9999).where("n_links > 0").collect()
+    assert sorted(map(tuple, linked)) == [(10, 1, 10), (20, 1, 10), (33, 1, 33), (34, 1, 33)]
+    found = one_bit_search.nearest_vectors(table, table.where("vec_id in (3, 33)"), count=5).orderBy("query_id", "rank").collect()
+    for query, points, first in ((3, long, 0), (33, short, 30)):
+        scores = points @ points[query - first]
+        scores[query - first] = -np.inf
+        assert [r.id for r in found if r.query_id == query] == (np.argsort(-scores)[:5] + first).tolist()
