@@ -7,7 +7,7 @@ last keep the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.llm import packing, quality, secrets, simhash
@@ -24,13 +24,16 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id.
 
-    Of rows that repeat its id and text one stays; documents without an id all stay.
+    Each row is a document of its own, also when ids repeat; those without an id come last.
     """
-    groups = simhash.near_duplicates(docs.select("doc_id", "text"))
-    first = groups.where("id = component_id").select(F.col("id").alias("doc_id")).distinct()
-    copy = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("n_chars"))
-    kept = docs.join(first, "doc_id", "left_semi").select(F.struct(*docs.columns).alias("document"), copy.alias("copy"))
-    return kept.where("copy = 1").select("document.*").union(docs.where("doc_id is null"))
+    # Stored, because numbers given to rows may change when they are computed again.
+    folder = new_work_dir(spark, "numbered")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("document")).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    groups = simhash.near_duplicates(rows.select("row", "document.text"), "row").withColumnRenamed("id", "row")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")
+    first = groups.join(rows.select("row", "document.doc_id"), "row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select("document.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
