@@ -68,6 +68,7 @@ class FactorisationMachine:
 
     def __init__(self, size: int = FEATURES, rank: int = RANK, seed: int = 5):
         self.bias = 0.0
+        self.fitted = False
         self.weights = np.zeros(size, dtype=np.float32)
         self.factors = np.random.default_rng(seed).normal(0, 0.05, (size, rank)).astype(np.float32)
 
@@ -78,6 +79,7 @@ class FactorisationMachine:
 
     def fit(self, rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, rounds: int = 12, step: float = 0.1, batch: int = 64) -> None:
         """Adaptive gradient steps on the log loss."""
+        self.fitted = True
         rng = np.random.default_rng(9)
         known = [np.full_like(self.weights, 1e-3), np.full_like(self.factors, 1e-3), 1e-3]
         for _ in range(rounds):
@@ -101,13 +103,13 @@ class FactorisationMachine:
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> FactorisationMachine:
-    """A model from at most ``fit_rows`` documents of ``labels(doc_id, quality)``, chosen by a hash of their id.
+    """A model from at most ``fit_rows`` of the documents that ``labels(doc_id, quality)`` names, chosen by a hash of their id.
 
     Ids labelled both ways count by the majority, ties as 1.  Without labelled
-    documents every score is one half.
+    documents every score is one half and the model is not ``fitted``.
     """
     chosen = (
-        labels.where("doc_id is not null and quality is not null")
+        labels.where("doc_id is not null and quality is not null").join(documents.select("doc_id"), "doc_id", "left_semi")
         .groupBy("doc_id").agg((F.avg("quality") >= 0.5).cast("int").alias("label"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
     )

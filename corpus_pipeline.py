@@ -16,8 +16,13 @@ from adtally.workspace import new_work_dir
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts; it learns from the labels of those at hand."""
+    """Documents that the quality classifier accepts; it learns from the labels of those at hand.
+
+    If none of them has a label, nothing is known of their quality and all stay.
+    """
     model = quality.fit_quality(docs, read_table(spark, sf_dir, "labels"))
+    if not model.fitted:
+        return docs
     return quality.score_quality(docs, model).where(F.col("quality_score") >= quality.KEEP_FROM).select(*docs.columns)
 
 

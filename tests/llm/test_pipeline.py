@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from adtally.llm import quality
 
 
 def test_one_document_of_each_group_stays(spark):
@@ -11,3 +12,11 @@ def test_one_document_of_each_group_stays(spark):
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted((r.text, r.doc_id) for r in kept.collect()) == [("a b c", 1), ("k l m", 9), ("p q r", None), ("x y z", 5)]
+
+
+def test_labels_of_the_documents_at_hand_are_used(spark, tmp_path):
+    docs = spark.createDataFrame([(n, f"text {n}", 6) for n in range(4)], "doc_id long, text string, n_chars long")
+    labels = spark.range(2000).selectExpr("id as doc_id", "cast(id % 2 as int) as quality")
+    assert quality.fit_quality(docs, labels, fit_rows=4).fitted
+    labels.where("doc_id > 10").write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.keep_good_documents(spark, docs, str(tmp_path)).count() == 4
