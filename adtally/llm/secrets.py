@@ -3,17 +3,16 @@
 Three rules find assigned secrets, access keys and long hexadecimal strings.
 What they find serves as labelled credentials: each kind's prefix tree is folded
 into a probabilistic automaton by merging states whose futures do not differ
-significantly.  Every other long token with letters and digits is then scored by
-how likely those automata are to write it, and joins the finds if it is as
-likely as most known credentials.
+significantly.  Every other long token but plain numbers is then scored by how
+likely those automata are to write it, and joins the finds if it is as likely as
+most known credentials.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import accumulate
 from math import log, log2, sqrt
 
 import pyarrow as pa
@@ -35,7 +34,7 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}")
 _SHAPES = str.maketrans(
     {c: "0" for c in "0123456789"} | {c: "a" for c in "abcdef"} | {c: "g" for c in "ghijklmnopqrstuvwxyz"}
     | {c: "A" for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"} | {c: "+" for c in "+/_.=-"}
@@ -154,11 +153,17 @@ def learn_formats(documents: DataFrame, text_col: str = "text", fit_values: int
 def secret_finds(text: str, formats: list[Automaton]) -> list[tuple[str, int, int]]:
     """``kind, start, end`` of every secret in a text, by start and kind."""
     found = [f[:3] for f in rule_finds(text)]
-    starts = [start for _, start, _ in found]
-    reached = [0, *accumulate((end for _, _, end in found), max)]  # how far the first n finds cover the text
+    starts, ends = [], []  # of the stretches that the rules' finds cover
+    for _, start, end in found:
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
     for match in _CANDIDATE.finditer(text):
         start, end = match.span()
-        if reached[bisect_left(starts, end)] > start or match[0].isdigit():
+        stretch = bisect_right(starts, start) - 1
+        if match[0].isdigit() or (stretch >= 0 and ends[stretch] >= end):
             continue
         if any(f.score(match[0]) >= f.least for f in formats):
             found.append(("format", start, end))
