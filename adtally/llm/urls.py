@@ -75,10 +75,10 @@ def likelihood_ratios(known: DataFrame) -> DataFrame:
 
 
 def scored_by(table: DataFrame, addresses: DataFrame) -> DataFrame:
-    """``addresses`` with ``score``: the mean of their triples' ratios in ``table``; 0 without host and path."""
+    """``addresses`` with ``score``: the mean of their triples' ratios in ``table``; 0 without triples."""
     summed = F.aggregate("triples", F.lit(0.0), lambda total, t: total + F.get("ratios", t))
     return addresses.withColumn("ratios", table.scalar()).withColumn(
-        "score", F.when((F.col("host") == "") & (F.col("path") == ""), F.lit(0.0)).otherwise(summed / F.size("triples"))
+        "score", F.when(F.col("triples").isNull(), F.lit(0.0)).otherwise(summed / F.size("triples"))
     )
 
 
@@ -98,23 +98,25 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None, id_col: st
 
     ``verdict`` is ``allow`` or ``block``: that of the longest fitting rule, or
     else the models', learned from all addresses that a rule fits.  ``score`` is
-    the mean log-likelihood difference per character; an address without a host
-    and path is allowed with score 0, and so is every other one if the rules
-    leave nothing to learn from.  Null addresses have an empty host and path.
+    the mean log-likelihood difference per character of the whole address, query
+    and fragment included.  Null and empty addresses are allowed with score 0,
+    and so is every other one if the rules leave nothing to learn from.  Null
+    addresses and those without ``://`` have an empty host and path.
     Repeated rows are judged each; an empty table gives no rows.
     """
     rules = RULES if rules is None else rules
     url = F.col(url_col).cast("string")
     host, path = host_and_path(url)
-    parted = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path")).withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
+    triples = F.when(url != "", symbol_triples(url)).alias("triples")
+    parted = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"), triples).withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
     ruled = F.lit(None).cast("string")
     for rule, verdict in rules.items():
         ruled = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(ruled)
-    judged = parted.withColumn("verdict", ruled).withColumn("triples", symbol_triples(F.concat("host", "path")))
+    judged = parted.withColumn("verdict", ruled)
     table = likelihood_ratios(judged.where("rule is not null")).checkpoint()
     scored = scored_by(table, judged)
     cut = best_cut(scored.where("rule is not null").select("score", "verdict"))
-    own = F.when((F.col("score") < cut) & ((F.col("host") != "") | (F.col("path") != "")), "block").otherwise("allow")
+    own = F.when((F.col("score") < cut) & F.col("triples").isNotNull(), "block").otherwise("allow")
     return scored.select("id", "host", "path", "rule", F.coalesce("verdict", own).alias("verdict"), "score")
 
 
