@@ -31,6 +31,11 @@ def datable(millis="time") -> Column:
     return F.coalesce(_col(millis).between(FIRST_MILLIS, LAST_MILLIS), F.lit(False))
 
 
+def dated(df, millis: str = "time"):
+    """Rows whose event time has a calendar date, as a range that a Parquet scan can use."""
+    return df.where(F.col(millis).between(FIRST_MILLIS, LAST_MILLIS))
+
+
 def utc_wall_time(millis) -> Column:
     """Epoch milliseconds as a UTC wall-clock ``TIMESTAMP_NTZ``; null outside the years 1 to 9999."""
     return F.timestamp_add("MILLISECOND", F.when(datable(millis), _col(millis)), F.expr(_EPOCH_NTZ))

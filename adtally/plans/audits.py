@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtally.functions.ids import narrow_id
-from adtally.functions.time import epoch_millis, local_time
+from adtally.functions.time import dated, epoch_millis, local_time
 from adtally.operators.reports import dates_as_text, ratio
 from adtally.plans.kpis import PERCENTILE_ACCURACY
 from adtally.schemas import LogType
@@ -88,7 +88,7 @@ def narrowed_id_collisions(spark: SparkSession, root: str) -> DataFrame:
 def _delays(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for lt in ALL_LOGS:
-        df = read_log(spark, root, lt).where(F.col("time").isNotNull())
+        df = dated(read_log(spark, root, lt))
         local = local_time("time")
         parts.append(
             df.select(

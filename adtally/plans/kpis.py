@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from adtally.functions.ids import narrow_id
 from adtally.functions.measures import dsp_outcome, tracker_outcome
-from adtally.functions.time import local_time
+from adtally.functions.time import dated, local_time
 from adtally.operators.reports import (
     dates_as_text,
     ratio,
@@ -68,8 +68,8 @@ def dsp_timeout_rate_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _latency_input(spark, root, hour=True):
-    df = read_log(spark, root, LogType.DSPBID).where(
-        F.col("time").isNotNull() & F.col("dspid").isNotNull() & F.col("executetime").isNotNull()
+    df = dated(read_log(spark, root, LogType.DSPBID)).where(
+        F.col("dspid").isNotNull() & F.col("executetime").isNotNull()
     )
     lt = local_time("time")
     cols = [narrow_id("dspid").alias("dsp_id"), lt.cast(T.DateType()).alias("date")]
@@ -144,8 +144,8 @@ def top_adspaces_by_income(spark: SparkSession, root: str, top: int = 10) -> Dat
 
 def invalid_traffic_share(spark: SparkSession, root: str) -> DataFrame:
     """Share of counted impressions flagged invalid, per ad space and local day."""
-    df = read_log(spark, root, LogType.IMPRESSION).where(
-        F.col("time").isNotNull() & F.col("adspaceid").isNotNull() & F.col("invalid").isNotNull()
+    df = dated(read_log(spark, root, LogType.IMPRESSION)).where(
+        F.col("adspaceid").isNotNull() & F.col("invalid").isNotNull()
     )
     out = (
         df.select(
@@ -180,7 +180,7 @@ def win_notice_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Wins counted from calls against win notices received, per platform and local hour."""
     keys = ["dsp_id", "date", "hour"]
     wins = _dsp_rows(spark, root).select(*keys, "wins", *_zeros("notices"))
-    wn = read_log(spark, root, LogType.WINNOTICE).where(F.col("time").isNotNull() & F.col("dspid").isNotNull())
+    wn = dated(read_log(spark, root, LogType.WINNOTICE)).where(F.col("dspid").isNotNull())
     lt = local_time("time")
     notices = wn.select(
         narrow_id("dspid").alias("dsp_id"),
@@ -254,8 +254,8 @@ def adspace_unique_requests_hourly(spark: SparkSession, root: str, rsd: float |
     each task then ships one small sketch per key instead of every
     (key, impid) pair.
     """
-    df = read_log(spark, root, LogType.MEDIABID).where(
-        F.col("time").isNotNull() & F.col("request.adspaceid").isNotNull()
+    df = dated(read_log(spark, root, LogType.MEDIABID)).where(
+        F.col("request.adspaceid").isNotNull()
     )
     lt = local_time("time")
     return dates_as_text(

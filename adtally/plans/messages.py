@@ -6,12 +6,13 @@ import logging
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtally.functions.time import local_wall_time
 from adtally.operators.deltas import TRACKER_HOUR_KEYS
+from adtally.operators.outcomes import Outcomes, write_outcomes
 from adtally.operators.reports import (
     REPORTS,
     TRACKER_MEASURES,
@@ -24,11 +25,22 @@ from adtally.operators.reports import (
     tracker_rows,
 )
 from adtally.schemas import LogType
-from adtally.sources.decode import decode_log, decode_topics, encode_log, first_null_required, flag_readable, readable_rows
+from adtally.sources.decode import (
+    decode_log,
+    decode_topics,
+    encode_log,
+    first_null_required,
+    flag_readable,
+    readable_rows,
+    rejected_messages,
+    reportable,
+)
 from adtally.sources.tables import read_log, read_messages
 from adtally.workspace import new_work_dir, read_if_written
 
 PASSTHROUGH = ("kafka_partition", "kafka_offset")
+#: Where a message came from.
+ORIGIN = ("topic", "kafka_partition", "kafka_offset", "kafka_ts")
 _LOG = logging.getLogger(__name__)
 
 
@@ -41,10 +53,9 @@ def decode_topic(spark: SparkSession, root: str, log_type: LogType, fields=None)
 def decode_and_route(spark: SparkSession, root: str, log_type: LogType) -> DataFrame:
     """Readable messages of one topic as a table of their own; the rest goes to a reject table beside it."""
     folder = new_work_dir(spark, f"decode_{log_type.table}")
-    messages = read_messages(spark, root, [log_type.topic])
-    counts = route_topic(messages, log_type, f"{folder}/{log_type.table}", f"{folder}/rejects")
-    _LOG.info("%s: %s rows, %s rejects in %s/rejects", log_type.table, counts["rows"], counts["rejects"], folder)
-    return spark.read.parquet(f"{folder}/{log_type.table}")
+    routed = route_topic(read_messages(spark, root, [log_type.topic]), log_type, folder)
+    _LOG.info("%s: %s rows, %s rejects in %s", log_type.table, routed.n_accepted, routed.n_rejected, folder)
+    return routed.accepted
 
 
 def decode_media_bids(spark: SparkSession, root: str) -> DataFrame:
@@ -72,27 +83,13 @@ def decode_win_notices(spark: SparkSession, root: str) -> DataFrame:
     return decode_and_route(spark, root, LogType.WINNOTICE)
 
 
-def route_topic(messages: DataFrame, log_type: LogType | str, table_path: str, quarantine_path: str) -> dict:
-    """Decode one topic once, writing readable rows to a table and the rest to quarantine.
-
-    Returns the number of rows written to each output.
-    """
+def route_topic(messages: DataFrame, log_type: LogType | str, path: str) -> Outcomes:
+    """Decode one topic once into the new folder ``path``: readable rows on one side, the rest in quarantine form."""
     lt = LogType.parse(log_type) if isinstance(log_type, str) else log_type
-    decoded = decode_log(
-        messages.where(F.col("topic") == lt.topic),
-        lt,
-        passthrough=("topic", "kafka_partition", "kafka_offset", "kafka_ts"),
-        reject_value=True,
-    ).cache()
-    try:
-        rows = decoded.where(F.col("readable")).drop("topic", "kafka_ts", "value", "readable")
-        rows.write.mode("overwrite").parquet(table_path)
-        quarantine_rows(decoded).write.mode("overwrite").parquet(quarantine_path)
-        counts = decoded.groupBy("readable").count().collect()
-    finally:
-        decoded.unpersist()
-    by_flag = {r["readable"]: r["count"] for r in counts}
-    return {"rows": by_flag.get(True, 0), "rejects": by_flag.get(False, 0)}
+    decoded = decode_log(messages.where(F.col("topic") == lt.topic), lt, passthrough=ORIGIN, reject_value=True)
+    routed = write_outcomes(decoded, F.col("readable"), path)
+    rows = routed.accepted.drop("topic", "kafka_ts", "value", "readable")
+    return routed._replace(accepted=rows, rejected=quarantine_rows(routed.rejected))
 
 
 def quarantine_rows(flagged: DataFrame) -> DataFrame:
@@ -117,13 +114,9 @@ def malformed_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 def write_quarantine(rejects: DataFrame, path: str) -> int:
     """Append rejects to their own Parquet table and return how many this run wrote."""
-    staged = rejects.cache()
-    try:
-        count = staged.count()
-        staged.write.mode("append").parquet(path)
-    finally:
-        staged.unpersist()
-    return count
+    counts = Observation()
+    rejects.observe(counts, F.count(F.lit(1)).alias("rejects")).write.mode("append").parquet(path)
+    return counts.get["rejects"]
 
 
 def topic_intake_hourly(spark: SparkSession, root: str) -> DataFrame:
@@ -166,12 +159,13 @@ def encoded_archive(spark: SparkSession, root: str) -> DataFrame:
 def encode_log_archive(spark: SparkSession, root: str) -> DataFrame:
     """Archived log rows as bare datums, ready to replay into their topics.
 
-    Rows with a null required field have no datum; they are counted in the log
-    and listed by :func:`encode_rejects`.
+    Each log is read and encoded once.  Rows with a null required field have no
+    datum: they are counted, and stored beside the datums with the field's name.
     """
-    rejects = {row["log"]: row["count"] for row in encode_rejects(spark, root).groupBy("log").count().collect()}
-    _LOG.info("rows without a datum: %s", rejects or "none")
-    return encoded_archive(spark, root).where(F.col("missing").isNull()).select("log", "impid", "value")
+    folder = new_work_dir(spark, "encode_log_archive")
+    encoded = write_outcomes(encoded_archive(spark, root), F.col("missing").isNull(), folder)
+    _LOG.info("%s datums, %s rows without one, in %s", encoded.n_accepted, encoded.n_rejected, folder)
+    return encoded.accepted.select("log", "impid", "value")
 
 
 def encode_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -195,7 +189,7 @@ def decode_all(messages: DataFrame, out_dir: str) -> dict[str, str]:
     """
     decoded_path = f"{out_dir}/_decoded"
     decode_topics(
-        messages, ("topic", "kafka_partition", "kafka_offset", "kafka_ts"), reject_value=True
+        messages, ORIGIN, reject_value=True
     ).write.mode("overwrite").parquet(decoded_path)
     spark = messages.sparkSession
     decoded = spark.read.parquet(decoded_path)
@@ -302,14 +296,13 @@ def _arrivals_within(messages: DataFrame, first_date, last_date, arrival_window)
     return messages
 
 
-def _decode_for_report(messages: DataFrame, log_type: LogType) -> DataFrame:
-    return decode_log(
-        messages.where(F.col("topic") == log_type.topic),
-        log_type,
-        REPORTS[log_type].reads,
-        passthrough=("topic", "kafka_partition", "kafka_offset", "kafka_ts"),
-        reject_value=True,
-    ).cache()
+def _decode_for_report(messages: DataFrame, log_type: LogType) -> Outcomes:
+    """A topic's messages with the fields its report reads, decoded once; those it has to leave out are rejected."""
+    decoded = decode_log(
+        messages.where(F.col("topic") == log_type.topic), log_type, REPORTS[log_type].reads, ORIGIN, reject_value=True
+    )
+    split = write_outcomes(decoded, reportable(), new_work_dir(messages.sparkSession, f"backfill_{log_type.table}"))
+    return split._replace(rejected=rejected_messages(split.rejected))
 
 
 def backfill_report(
@@ -325,7 +318,7 @@ def backfill_report(
 
     The report table is partitioned by ``date``; the dates of the range are
     replaced, also those without any rows now, and the others left, so a rerun
-    gives the same table.  Unreadable messages go to a folder of the run under
+    gives the same table.  Messages that no report can use go to a folder of the run under
     ``<report_path>_quarantine``.  Returns the recomputed dates as read back.
     With ``arrival_window=(early_ms, late_ms)`` only messages that arrived in
     that window around the range are read (size it from the arrival-delay
@@ -333,12 +326,9 @@ def backfill_report(
     """
     lt = spec_for(log_type).log_type
     decoded = _decode_for_report(_arrivals_within(messages, first_date, last_date, arrival_window), lt)
-    try:
-        _write_run_rejects(quarantine_rows(decoded), report_path)
-        rows = report_rows(decoded.where(F.col("readable")), lt, text_date=False)
-        _write_dates(sum_report(_in_range(rows, first_date, last_date), lt), report_path, lt, first_date, last_date)
-    finally:
-        decoded.unpersist()
+    _write_run_rejects(decoded.rejected, report_path)
+    rows = report_rows(decoded.accepted, lt, text_date=False)
+    _write_dates(sum_report(_in_range(rows, first_date, last_date), lt), report_path, lt, first_date, last_date)
     return _read_dates(spark, report_path, lt, first_date, last_date)
 
 
@@ -359,17 +349,10 @@ def backfill_tracker_report(
     messages = _arrivals_within(messages, first_date, last_date, arrival_window)
     imps = _decode_for_report(messages, LogType.IMPRESSION)
     clks = _decode_for_report(messages, LogType.CLICK)
-    try:
-        rejects = quarantine_rows(imps).unionByName(quarantine_rows(clks))
-        _write_run_rejects(rejects, report_path)
-        rows = tracker_rows(
-            imps.where(F.col("readable")), clks.where(F.col("readable")), text_date=False
-        )
-        report = sum_measures(_in_range(rows, first_date, last_date), TRACKER_HOUR_KEYS, TRACKER_MEASURES)
-        _write_dates(report, report_path, LogType.IMPRESSION, first_date, last_date)
-    finally:
-        imps.unpersist()
-        clks.unpersist()
+    _write_run_rejects(imps.rejected.unionByName(clks.rejected), report_path)
+    rows = tracker_rows(imps.accepted, clks.accepted, text_date=False)
+    report = sum_measures(_in_range(rows, first_date, last_date), TRACKER_HOUR_KEYS, TRACKER_MEASURES)
+    _write_dates(report, report_path, LogType.IMPRESSION, first_date, last_date)
     return _read_dates(spark, report_path, LogType.IMPRESSION, first_date, last_date)
 
 

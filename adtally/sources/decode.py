@@ -7,8 +7,8 @@ messages into partitions, Arrow carries them to Python a batch at a time, and
 columns that only pass through (partition, offset, timestamps) are handed back
 as the same Arrow arrays without being converted.  Give ``fields`` to decode
 only what a job reads; Catalyst cannot prune through the Python step on its
-own.  Encoding runs a batch at a time with the column-wise encoder of
-:mod:`adtally.sources.wire_arrow`.
+own.  Encoding likewise uses ``to_avro``, or else the column-wise encoder of
+:mod:`adtally.sources.wire_arrow`, a batch at a time.
 
 Executors import this package, so ship it with the job (``--py-files``).
 """
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adtally.functions.time import FIRST_MILLIS, LAST_MILLIS, datable
 from adtally.schemas import Array, LogType, Optional, Record, spark_type
 from adtally.sources.wire import (
     make_decoder,
@@ -101,7 +102,8 @@ def _decode_native(messages, record, fields, passthrough, reject_value):
 
     cols = [F.col(c) for c in passthrough]
     if reject_value:
-        cols.append(F.when(ok, F.lit(None).cast(T.BinaryType())).otherwise(F.col("value")).alias("value"))
+        usable = ok & datable("__rec.time") if "time" in sel else ok
+        cols.append(F.when(~usable, F.col("value")).alias("value"))
     cols.append(ok.alias("readable"))
     cols += [pick(f"__rec.{n}", record.field_type(n), s).alias(n) for n, s in sel.items()]
     return decoded.select(*cols)
@@ -121,8 +123,9 @@ def decode_log(
     Output columns: ``passthrough``, ``readable`` (False for null, empty,
     truncated or malformed values) and the decoded ``fields`` (all by
     default; nested paths such as ``request.mediaid`` select sub-fields), null
-    on unreadable rows.  With ``reject_value`` a ``value`` column keeps the
-    raw bytes of unreadable rows only, for quarantine.  Every input row gives
+    on unreadable rows.  With ``reject_value`` a ``value`` column keeps, for
+    quarantine, the raw bytes of the rows that no report can use: unreadable ones
+    and, if ``time`` is among the fields, those whose time has no calendar date.  Every input row gives
     one output row, so readable rows and rejects come from a single pass.
 
     ``engine`` is ``"native"`` (Spark's ``from_avro``), ``"python"`` (the
@@ -151,7 +154,7 @@ def decode_log(
         arrow_schema = _arrow_schema(schema)
         value_types = [arrow_schema.field(f.name).type for f in out_fields]
         decode = make_decoder(record, field_paths)
-        width = len(out_fields)
+        width, names = len(out_fields), [f.name for f in out_fields]
         for batch in batches:
             values = batch.column(batch.num_columns - 1).to_pylist()
             cols = [[] for _ in range(width)]
@@ -167,12 +170,16 @@ def decode_log(
                     for c, x in zip(cols, r):
                         c.append(x)
             flags = pa.array(ok, pa.bool_())
+            decoded = [pa.array(c, type=t) for c, t in zip(cols, value_types)]
             arrays = [batch.column(i) for i in range(len(passthrough))]
             if reject_value:
-                raw = batch.column(len(passthrough))
-                arrays.append(pc.if_else(flags, pa.scalar(None, raw.type), raw))
-            arrays.append(flags)
-            arrays += [pa.array(c, type=t) for c, t in zip(cols, value_types)]
+                raw, usable = batch.column(len(passthrough)), flags
+                if "time" in names:
+                    time = decoded[names.index("time")]
+                    dated = pc.and_(pc.greater_equal(time, FIRST_MILLIS), pc.less_equal(time, LAST_MILLIS))
+                    usable = pc.and_(flags, pc.fill_null(dated, False))
+                arrays.append(pc.if_else(usable, pa.scalar(None, raw.type), raw))
+            arrays += [flags, *decoded]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
     source = messages.select(*passthrough, "value")
@@ -185,6 +192,22 @@ def readable_rows(decoded: DataFrame, passthrough=()) -> DataFrame:
     return decoded.where(F.col("readable")).drop("readable", *drop)
 
 
+def reportable() -> Column:
+    """Whether a report can use a row of :func:`decode_log`: its message is readable and its time has a calendar date."""
+    return F.col("readable") & datable("time")
+
+
+def rejected_messages(decoded: DataFrame) -> DataFrame:
+    """The messages that no report can use: where they came from, their bytes and why.
+
+    ``decoded`` comes from :func:`decode_log` with ``reject_value`` and its origin passed through.
+    """
+    return decoded.where(~reportable()).select(
+        "topic", "kafka_partition", "kafka_offset", "kafka_ts", F.length("value").alias("value_bytes"), "value",
+        F.when(F.col("readable"), "undatable").otherwise("unreadable").alias("reason"),
+    )
+
+
 def _native_records() -> dict[LogType, Column]:
     """Each log's record read by ``from_avro`` where the message is of its topic; a null record where it is unreadable."""
     from pyspark.sql.avro.functions import from_avro
@@ -310,17 +333,32 @@ def decode_topics(
     return messages.select(*passthrough, "value").mapInArrow(run, schema)
 
 
-def encode_log(rows: DataFrame, log_type: LogType | str, keep=()) -> DataFrame:
+def _encode_native(rows: DataFrame, record: Record, keep: list[str]) -> DataFrame:
+    """Encode with ``to_avro``, inside the JVM; rows that it would refuse are told apart first."""
+    from pyspark.sql.avro.functions import to_avro
+
+    from adtally.sources.avro_json import avro_schema_json
+
+    datum = to_avro(F.struct(*record.names), avro_schema_json(record))
+    missing = first_null_required(record)
+    return rows.select(*keep, F.when(missing.isNull(), datum).alias("value"), missing.alias("missing"))
+
+
+def encode_log(rows: DataFrame, log_type: LogType | str, keep=(), engine: str = "auto") -> DataFrame:
     """Encode decoded log rows back into bare datums.
 
     Output: ``keep`` columns, ``value`` (null when a required field is null)
     and ``missing``, the first required field found null.  Extra columns of
-    ``rows`` that are not in the record are ignored.  Batches are encoded a
-    column at a time with Arrow and numpy kernels (:mod:`adtally.sources.wire_arrow`).
+    ``rows`` that are not in the record are ignored.  ``engine`` is ``"native"``
+    (Spark's ``to_avro``), ``"python"`` (batches encoded a column at a time with
+    Arrow and numpy kernels, :mod:`adtally.sources.wire_arrow`) or ``"auto"``:
+    native when the spark-avro package is loaded, else Python.
     """
     lt = LogType.parse(log_type) if isinstance(log_type, str) else log_type
     record = lt.record
     keep = list(keep)
+    if engine == "native" or (engine == "auto" and native_avro_available(rows.sparkSession)):
+        return _encode_native(rows, record, keep)
     schema = T.StructType(
         [rows.schema[c] for c in keep]
         + [T.StructField("value", T.BinaryType(), True), T.StructField("missing", T.StringType(), True)]

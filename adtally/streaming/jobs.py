@@ -1,7 +1,7 @@
 """Streaming report jobs: a topic (or an archived table's files) to hourly deltas.
 
-Per micro-batch the job decodes the messages once, sends unreadable ones to
-quarantine, sums the rest per report key and hour, and hands the deltas to a
+Per micro-batch the job decodes the messages once, sends those that no report
+can use to quarantine with their bytes and the reason, sums the rest per report key and hour, and hands the deltas to a
 sink.  There is no watermark and no state across batches: a late event adds a
 delta to its own hour, and totals are the sum of all deltas
 (:mod:`adtally.operators.deltas`).
@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.operators.reports import REPORTS, hourly_report, report_rejects, spec_for, tracker_report, undatable_rows
-from adtally.functions.time import REPORT_ZONE, datable
+from adtally.functions.time import REPORT_ZONE
 from adtally.schemas import LogType
-from adtally.sources.decode import decode_log
+from adtally.sources.decode import decode_log, rejected_messages, reportable
 from adtally.sources.topics import DEFAULT_TRIGGER_MS
 
 _MESSAGE_TAGS = ("topic", "kafka_partition", "kafka_offset", "kafka_ts")
@@ -34,11 +34,8 @@ def topic_batch_writer(log_type: LogType | str, sink, zone: str = REPORT_ZONE):
         try:
             # Deltas first: their aggregation decodes every partition in parallel and fills
             # the cache, so the small reject write afterwards only reads cached rows.
-            sink.write(hourly_report(decoded.where(F.col("readable")), spec.log_type, zone=zone), batch_id)
-            rejects = decoded.where(~F.col("readable") | ~datable("time")).select(
-                *_MESSAGE_TAGS, F.length("value").alias("value_bytes"), "value"
-            )
-            sink.write_rejects(rejects, batch_id)
+            sink.write(hourly_report(decoded.where(reportable()), spec.log_type, zone=zone), batch_id)
+            sink.write_rejects(rejected_messages(decoded), batch_id)
         finally:
             decoded.unpersist()
 
@@ -69,12 +66,9 @@ def tracker_batch_writer(sink, zone: str = REPORT_ZONE):
             for lt in (LogType.IMPRESSION, LogType.CLICK)
         ]
         try:
-            imps, clks = (d.where(F.col("readable")) for d in decoded)
+            imps, clks = (d.where(reportable()) for d in decoded)
             sink.write(tracker_report(imps, clks, zone=zone), batch_id)
-            rejects = [
-                d.where(~F.col("readable") | ~datable("time")).select(*_MESSAGE_TAGS, F.length("value").alias("value_bytes"), "value")
-                for d in decoded
-            ]
+            rejects = [rejected_messages(d) for d in decoded]
             sink.write_rejects(rejects[0].unionByName(rejects[1]), batch_id)
         finally:
             for d in decoded:

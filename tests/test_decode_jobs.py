@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from adtally.plans import messages as M
 from adtally.schemas import LogType
 from adtally.sources.decode import decode_log
 from adtally.sources.tables import read_log, read_messages
+from adtally.sources.wire import make_encoder
 from tests.test_wire import VECTORS
 
 ID = ["topic", "kafka_partition", "kafka_offset"]
@@ -127,14 +130,23 @@ def test_backfills_of_every_report_equal_the_batch_reports(spark, sf001, tmp_pat
 
 def test_route_topic_splits_readable_rows_and_rejects(spark, sf001, tmp_path):
     msgs = read_messages(spark, sf001)
-    counts = M.route_topic(msgs, "CLICK", str(tmp_path / "clicks"), str(tmp_path / "rejects"))
-    table = spark.read.parquet(str(tmp_path / "clicks"))
-    assert table.columns == M.decode_clicks(spark, sf001).columns
-    assert counts["rows"] == table.count() == M.decode_clicks(spark, sf001).count()
-    rejects = spark.read.parquet(str(tmp_path / "rejects"))
+    routed = M.route_topic(msgs, "CLICK", str(tmp_path / "clicks"))
+    decoded = M.decode_clicks(spark, sf001)
+    assert routed.accepted.columns == decoded.columns
+    assert routed.n_accepted == routed.accepted.count() == decoded.count()
     click_rejects = M.malformed_payloads(spark, sf001).where("topic = 'adx.log.click'")
-    assert counts["rejects"] == rejects.count() == click_rejects.count()
-    assert counts["rows"] + counts["rejects"] == msgs.where("topic = 'adx.log.click'").count()
+    assert routed.rejected.columns == click_rejects.columns and routed.rejected.exceptAll(click_rejects).count() == 0
+    assert routed.n_rejected == routed.rejected.count() == click_rejects.count()
+    assert routed.n_accepted + routed.n_rejected == msgs.where("topic = 'adx.log.click'").count()
+
+
+def test_a_topic_without_rejects_or_messages_gives_empty_tables(spark, sf001, tmp_path):
+    messages = read_messages(spark, sf001).where("topic = 'adx.log.click'")
+    nothing = M.route_topic(messages.limit(0), "CLICK", str(tmp_path / "none"))
+    assert (nothing.n_accepted, nothing.n_rejected, nothing.accepted.count(), nothing.rejected.count()) == (0, 0, 0, 0)
+    cut = messages.withColumn("value", F.substring("value", 1, 3))
+    bad = M.route_topic(cut, "CLICK", str(tmp_path / "bad"))
+    assert bad.n_accepted == bad.accepted.count() == 0 and bad.n_rejected == bad.rejected.count() > 0
 
 
 def test_native_engine_plumbing_matches_python_engine(spark, sf001, monkeypatch):
@@ -164,6 +176,40 @@ def test_native_engine_plumbing_matches_python_engine(spark, sf001, monkeypatch)
         assert sorted(map(str, native.collect())) == sorted(map(str, python.collect()))
 
 
+@pytest.mark.parametrize("log_type", list(LogType))
+def test_native_encoding_equals_the_column_wise_one(spark, sf001, monkeypatch, log_type):
+    """The ``to_avro`` path on every archived row, with the Avro writer stood in for.
+
+    spark-avro is absent here, so the codec's plain writer of single values takes
+    the place of ``to_avro``; rows with a null required field must not depend on it.
+    """
+    import pyspark.sql.avro.functions as avro_functions
+
+    record = log_type.record
+
+    def stand_in(struct, schema):
+        assert json.loads(schema)["name"] == record.name
+
+        @F.udf("binary")
+        def write(row):
+            return make_encoder(record)(row)[0] or b"not a datum"
+
+        return write(struct)
+
+    monkeypatch.setattr(avro_functions, "to_avro", stand_in)
+    rows = read_log(spark, sf001, log_type).withColumn("k", F.monotonically_increasing_id())
+    native = M.encode_log(rows, log_type, keep=["k"], engine="native")
+    python = M.encode_log(rows, log_type, keep=["k"], engine="python")
+    assert native.schema.simpleString() == python.schema.simpleString()
+    assert native.exceptAll(python).count() == python.exceptAll(native).count() == 0
+
+
+def test_encoding_reads_each_log_once(spark, sf001, tmp_path):
+    encoded = M.encode_log_archive(spark, sf001)
+    assert "outcome=accepted" in encoded.inputFiles()[0]
+    assert encoded.columns == ["log", "impid", "value"] and encoded.where("value is null").count() == 0
+
+
 def test_intake_per_hour_against_duckdb_and_quarantine(spark, sf001):
     from adtally.functions.time import date_text, local_wall_time
     from tests.frames import duckdb_rows

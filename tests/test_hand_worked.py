@@ -70,6 +70,31 @@ def test_extreme_times_stop_no_report_and_are_listed(spark, sf001, tmp_path, tim
     assert [r[0] for r in log.orderBy("impid").select(local_date("time")).collect()] == [None, "2026-03-02"]
 
 
+BY_TIME = [
+    (audits.late_rows_hourly, 5), (audits.arrival_delay_quantiles, 5), (kpis.dsp_latency_hourly, 1), (kpis.dsp_latency_quantiles, 1),
+    (kpis.invalid_traffic_share, 1), (kpis.win_notice_reconcile, 1), (kpis.adspace_unique_requests_hourly, 1), (kpis.policy_daily_funnel, 1),
+    (kpis.zero_measure_keys, 0), (kpis.media_margin_daily, 1), (kpis.dsp_revenue_hourly, 1), (kpis.media_fill_rate_daily, 1),
+    (hourly.media_hourly_deduplicated, 1), (hourly.tracker_hourly_deduplicated, 1), (hourly.dsp_hourly_deduplicated, 1),
+    (hourly.media_daily, 1), (hourly.tracker_daily, 1), (hourly.report_time_rejects, 8), (hourly.report_input_rejects, 0),
+]
+
+
+def test_jobs_by_time_leave_out_rows_that_no_date_can_show(spark, sf001, tmp_path):
+    times = [T0, 2**63 - 1, -(2**63)]
+    request = {"mediaid": 1, "adspaceid": 2}
+    root = tables(
+        spark, tmp_path, sf001,
+        media_bids=[dict(time=t, status=200, impid=str(t), recv_time=SEEN, request=request) for t in times],
+        dsp_bids=[call(time=t, executetime=5, request={"impid": str(t)}) for t in times],
+        impression_tracks=[track(time=t, impid=str(t)) for t in times], click_tracks=[track(time=t, impid=str(t)) for t in times],
+        win_notices=[dict(time=t, dspid=4, impid=str(t), recv_time=SEEN) for t in times],
+    )
+    for job, expected in BY_TIME:
+        found = job(spark, root).collect()
+        assert len(found) == expected, job.__name__
+        assert all(r["date"] == "2026-03-02" for r in found if "date" in r), job.__name__
+
+
 def test_timeout_rate_and_latency(spark, sf001, tmp_path):
     root = tables(
         spark, tmp_path, sf001,

@@ -12,7 +12,7 @@ from adtally.schemas import MESSAGE_SCHEMA, LogType
 from adtally.sources.decode import decode_log
 from adtally.sources.topics import kafka_options, read_message_files
 from adtally.sources.wire import make_encoder
-from adtally.streaming.jobs import start_topic_report
+from adtally.streaming.jobs import start_topic_report, start_tracker_report
 from adtally.streaming.sinks import ParquetDeltaSink, read_delta_table, read_report_totals, stream_id_for
 from adtally.operators.reports import report_schema
 
@@ -111,6 +111,24 @@ def test_split_late_duplicate_bad_and_zero_keys(spark, work):
     assert len(counts) == 1 and counts[0][2] == 1 and counts[0][0].startswith("imp-")
 
 
+@pytest.mark.parametrize("trackers", [False, True])
+def test_quarantine_keeps_the_bytes_of_every_message_and_why_it_is_there(spark, work, trackers):
+    lt = LogType.IMPRESSION
+    messages = _messages(spark, lt.topic, lt, [_track(T0, 0), _track(2**62, 0), _track(T0, 0)], broken={2})
+    _append(messages, f"{work}/in")
+    sink = ParquetDeltaSink(f"{work}/report", "imp-1", f"{work}/quarantine")
+    if trackers:
+        start_tracker_report(
+            read_message_files(spark, f"{work}/in"), sink, f"{work}/ckpt", available_now=True
+        ).awaitTermination()
+    else:
+        _run(spark, f"{work}/in", lt, sink, f"{work}/ckpt")
+    sent = {r.kafka_offset: bytes(r.value) for r in messages.collect()}
+    kept = {r.kafka_offset: (r.reason, bytes(r.value), r.value_bytes) for r in spark.read.parquet(f"{work}/quarantine").collect()}
+    assert kept == {1: ("undatable", sent[1], len(sent[1])), 2: ("unreadable", sent[2], len(sent[2]))}
+    assert read_report_totals(spark, f"{work}/report", lt).agg(F.sum("imps")).first()[0] == 1
+
+
 def test_replay_after_crash_and_resume_read_each_message_once(spark, work):
     lt = LogType.CLICK
     incoming, ckpt = f"{work}/in", f"{work}/ckpt"
