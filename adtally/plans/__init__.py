@@ -10,6 +10,10 @@ Each public function takes ``(spark, root)``, reads the tables it needs under
   its percentiles, click-through, margins, top ad spaces, invalid traffic,
   the policy funnel, win-notice reconciliation, revenue per platform,
   zero-measure keys and distinct requests.
+- :mod:`adtally.plans.trading`: click attribution, outages of buying
+  platforms, floor prices and traffic forecasts.
+- :mod:`adtally.plans.audience`: devices joined from their identifiers,
+  campaign reach and audiences that media share.
 - :mod:`adtally.plans.audits`: id narrowing and its collisions, arrival
   delays and late rows, duplicate deliveries.
 - :mod:`adtally.plans.deltas`: reading, checking and compacting the tracker

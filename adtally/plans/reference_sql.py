@@ -404,6 +404,49 @@ WHERE rule IS NOT NULL
 """
 
 
+CLICK_ATTRIBUTION = """
+SELECT impid, adspace_id, time, imp_time,
+       CASE WHEN imp_time <= time THEN 'matched' WHEN imp_time > time THEN 'early' ELSE 'no_impression' END AS outcome
+FROM (SELECT c.impid, c.adspaceid AS adspace_id, c.time,
+             COALESCE((SELECT MAX(i.time) FROM impression_tracks i WHERE i.impid = c.impid AND i.time <= c.time),
+                      (SELECT MIN(i.time) FROM impression_tracks i WHERE i.impid = c.impid)) AS imp_time
+      FROM click_tracks c WHERE c.time IS NOT NULL)
+"""
+
+DSP_OUTAGES = """
+WITH moments AS (
+  SELECT dspid AS dsp_id, time, COUNT(*) AS calls, COUNT(*) FILTER (status = 408) AS timeouts,
+         COUNT(*) FILTER (status IN (400, 500)) AS errs
+  FROM dsp_bids WHERE time IS NOT NULL GROUP BY ALL),
+runs AS (
+  SELECT *, calls = timeouts + errs AS failed, LEAD(time) OVER (PARTITION BY dsp_id ORDER BY time) AS next_time,
+         COUNT(*) FILTER (calls > timeouts + errs) OVER (PARTITION BY dsp_id ORDER BY time) AS run
+  FROM moments)
+SELECT dsp_id, MIN(time) AS from_time, MAX(time) AS until_time, arg_max_null(next_time, time) AS resumed_at,
+       CAST(SUM(calls) AS BIGINT) AS calls, CAST(SUM(timeouts) AS BIGINT) AS timeouts, CAST(SUM(errs) AS BIGINT) AS errs
+FROM runs WHERE failed GROUP BY dsp_id, run HAVING SUM(calls) >= 3
+"""
+
+ADSPACE_FLOOR_PRICES = """
+WITH auctions AS (
+  SELECT adspaceid AS adspace_id, request.bidtype AS bidtype, request.impid AS impid, MAX(response.price) AS worth
+  FROM dsp_bids WHERE status = 200 AND response.price > 0 AND request.impid IS NOT NULL AND request.bidtype IS NOT NULL GROUP BY ALL),
+floors AS (
+  SELECT f.adspace_id, f.bidtype, f.worth AS floor_price, COUNT(*) AS auctions, COUNT(*) FILTER (a.worth >= f.worth) AS sold
+  FROM (SELECT DISTINCT adspace_id, bidtype, worth FROM auctions) f JOIN auctions a USING (adspace_id, bidtype) GROUP BY ALL)
+SELECT adspace_id, bidtype, floor_price, auctions, sold, CAST(floor_price AS BIGINT) * sold AS revenue
+FROM floors QUALIFY row_number() OVER (PARTITION BY adspace_id, bidtype ORDER BY CAST(floor_price AS BIGINT) * sold DESC, floor_price) = 1
+"""
+
+ADSPACE_TRAFFIC_FORECAST = f"""
+WITH reqs AS (SELECT adspace_id, hour, date >= '2026-03-02' AS recent FROM ({_MEDIA_ROWS}) WHERE date < '2026-03-08'),
+cycle AS (SELECT hour, COUNT(*) FILTER (recent) / (SELECT COUNT(*) FILTER (recent) FROM reqs) AS share FROM reqs GROUP BY hour)
+SELECT adspace_id, '2026-03-08' AS date, CAST(h.hour AS INTEGER) AS hour,
+       (COUNT(*) FILTER (recent AND r.hour = h.hour) + COUNT(*) FILTER (recent) * COALESCE(ANY_VALUE(share), 0)) / 12.0 AS forecast
+FROM reqs r, range(24) h(hour) LEFT JOIN cycle ON cycle.hour = h.hour GROUP BY adspace_id, h.hour
+"""
+
+
 def all_sql() -> dict[str, str]:
     """Every reference query, keyed by the job it states."""
     return {

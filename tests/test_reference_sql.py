@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from adtally.plans import audits, deltas, hourly, kpis
+from adtally.plans import audits, deltas, hourly, kpis, trading
 from adtally.plans.reference_sql import all_sql
 from tests.frames import assert_same_rows
 
 JOBS = {}
-for module in (hourly, kpis, audits, deltas):
+for module in (hourly, kpis, audits, deltas, trading):
     for name in dir(module):
         fn = getattr(module, name)
         if callable(fn) and getattr(fn, "__module__", None) == module.__name__ and not name.startswith("_"):
