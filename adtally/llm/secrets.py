@@ -5,27 +5,34 @@ What they find serves as labelled credentials: each kind's prefix tree is folded
 into a probabilistic automaton by merging states whose futures do not differ
 significantly.  Every other long token but plain numbers is then scored by how
 likely those automata are to write it, and joins the finds if it is as likely as
-most known credentials.
+most known credentials and likelier than under a model of ordinary long tokens.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
+from heapq import nsmallest
 from math import log, log2, sqrt
+from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.llm.arrow_rows import pieces, strings
 from adtally.sources.tables import read_table
+from adtally.workspace import new_work_dir
 
 KINDS = ("assign", "access", "hex", "format")
-#: Labelled credentials of a kind that its automaton is learned from at most, and their longest.
+#: Labelled credentials of a kind, and ordinary tokens, that an automaton is learned from at most.
 FIT_VALUES = 800
-FIT_LENGTH = 80
+#: Of a longer credential, its start and end of this length are learned: what marks a format stands there.
+FIT_ENDS = 40
+#: Share of a kind's credentials from which on a common start is learned letter by letter.
+COMMON = 0.1
 #: Share of known credentials that a format must be at least as likely as.
 STRICT = 0.1
 
@@ -40,6 +47,8 @@ _SHAPES = str.maketrans(
     | {c: "A" for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"} | {c: "+" for c in "+/_.=-"}
 )
 _SYMBOLS = 6  # the five shapes of characters, and the end
+#: What naming one character of a shape costs in bits.
+_CHOICE = {"0": log2(10), "a": log2(6), "g": log2(20), "A": log2(26), "+": log2(6)}
 
 #: kind, start, end (code points, end exclusive) and where the credential itself starts.
 Found = tuple[str, int, int, int]
@@ -63,14 +72,21 @@ class State:
 
 
 class Automaton:
-    """A probabilistic automaton over the shapes of characters."""
+    """A probabilistic automaton over the shapes of characters, after starts that many values share.
 
-    def __init__(self, values: list[str], doubt: float = 0.05):
-        self.start = State()
-        for value in values:
+    With ``words``, an automaton of ordinary tokens, it accepts only what is
+    likelier to be one of its own.
+    """
+
+    def __init__(self, values: list[str], doubt: float = 0.05, words: Automaton | None = None):
+        self.start, self.words = State(), words
+        learned = [value if len(value) <= 2 * FIT_ENDS else value[:FIT_ENDS] + value[-FIT_ENDS:] for value in values]
+        starts = Counter(value[:n] for value in learned for n in range(1, min(len(value), FIT_ENDS) + 1))
+        self.common = {start for start, count in starts.items() if count >= max(COMMON * len(values), 10)}
+        for value in learned:
             state = self.start
             state.seen += 1
-            for symbol in value.translate(_SHAPES):
+            for symbol in self.symbols(value):
                 state.went[symbol] = state.went.get(symbol, 0) + 1
                 state = state.next.setdefault(symbol, State())
                 state.seen += 1
@@ -121,52 +137,86 @@ class Automaton:
                 else:
                     a.next[symbol] = b.next[symbol]
 
+    def symbols(self, value: str) -> list[str]:
+        """The characters of a common start, each marked as such, and the shapes of all others."""
+        known = 0
+        while known < len(value) and value[: known + 1] in self.common:
+            known += 1
+        return ["=" + c for c in value[:known]] + list(value[known:].translate(_SHAPES))
+
+    def accepts(self, value: str) -> bool:
+        """Whether a token looks like the values that this was learned from."""
+        score = self.score(value)
+        return score >= self.least and (self.words is None or score > self.words.score(value))
+
     def score(self, value: str) -> float:
-        """Mean log2 probability of a string's symbols and its end."""
+        """Mean log2 probability of a string's characters and its end."""
         total, state = 0.0, self.start
-        for symbol in value.translate(_SHAPES):
-            total += log2((state.went.get(symbol, 0) + 0.01) / (state.seen + 0.01 * _SYMBOLS))
+        for symbol in self.symbols(value):
+            total += log2((state.went.get(symbol, 0) + 0.01) / (state.seen + 0.01 * _SYMBOLS)) - _CHOICE.get(symbol, 0.0)
             state = state.next.get(symbol, self.start)
         return (total + log2((state.ended + 0.01) / (state.seen + 0.01 * _SYMBOLS))) / (len(value) + 1)
 
 
+def _covers(found: list[Found]) -> Callable[[int, int], bool]:
+    """A test of whether the rules' finds cover a stretch of text completely."""
+    starts, ends = [], []
+    for _, start, end, _ in found:
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+
+    def covers(start: int, end: int) -> bool:
+        stretch = bisect_right(starts, start) - 1
+        return stretch >= 0 and ends[stretch] >= end
+
+    return covers
+
+
+def candidates(text: str, found: list[Found]) -> Iterator[tuple[int, int]]:
+    """Long tokens but plain numbers that the rules' finds do not cover."""
+    covers = _covers(found)
+    return (m.span() for m in _CANDIDATE.finditer(text) if not m[0].isdigit() and not covers(*m.span()))
+
+
 def learn_formats(documents: DataFrame, text_col: str = "text", fit_values: int = FIT_VALUES) -> list[Automaton]:
     """An automaton for each kind of credential that the rules find in ``documents``.
 
-    Of each kind at most ``fit_values`` different credentials are used, chosen
-    by their hash from all texts; those over 80 characters are left out.
+    Of each kind at most ``fit_values`` different credentials are used, of any
+    length, chosen by their checksum from all texts; so are the ordinary tokens
+    that they are told from.
     """
+    spark, folder = documents.sparkSession, new_work_dir(documents.sparkSession, "secret_formats")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words: dict[str, int] = {}  # those with the smallest checksums so far
         for batch in pieces(batches):
-            found = {(f[0], text[f[3] : f[2]]) for text in strings(batch.column(0)) for f in rule_finds(text) if f[2] - f[3] <= FIT_LENGTH}
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(side) for side in zip(*sorted(found))], ["kind", "value"])
-
-    known = documents.select(F.col(text_col).cast("string")).mapInArrow(run, "kind string, value string").distinct()
-    order = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
-    chosen = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= fit_values).collect()
-    by_kind = {kind: sorted(row["value"] for row in chosen if row["kind"] == kind) for kind in KINDS}
-    return [Automaton(values) for values in by_kind.values() if values]
+            known = set()
+            for text in strings(batch.column(0)):
+                found = rule_finds(text)
+                known.update((f[0], text[f[3] : f[2]]) for f in found)
+                words.update((text[start:end], crc32(text[start:end].encode())) for start, end in candidates(text, found))
+            words = dict(nsmallest(fit_values, words.items(), key=lambda w: (w[1], w[0])))
+            if known:
+                yield pa.RecordBatch.from_arrays([pa.array(side) for side in zip(*sorted(known))], ["kind", "value"])
+        if words:
+            yield pa.RecordBatch.from_arrays([pa.array(["word"] * len(words)), pa.array(list(words))], ["kind", "value"])
+
+    documents.select(F.col(text_col).cast("string")).mapInArrow(run, "kind string, value string").distinct().write.parquet(folder)
+    known, order = spark.read.parquet(folder), (F.crc32(F.col("value").cast("binary")), "value")
+    chosen = {kind: known.where(F.col("kind") == kind).orderBy(*order).limit(fit_values).collect() for kind in ("word", *KINDS[:3])}
+    values = {kind: sorted(row["value"] for row in rows) for kind, rows in chosen.items()}
+    words = Automaton(values.pop("word"))
+    return [Automaton(found, words=words) for found in values.values() if found]
 
 
 def secret_finds(text: str, formats: list[Automaton]) -> list[tuple[str, int, int]]:
     """``kind, start, end`` of every secret in a text, by start and kind."""
-    found = [f[:3] for f in rule_finds(text)]
-    starts, ends = [], []  # of the stretches that the rules' finds cover
-    for _, start, end in found:
-        if ends and start <= ends[-1]:
-            ends[-1] = max(ends[-1], end)
-        else:
-            starts.append(start)
-            ends.append(end)
-    for match in _CANDIDATE.finditer(text):
-        start, end = match.span()
-        stretch = bisect_right(starts, start) - 1
-        if match[0].isdigit() or (stretch >= 0 and ends[stretch] >= end):
-            continue
-        if any(f.score(match[0]) >= f.least for f in formats):
-            found.append(("format", start, end))
+    known = rule_finds(text)
+    found = [f[:3] for f in known]
+    found += [("format", start, end) for start, end in candidates(text, known) if any(f.accepts(text[start:end]) for f in formats)]
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0])))
 
 
