@@ -19,11 +19,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Documents that the quality classifier accepts; it learns from the labels of those at hand.
 
     If none of them has a label, nothing is known of their quality and all stay.
+    Null and empty texts are judged like others; repeated rows share their fate.
     """
     model = quality.fit_quality(docs, read_table(spark, sf_dir, "labels"))
     if not model.fitted:
         return docs
-    return quality.score_quality(docs, model).where(F.col("quality_score") >= quality.KEEP_FROM).select(*docs.columns)
+    # Whole rows are kept aside, so that no column of theirs can be taken for the score.
+    rows = docs.select("text", F.struct(*docs.columns).alias("document"))
+    return quality.score_quality(rows, model).where(F.col("quality_score") >= quality.KEEP_FROM).select("document.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,13 +45,19 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with the secrets in their texts replaced by a mark and ``n_chars`` counted anew."""
+    """All documents, with the secrets in their texts replaced by a mark and ``n_chars`` counted anew.
+
+    Null texts stay null, with a null count; repeated rows are each redacted.
+    """
     clean = secrets.redact_secrets(docs, secrets.learn_formats(docs))
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents in training sequences of at most 2048 tokens."""
+    """The pieces of all documents in training sequences of at most 2048 tokens.
+
+    A null or empty text is just its end token; rows with equal ids are documents of their own.
+    """
     return packing.pack_texts(docs)
 
 
