@@ -20,3 +20,22 @@ def test_labels_of_the_documents_at_hand_are_used(spark, tmp_path):
     assert quality.fit_quality(docs, labels, fit_rows=4).fitted
     labels.where("doc_id > 10").write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.keep_good_documents(spark, docs, str(tmp_path)).count() == 4
+
+
+def test_a_column_named_like_the_score_is_kept(spark, tmp_path):
+    docs = spark.createDataFrame([(n, f"good text {n}", 11, f"own {n}") for n in range(8)], "doc_id long, text string, n_chars long, quality_score string")
+    docs.selectExpr("doc_id", "1 as quality").write.parquet(str(tmp_path / "labels.parquet"))
+    kept = corpus_pipeline.keep_good_documents(spark, docs, str(tmp_path))
+    assert kept.schema == docs.schema and kept.count() > 0 and all(r.quality_score == f"own {r.doc_id}" for r in kept.collect())
+
+
+def test_the_whole_run_packs_what_the_stages_keep(spark, sf0001, tokenizer_dir):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, sf0001)
+    kept = {r.doc_id for r in docs.select("doc_id").collect()}
+    pieces = corpus_pipeline.run(spark, sf0001).toPandas()
+    assert set(pieces.doc_id) == kept and 0 < len(kept) < 200
+    by_document = pieces.groupby("doc_id")
+    assert (by_document.length.sum() == by_document.doc_tokens.first()).all()
+    assert pieces.groupby("sequence_id").length.sum().max() <= 2048
