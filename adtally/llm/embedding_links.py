@@ -4,8 +4,10 @@ Vectors are rotated at random and cut into halves, each with a codebook of its
 own; the pairs of codes form a grid of cells.  For a link of cosine c the two
 unit vectors lie at most sqrt(2 - 2c) apart.  So each vector visits cells in the
 order of its distance to them, by the multi-sequence traversal, until all that
-are left lie farther away than that and can hold no link.  Every pair met this
-way is then checked by its exact cosine.
+are left lie farther away than a link reaches.  How far that is across a border
+between cells is measured on the links of some vectors with the whole table, or
+taken as the whole length of a link.  Every pair met this way is then checked by
+its exact cosine.
 """
 
 from __future__ import annotations
@@ -20,12 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.operators.components import connected_components
+from adtally.llm.arrow_rows import pieces
 from adtally.llm.vectors import element_type, matrix, rotation, rows_by_size, usable_vectors
 from adtally.sources.tables import read_table
 
 COSINE = 0.95
 #: Vectors that the codebooks are fitted on at most.
 FIT_ROWS = 8192
+#: Vectors compared with the whole table to measure links, and how many of them must have any.
+PROBES = 2048
+LINKED_PROBES = 50
 #: Vectors wanted in a cell, and codes in a half at most.
 CELL_ROWS = 800
 MAX_CODES = 1024
@@ -54,6 +60,14 @@ def margins(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.nan_to_num(gap, nan=0.0, posinf=0.0) ** 2
 
 
+def squared_spans(links: np.ndarray, codes: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The most that each link, seen from a point with that code, can reach across a border of its cell, squared."""
+    apart = np.sqrt(((centres[:, None] - centres[None]) ** 2).sum(2))[codes]
+    along = links @ centres.T - (links * centres[codes]).sum(1)[:, None]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return (np.nan_to_num(along / apart, nan=0.0, posinf=0.0, neginf=0.0) ** 2).max(1)
+
+
 def nearest_cells(first: np.ndarray, second: np.ndarray, reach: float) -> Iterator[tuple[int, int]]:
     """Pairs of codes by growing sum of their squared margins, while it is within ``reach``."""
     a, b = np.argsort(first, kind="stable"), np.argsort(second, kind="stable")
@@ -84,20 +98,47 @@ def joined_groups(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
         group = new
 
 
-def _assigned(nodes: DataFrame, size: int, kind: str, cosine: float) -> DataFrame:
+def _measured_reach(nodes: DataFrame, probes: np.ndarray, books: list[np.ndarray], turned, cosine: float) -> float | None:
+    """The farthest that links between ``probes`` and all ``nodes`` reach across borders, squared; None if few have links."""
+    half = books[0].shape[1]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, 1024):
+            points = turned(batch.column(2))
+            near = points @ probes.T
+            near[(near < cosine) | (near > 1 - 1e-12)] = np.inf
+            longest = near.argmin(1)  # of each vector's links
+            rows = np.flatnonzero(np.isfinite(near[np.arange(len(near)), longest]))
+            links, span = probes[longest[rows]] - points[rows], np.zeros(len(rows))
+            for side, book in zip((slice(half), slice(half, None)), books):
+                own = np.argmin((book**2).sum(1) - 2 * points[rows, side] @ book.T, axis=1)
+                span += squared_spans(links[:, side], own, book)
+            yield pa.RecordBatch.from_arrays([pa.array(longest[rows]), pa.array(span)], ["probe", "span"])
+
+    linked, reach = nodes.mapInArrow(run, "probe long, span double").agg(F.countDistinct("probe"), F.max("span")).first()
+    return reach if linked >= LINKED_PROBES else None
+
+
+def _assigned(nodes: DataFrame, size: int, kind: str, cosine: float, measured: bool) -> DataFrame:
     """``nodes`` with ``cells``: the own cell, then those to visit; of two cells only the lower visits."""
     count = nodes.count()
     codes = int(min(MAX_CODES, max(1, np.sqrt(count / CELL_ROWS))))
     sample = nodes.orderBy(F.xxhash64("vector"), "node").limit(FIT_ROWS).select("vector").toArrow()
     turn, half = rotation(size, 7), (size + 1) // 2
 
-    def halves(column) -> list[np.ndarray]:
+    def turned(column) -> np.ndarray:
         points = matrix(column, kind)
-        points = points / np.linalg.norm(points, axis=1, keepdims=True) @ turn
+        return points / np.linalg.norm(points, axis=1, keepdims=True) @ turn
+
+    def halves(column) -> list[np.ndarray]:
+        points = turned(column)
         return [points[:, :half], points[:, half:]]
 
     books = [codebook(part, min(codes, len(part))) for part in halves(sample.column(0))]
     reach = 2 - 2 * cosine + 1e-9  # the squared length of the longest link, with room for rounding
+    if measured and codes > 1:
+        probes = turned(sample.column(0).slice(0, PROBES))
+        reach = min(reach, _measured_reach(nodes, probes, books, turned, cosine) or reach)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,10 +198,10 @@ def _in_cells(assigned: DataFrame) -> DataFrame:
     )
 
 
-def _links_of_size(usable: DataFrame, size: int, kind: str, cosine: float) -> DataFrame:
+def _links_of_size(usable: DataFrame, size: int, kind: str, cosine: float, measured: bool) -> DataFrame:
     """``id, n_links, component_id`` of vectors that all have ``size`` components."""
     nodes = usable.groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")).select("node", "copies", "vector").checkpoint()
-    assigned = _assigned(nodes, size, kind, cosine).checkpoint()
+    assigned = _assigned(nodes, size, kind, cosine, measured).checkpoint()
     met = (
         _in_cells(assigned).groupBy("cell", "part").applyInArrow(lambda table: _met(table, kind, cosine), "a long, b long, n long")
     ).checkpoint()
@@ -173,20 +214,24 @@ def _links_of_size(usable: DataFrame, size: int, kind: str, cosine: float) -> Da
     return usable.join(labels, "vector").select("id", "n_links", "component_id")
 
 
-def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = COSINE) -> DataFrame:
+def linked_vectors(
+    vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = COSINE, measured: bool = True
+) -> DataFrame:
     """``id, n_links, component_id`` for each vector of the table.
 
     Two vectors link if their cosine is at least ``cosine``.  ``n_links`` counts
     the other vectors linked directly; ``component_id`` is the smallest id that
-    links lead to, the own included.  All links are found.  Vectors of different
-    lengths never link.  Vectors that are null, zero or hold null or non-finite
+    links lead to, the own included.  With ``measured``, vectors visit cells as far
+    as the links of ``PROBES`` vectors reach, which finds nearly all links; without
+    it, or if too few of those have links, they visit all cells that could hold
+    one, which finds every link.  Vectors of different lengths never link.  Vectors that are null, zero or hold null or non-finite
     components, and rows without an id link with nothing.  Repeated rows (same
     id and vector) count once.  An empty table gives no rows; other columns are
     not read.
     """
     kind = element_type(vectors, vector_col)
     usable = usable_vectors(vectors, id_col, vector_col).distinct().checkpoint()
-    found = [_links_of_size(usable.where(F.col("size") == size), size, kind, cosine) for size in rows_by_size(usable)]
+    found = [_links_of_size(usable.where(F.col("size") == size), size, kind, cosine, measured) for size in rows_by_size(usable)]
     ids = vectors.select(F.col(id_col).cast("long").alias("id")).distinct()
     if not found:
         return ids.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))

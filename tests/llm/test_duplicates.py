@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from adtally.llm import embedding_links, one_bit_search, simhash
 from adtally.operators.components import connected_components
@@ -83,7 +84,7 @@ def test_links_of_vectors(vectors, monkeypatch):
     monkeypatch.setattr(embedding_links, "CELL_ROWS", 50)  # several cells for few vectors
     units = points / np.linalg.norm(points, axis=1)[:, None]
     near = units @ units.T >= 0.95
-    found = {r.id: r for r in embedding_links.linked_vectors(table).collect()}
+    found = {r.id: r for r in embedding_links.linked_vectors(table, measured=False).collect()}
     assert [found[n].n_links for n in range(2500)] == (near.sum(1) - 1).tolist()
     assert [found[n].component_id for n in range(2500)] == groups(near, np.arange(2500)).tolist()
     assert all((found[n].n_links, found[n].component_id) == (0, n) for n in range(5000, 5007))
@@ -96,10 +97,28 @@ def test_all_links_of_long_vectors_with_few_effective_dimensions(spark, monkeypa
     points = rng.normal(size=(1500, 5)) @ rng.normal(size=(5, 256))
     units = points / np.linalg.norm(points, axis=1)[:, None]
     table = spark.createDataFrame([(n, p.tolist()) for n, p in enumerate(points)], "vec_id long, embedding array<double>")
-    found = {r.id: r.n_links for r in embedding_links.linked_vectors(table).collect()}
+    found = {r.id: r.n_links for r in embedding_links.linked_vectors(table, measured=False).collect()}
     assert [found[n] for n in range(1500)] == ((units @ units.T >= 0.95).sum(1) - 1).tolist()
 
 
+@pytest.mark.parametrize("rank", [5, 64])
+def test_measured_reach_finds_nearly_all_links_in_fewer_cells(spark, monkeypatch, rank):
+    monkeypatch.setattr(embedding_links, "CELL_ROWS", 50)  # several cells for few vectors
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(700, rank))
+    points = (centres[rng.integers(0, 700, 3000)] + 0.12 * rng.normal(size=(3000, rank))) @ rng.normal(size=(rank, 64))
+    units = points / np.linalg.norm(points, axis=1)[:, None]
+    table = spark.createDataFrame([(n, p.tolist()) for n, p in enumerate(points)], "vec_id long, embedding array<double>")
+    links = (units @ units.T >= 0.95).sum() - 3000
+    found = embedding_links.linked_vectors(table).agg(F.sum("n_links")).first()[0]
+    assert 0.99 * links <= found <= links
+    nodes = embedding_links.usable_vectors(table, "vec_id", "embedding").selectExpr("id as node", "1L as copies", "vector")
+    visits = [
+        embedding_links._assigned(nodes, 64, "<f8", 0.95, measured).agg(F.sum(F.size("cells"))).first()[0] for measured in (True, False)
+    ]
+    assert visits[0] < visits[1]
+
+
 def test_nearest_vectors(vectors):
     points, table = vectors
     found = one_bit_search.nearest_vectors(table, table.where("vec_id % 20 = 0")).toPandas().sort_values(["query_id", "rank"])
