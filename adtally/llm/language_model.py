@@ -4,10 +4,12 @@ Frequent words stand for themselves, all others for the class of their ending.
 A word's probability is that of its number after the two before it, times its
 share of its class, if it stands in one.  Shares come from the counts of all
 training words.  The model has a vector for each number in each context place,
-and their sum meets the vector of the number to come.  It is trained with
-noise-contrastive estimation on how often numbers follow each other in all
-training texts.  Since the two places add up, one product of two matrices gives
-the normalisers of all contexts at once.
+and their sum meets the vector of the number to come.  Since the two places add
+up, the likelihood of all training texts follows from how often each number
+comes right after another and two places after another.  These counts have a
+fixed size however long the texts are, and every training step climbs the
+likelihood of all of them, with the normalisers of all contexts in one product
+of two matrices.
 """
 
 from __future__ import annotations
@@ -35,9 +37,6 @@ NUMBERS = 2048
 FREQUENT = 100_000
 #: Different words, or words in a row, that a task counts before it passes their counts on.
 COUNTED = 500_000
-SEQUENCES = 4_000_000
-#: What the counts of all sequences are scaled down to, at most, for the training steps to draw from.
-DRAWN = 2_000_000
 END = b""
 
 
@@ -98,47 +97,40 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "word binary, class long, n long").groupBy("word", "class").agg(F.sum("n").alias("n"))
 
 
-def count_sequences(texts: DataFrame, vocabulary) -> DataFrame:
-    """``code, n``: how often each three numbers follow each other; ``vocabulary`` is a broadcast one."""
+def count_pairs(texts: DataFrame, vocabulary) -> DataFrame:
+    """``code, n``: how often each number comes two places after another, then how often right after it.
 
-    def counted(codes: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        seen, n = np.unique(np.concatenate(codes), return_counts=True)
-        yield from pieces([pa.RecordBatch.from_arrays([pa.array(seen), pa.array(n)], ["code", "n"])], 1 << 16)
+    ``vocabulary`` is a broadcast one.  Each task holds one counter for every pair.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        seen = np.zeros(2 * NUMBERS**2, dtype=np.int64)
         for batch in pieces(batches):
             for text in utf8(batch.column(0)):
                 _, numbers = vocabulary.value.look_up([*text.lower().split(), END])
                 first, second = contexts(numbers)
-                held.append((first * NUMBERS + second) * NUMBERS + numbers)
-                size += len(numbers)
-                if size > SEQUENCES:
-                    yield from counted(held)
-                    held, size = [], 0
-        if held:
-            yield from counted(held)
+                np.add.at(seen, first * NUMBERS + numbers, 1)
+                np.add.at(seen, (NUMBERS + second) * NUMBERS + numbers, 1)
+        found = np.flatnonzero(seen)
+        yield from pieces([pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(seen[found])], ["code", "n"])], 1 << 16)
 
-    return texts.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(run, "code int, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
-def scaled_counts(counts: DataFrame, total: int, most: int = DRAWN) -> DataFrame:
-    """``counts`` scaled so that they sum to about ``most``, if ``total`` is more.
+def scaled_counts(counts: DataFrame, total: int, to: float = 1.0) -> DataFrame:
+    """``counts`` that sum to ``total``, scaled to sum to ``to``; none is rounded away."""
+    return counts.select("code", (F.col("n") * F.lit(to / max(total, 1))).cast("float").alias("n"))
 
-    Each is rounded up or down by a hash of its code, so that on average none
-    gains or loses, and the result is the same however rows are dealt.
-    """
-    part = F.pmod(F.xxhash64("code"), F.lit(1 << 30)) / F.lit(1 << 30)
-    return counts.select("code", F.floor(F.col("n") * F.lit(min(1.0, most / max(total, 1))) + part).alias("n")).where("n > 0")
 
+def context_shares(after: np.ndarray) -> np.ndarray:
+    """How often each two numbers stand before another, from how often the second comes right ``after`` the first.
 
-def _summed(rows: np.ndarray, numbers: np.ndarray, size: int) -> np.ndarray:
-    """The sum of the ``rows`` of each number below ``size``."""
-    order = np.argsort(numbers, kind="stable")
-    found, starts = np.unique(numbers[order], return_index=True)
-    total = np.zeros((size, *rows.shape[1:]), dtype=np.float32)
-    total[found] = np.add.reduceat(rows[order], starts, axis=0)
-    return total
+    The last two numbers of a text stand before none, but two ends stand before its first.
+    """
+    before = after.copy()
+    before[:, 0] = 0
+    before[0, 0] = after[:, 0].sum()
+    return before
 
 
 class LogBilinearModel:
@@ -149,38 +141,41 @@ class LogBilinearModel:
         self.first, self.second, self.out = (rng.normal(0, 0.1, (numbers, size)).astype(np.float32) for _ in range(3))
         self.bias = np.zeros(numbers, dtype=np.float32)
 
-    def fit(self, codes: np.ndarray, counts: np.ndarray, steps: int = 2000, batch: int = 2048, noise: int = 128, rate: float = 0.01) -> None:
-        """Tell sequences of the corpus from numbers drawn by their frequency alone, ``noise`` for each."""
+    def fit(self, codes: np.ndarray, counts: np.ndarray, steps: int = 40) -> None:
+        """Learn from sequences of three numbers, each given by its code and its count."""
         if not len(codes):
             return
         size = len(self.bias)
-        rng = np.random.default_rng(4)
-        frequency = np.bincount(codes % size, weights=counts, minlength=size) + 1
-        frequency /= frequency.sum()
-        expected = np.log(noise * frequency).astype(np.float32)
-        self.bias[:] = np.log(frequency)
-        codes, reached = np.repeat(codes, counts), np.cumsum(frequency)[:-1]
+        pairs = codes // size**2 * size + codes % size, codes % size**2, codes // size
+        self.fit_pairs(*(np.bincount(pair, counts / counts.sum(), size**2).reshape(size, size) for pair in pairs), steps=steps)
+
+    def fit_pairs(self, second_after: np.ndarray, after: np.ndarray, before: np.ndarray, steps: int = 40, rate: float = 0.2, unseen: float = 1e-9) -> None:
+        """Climb the likelihood of all sequences, given as the shares of their pairs.
+
+        ``second_after[a, c]`` is the share with ``a`` first and ``c`` last, ``after[b, c]``
+        that with ``b`` before ``c``, and ``before[a, b]`` that which starts with both.
+        Two ends are also followed by every number, with the share ``unseen``.
+        """
+        second_after, after, before = (np.array(side, dtype=np.float32) for side in (second_after, after, before))
+        second_after[0] += unseen
+        after[0] += unseen
+        before[0, 0] += unseen * len(self.bias)
+        self.bias[:] = np.log(after.sum(0))
         held = [self.first, self.second, self.out, self.bias]
         means, squares = ([np.zeros_like(p) for p in held] for _ in range(2))
         for step in range(1, steps + 1):
-            drawn = codes[rng.integers(0, len(codes), batch)]
-            a, b, c = drawn // size**2, drawn // size % size, drawn % size
-            context = self.first[a] + self.second[b]
-            fake = np.searchsorted(reached, rng.random(noise), side="right")
-            real_off = (1 / (1 + np.exp(-((context * self.out[c]).sum(1) + self.bias[c] - expected[c]))) - 1) / batch
-            fake_off = (1 / (1 + np.exp(-(context @ self.out[fake].T + self.bias[fake] - expected[fake])))) / batch
-            by_context = real_off[:, None] * self.out[c] + fake_off @ self.out[fake]
-            met = np.concatenate([c, fake])
-            slopes = [
-                _summed(by_context, a, size), _summed(by_context, b, size),
-                _summed(np.concatenate([real_off[:, None] * context, fake_off.T @ context]), met, size),
-                _summed(np.concatenate([real_off, fake_off.sum(0)]), met, size),
-            ]
-            pace = rate * (1 - step / (steps + 1)) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+            x, y = self.first @ self.out.T, self.second @ self.out.T + self.bias
+            # Floored, since products of far smaller numbers take many times as long.
+            x, y = (np.exp(np.maximum(side - side.max(1, keepdims=True), -25)) for side in (x, y))
+            weights = before / (x @ y.T + 1e-30)
+            # What the model expects less what the texts show.
+            off_x, off_y = x * (weights @ y) - second_after, y * (weights.T @ x) - after
+            slopes = [off_x @ self.out, off_y @ self.out, off_x.T @ self.first + off_y.T @ self.second, off_y.sum(0)]
+            pace = rate * (1 - (step - 1) / steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
             for target, slope, mean, square in zip(held, slopes, means, squares):
                 mean += 0.1 * (slope - mean)
-                square += 0.001 * (slope**2 - square)
-                target -= pace * mean / (np.sqrt(square) + 1e-8)
+                square += 0.01 * (slope**2 - square)
+                target -= pace * mean / (np.sqrt(square) + 1e-10)
 
     def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """``x, y, z``: the log10 probability of ``c`` after ``a`` and ``b`` is ``x[a, c] + y[b, c] - z[a, b]``."""
@@ -213,9 +208,13 @@ def score_texts(documents: DataFrame, training: DataFrame, id_col: str = "doc_id
     vocabulary = Vocabulary(top["word"].to_pylist())
     counts = np.append(top["n"].to_numpy(), 0)
     sent_words = spark.sparkContext.broadcast(vocabulary)
-    drawn = scaled_counts(count_sequences(learned, sent_words), tokens).toArrow().sort_by("code")  # so that any dealing of the rows trains alike
     model = LogBilinearModel()
-    model.fit(drawn["code"].to_numpy(), drawn["n"].to_numpy())
+    if tokens:
+        found = scaled_counts(count_pairs(learned, sent_words), tokens).toArrow()
+        shares = np.zeros(2 * NUMBERS**2, dtype=np.float32)
+        shares[found["code"].to_numpy()] = found["n"].to_numpy()
+        second_after, after = shares.reshape(2, NUMBERS, NUMBERS)
+        model.fit_pairs(second_after, after, context_shares(after), unseen=1 / tokens / NUMBERS)
 
     # A word of its own has its number for itself; the others share their class, with room for an unseen one.
     shared = np.array([sum(sizes.get(code, (0, 0))) + 1 for code in range(CLASSES)] + [1] * (NUMBERS - CLASSES), dtype=np.float64)
