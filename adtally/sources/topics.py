@@ -19,6 +19,8 @@ from adtally.schemas import MESSAGE_SCHEMA
 DEFAULT_MAX_OFFSETS_PER_TRIGGER = 10240
 DEFAULT_TRIGGER_MS = 30000
 DEFAULT_STARTING_OFFSETS = "earliest"
+#: Micro-batches that the files of an archived table are read in, at most.
+ARCHIVE_TRIGGERS = 16
 
 
 def kafka_options(
@@ -76,6 +78,17 @@ def read_message_files(
     return df
 
 
+def files_per_trigger(spark: SparkSession, path: str, triggers: int = ARCHIVE_TRIGGERS) -> int:
+    """How many files a trigger takes so that the whole folder is read in at most ``triggers`` micro-batches.
+
+    For archives, which are there in full when the stream starts.  Each
+    micro-batch has a cost of its own, whatever its size, so a larger archive
+    needs larger ones rather than more.
+    """
+    files = len(spark.read.format("binaryFile").load(path).inputFiles())
+    return max(1, -(-files // triggers))
+
+
 def read_table_files(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
     """Stream an archived log table's files, oldest first, with the table's schema."""
     return (

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from adtally.operators.reports import hourly_report, tracker_report
 from adtally.schemas import MESSAGE_SCHEMA, LogType
 from adtally.sources.decode import decode_log
-from adtally.sources.topics import kafka_options, read_message_files
+from adtally.sources.topics import files_per_trigger, kafka_options, read_message_files, read_table_files
 from adtally.sources.wire import make_encoder
-from adtally.streaming.jobs import start_topic_report, start_tracker_report
+from adtally.streaming.jobs import start_table_report, start_topic_report, start_tracker_report
 from adtally.streaming.sinks import ParquetDeltaSink, read_delta_table, read_report_totals, stream_id_for
 from adtally.operators.reports import report_schema
 
@@ -147,6 +147,19 @@ def test_replay_after_crash_and_resume_read_each_message_once(spark, work):
     assert deltas.count() == 4  # the replay overwrote, it did not append
 
 
+def test_an_archive_of_many_files_is_read_in_few_batches(spark, work):
+    lt = LogType.IMPRESSION
+    events = [_track(T0 + (7 * i % 10) * HOUR, 0, income=i) for i in range(10)]
+    rows = decode_log(_messages(spark, lt.topic, lt, events), lt)
+    rows.coalesce(1).write.option("maxRecordsPerFile", 1).parquet(f"{work}/in")
+    assert files_per_trigger(spark, f"{work}/in") == 1
+    stream = read_table_files(spark, f"{work}/in", rows.schema, files_per_trigger(spark, f"{work}/in", triggers=4))
+    sink = ParquetDeltaSink(f"{work}/report", "imp-1")
+    start_table_report(stream, lt, sink, f"{work}/ckpt", available_now=True).awaitTermination()
+    assert read_delta_table(spark, f"{work}/report", report_schema(lt)).select("batch_id").distinct().count() == 4
+    assert _rows(read_report_totals(spark, f"{work}/report", lt)) == _rows(hourly_report(rows, lt))
+
+
 def test_two_tracker_streams_into_one_table(spark, work):
     table = f"{work}/report"
     expected = []
