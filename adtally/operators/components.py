media_audience_overlap: settle most devices in one round of joining identifiers

Symptom: The job shuffled many times what it read: joining identifiers into devices wrote all links to the shuffle again in every round, though most were settled after the first.
Evidence: On 331,320 requests (0.05 GB), four rounds with about 125 MB of shuffle each made up most of the 600 MB written and 801 MB read.
Fix: Connected components merge every node into the smallest it links to, and later rounds handle only the links left between merged nodes.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1140 -> 737 s, shuffle 6.19 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 176 -> 120 MB; at 6 GB of input CPU 4513 -> 2374 s, shuffle 37.10 -> 13.11 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 4.26 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 336 -> 377 MB; with hot keys, at 1 GB of input CPU 1074 -> 761 s, shuffle 6.19 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 176 -> 120 MB.

@@ -27,25 +27,40 @@ def _step(links: DataFrame) -> DataFrame:
     )
 
 
+def _ordered(links: DataFrame) -> DataFrame:
+    """Each link once, its larger node first, without those from a node to itself."""
+    return links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def _merges(links: DataFrame) -> DataFrame:
+    """``node, low``: the smallest among each node and those it links to."""
+    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.col("b").alias("low"))
+    return ends.groupBy("node").agg(F.min("low").alias("low"))
+
+
+def _merged(links: DataFrame, merges: DataFrame) -> DataFrame:
+    """The links that are left between nodes once each is merged into its ``low``."""
+    a, b = (merges.select(F.col("node").alias(end), F.col("low").alias(f"{end}_low")) for end in "ab")
+    return _ordered(links.join(a, "a").join(b, "b").select(F.col("a_low").alias("a"), F.col("b_low").alias("b")))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for each node of ``links(a, b)``; a component is named by its smallest node.
 
-    Each step replaces the links by fewer that join the same nodes, until every
-    node hangs on the smallest of its component.  The links of each step are
-    written to the checkpoint folder, so a lost executor costs one step at most.
+    Each round merges every node into the smallest it links to.  That settles
+    most components at once, so later rounds handle only the few links left
+    between merged nodes; they shorten chains first, which merging alone would
+    follow node by node.  The tables of each round are written to the checkpoint
+    folder, so a lost executor costs one round at most.
     Links from a node to itself and links with a null end join nothing.
     """
-    links = (
-        links.where("a is not null and b is not null and a != b")
-        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    )
-    seen = None
-    while True:
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if not now[0] or tuple(now) == seen:
-            break
-        seen = tuple(now)
+    links = _ordered(links).checkpoint()
+    rounds = [_merges(links).checkpoint()]
+    while not (links := _merged(links, rounds[-1]).checkpoint()).isEmpty():
         links = _step(links).checkpoint()
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-        links.select("b", "b").distinct()
-    )
+        rounds.append(_merges(links).checkpoint())
+    found = rounds.pop().select("node", F.col("low").alias("component"))
+    for merges in reversed(rounds):
+        above = found.withColumnRenamed("node", "low")
+        found = merges.join(above, "low", "left").select("node", F.coalesce("component", "low").alias("component"))
+    return found
