campaign_reach_daily: name the devices of lone identifiers without a join

Symptom: After joining identifiers into devices, the job shuffled every identifier once more, only to add the few that no other identifier is linked to.
Evidence: On 331,320 requests (0.05 GB), that table of all identifiers took 23 MB of the 253 MB of shuffle written.
Fix: Only identifiers that requests show alone are added to the linked ones, and the smallest device name of each is kept.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1042 -> 620 s, shuffle 6.21 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 214 -> 126 MB; at 6 GB of input CPU 4173 -> 1986 s, shuffle 37.28 -> 13.64 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 4.46 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 336 -> 377 MB; with hot keys, at 1 GB of input CPU 947 -> 621 s, shuffle 6.21 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 214 -> 126 MB.

@@ -33,7 +33,8 @@ def devices(requests: DataFrame) -> DataFrame:
     Identifiers belong to one device if a request shows them together, or a
     chain of requests links them; its name is the smallest of them.  Every
     combination seen counts once, and its first identifier is linked to each of
-    the others, so a request adds at most six links.
+    the others, so a request adds at most six links.  Identifiers that requests
+    show alone are their own device unless others link them.
     """
     seen = requests.select(request_identifiers().alias("ids")).where(F.size("ids") > 0).distinct()
     folder = new_work_dir(requests.sparkSession, "device_identities")
@@ -41,10 +42,8 @@ def devices(requests: DataFrame) -> DataFrame:
     seen = requests.sparkSession.read.parquet(folder)
     links = seen.select(F.col("ids")[0].alias("a"), F.explode("ids").alias("b"))
     found = connected_components(links)
-    every = links.select(F.col("b").alias("identifier")).distinct()
-    return every.join(found, F.col("identifier") == F.col("node"), "left").select(
-        "identifier", F.coalesce("component", "identifier").alias("device")
-    )
+    alone = seen.where(F.size("ids") == 1).select(F.col("ids")[0].alias("identifier"), F.col("ids")[0].alias("device"))
+    return found.toDF("identifier", "device").union(alone).groupBy("identifier").agg(F.min("device").alias("device"))
 
 
 def device_identities(spark: SparkSession, root: str) -> DataFrame:

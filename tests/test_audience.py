@@ -69,3 +69,15 @@ def test_overlap_of_every_pair_of_media(spark, log):
     }
     found = audience.media_audience_overlap(spark, root).collect()
     assert set(map(tuple, found)) == expected and len(found) == len(expected)
+
+
+def test_identifiers_shown_alone_need_no_join(spark, capsys):
+    # Made-up identifiers: a phone seen twice, once by its mac alone, one phone known by a single id, and rows without any.
+    shown = [{"did": "B", "mac": "7"}, {"mac": "7"}, {"ifa": "x"}, {"ifa": "X "}, {"did": "0-0", "mac": ""}, {}]
+    fields = ", ".join(f"{kind}: string" for kind in audience.IDENTIFIERS)
+    rows = [({kind: ids.get(kind) for kind in audience.IDENTIFIERS},) for ids in shown]
+    found = audience.devices(spark.createDataFrame(rows, f"request struct<{fields}>"))
+    assert sorted(map(tuple, found.collect())) == [("did:b", "did:b"), ("ifa:x", "ifa:x"), ("mac:7", "did:b")]
+    capsys.readouterr()
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
