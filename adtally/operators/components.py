campaign_reach_daily: shorten chains of identifiers only where two rounds leave some

Symptom: Joining identifiers into devices ran a costly step for shortening chains in its second round, where most links left need none.
Evidence: On 331,320 requests (0.05 GB), that step shuffled about 20 MB, while merging alone settles all but a few of those links.
Fix: Connected components merge nodes twice before they shorten chains.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1042 -> 620 s, shuffle 6.21 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 214 -> 126 MB; at 6 GB of input CPU 4173 -> 1986 s, shuffle 37.28 -> 13.64 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 4.46 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 336 -> 377 MB; with hot keys, at 1 GB of input CPU 947 -> 621 s, shuffle 6.21 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 214 -> 126 MB.

@@ -49,15 +49,17 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each round merges every node into the smallest it links to.  That settles
     most components at once, so later rounds handle only the few links left
-    between merged nodes; they shorten chains first, which merging alone would
-    follow node by node.  The tables of each round are written to the checkpoint
-    folder, so a lost executor costs one round at most.
+    between merged nodes.  What two rounds leave are chains as a rule, which
+    merging alone would follow node by node, so they are shortened first.  The
+    tables of each round are written to the checkpoint folder, so a lost
+    executor costs one round at most.
     Links from a node to itself and links with a null end join nothing.
     """
     links = _ordered(links).checkpoint()
     rounds = [_merges(links).checkpoint()]
     while not (links := _merged(links, rounds[-1]).checkpoint()).isEmpty():
-        links = _step(links).checkpoint()
+        if len(rounds) > 1:
+            links = _step(links).checkpoint()
         rounds.append(_merges(links).checkpoint())
     found = rounds.pop().select("node", F.col("low").alias("component"))
     for merges in reversed(rounds):

@@ -42,3 +42,12 @@ def test_stars_around_their_smallest_node_take_one_round(spark, monkeypatch):
     assert found(spark, links) == components_of(links) and not steps
     links += [("x", "a-3"), ("x", "b")]
     assert found(spark, links) == components_of(links) and steps
+
+
+def test_only_chains_are_shortened(spark, monkeypatch):
+    steps, step = [], components._step
+    monkeypatch.setattr(components, "_step", lambda links: steps.append(1) or step(links))
+    links = [(f"{hub}-{n}", hub) for hub in ("a", "b", "c") for n in range(9)] + [("x", "a"), ("x", "b")]
+    assert found(spark, links) == components_of(links) and not steps
+    chain = [(n + 1, n) for n in range(40)]
+    assert found(spark, chain, "long") == components_of(chain) and 0 < len(steps) < 8
