campaign_reach_daily: sum ads before their devices are looked up

Symptom: All ads without any identifier met in one task of the device lookup, which more machines could not shorten.
Evidence: Over 33,132 requests dealt to 211 tasks, the largest task of the lookup read 827 rows and the median one 153.
Fix: Ads are counted per campaign, day and identifier before the lookup, so those without an identifier arrive as one row per campaign and day, however many they are.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1042 -> 620 s, shuffle 6.21 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 214 -> 126 MB; at 6 GB of input CPU 4173 -> 1986 s, shuffle 37.28 -> 13.64 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 4.46 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 336 -> 377 MB; with hot keys, at 1 GB of input CPU 947 -> 621 s, shuffle 6.21 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 214 -> 126 MB.

@@ -52,27 +52,29 @@ def device_identities(spark: SparkSession, root: str) -> DataFrame:
     return devices(read_log(spark, root, LogType.MEDIABID)).select(split[0].alias("kind"), split[1].alias("value"), "device")
 
 
-def with_devices(requests: DataFrame, known: DataFrame) -> DataFrame:
-    """``requests`` with ``device``, null where a request shows no identifier.
+def first_identifier() -> Column:
+    """The identifier that a request's device is looked up by: all of them belong to one device, so the first decides."""
+    return F.get(request_identifiers(), F.lit(0)).alias("identifier")
 
-    All identifiers of a request belong to one device, so the first one decides.
-    """
-    first = requests.withColumn("identifier", F.get(request_identifiers(), F.lit(0)))
-    return first.join(known, "identifier", "left").drop("identifier")
+
+def with_devices(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """``rows`` with ``device`` in place of ``identifier``, null where they have no identifier."""
+    return rows.join(known, "identifier", "left").drop("identifier")
 
 
 def campaign_reach_daily(spark: SparkSession, root: str) -> DataFrame:
     """Devices that each campaign's ads reached per local day, those new to it, and all reached so far.
 
-    Ads are summed per campaign, day and device first, so the windows see one row
-    for each of those however many ads a device was served.
+    Ads are summed per campaign, day and identifier before devices are looked up,
+    so that the many ads without an identifier don't meet in one task, and per
+    device after it, so the windows see one row however many ads it was served.
     """
     log = read_log(spark, root, LogType.MEDIABID)
     ads = dated(log).where((F.col("status") == 200) & (F.col("response.cid") != ""))
-    served = with_devices(ads, devices(log)).select(
-        F.col("response.cid").alias("cid"), local_time("time").cast(T.DateType()).alias("date"), "device"
-    )
-    daily = served.groupBy("cid", "date", "device").agg(F.count(F.lit(1)).alias("ads"))
+    day = local_time("time").cast(T.DateType()).alias("date")
+    served = ads.select(F.col("response.cid").alias("cid"), day, first_identifier())
+    served = served.groupBy("cid", "date", "identifier").agg(F.count(F.lit(1)).alias("ads"))
+    daily = with_devices(served, devices(log)).groupBy("cid", "date", "device").agg(F.sum("ads").alias("ads"))
     first_day = F.min("date").over(Window.partitionBy("cid", "device"))
     is_new = F.col("device").isNotNull() & (F.col("date") == F.col("first_day"))
     per_day = daily.withColumn("first_day", first_day).groupBy("cid", "date").agg(
@@ -90,7 +92,8 @@ def media_audience_overlap(spark: SparkSession, root: str) -> DataFrame:
     """
     log = read_log(spark, root, LogType.MEDIABID)
     requests = log.where(F.col("request.mediaid").isNotNull())
-    seen = with_devices(requests, devices(log)).where("device is not null").select(F.col("request.mediaid").alias("media"), "device").distinct()
+    visits = requests.select(F.col("request.mediaid").alias("media"), first_identifier())
+    seen = with_devices(visits, devices(log)).where("device is not null").distinct()
     sets = seen.groupBy("device").agg(F.sort_array(F.collect_set("media")).alias("media"))
     folder = new_work_dir(spark, "audiences")
     sets.groupBy("media").agg(F.count(F.lit(1)).alias("devices")).write.parquet(folder)

@@ -57,6 +57,16 @@ def test_reach_counts_every_device_once(spark, log):
     assert set(map(tuple, found)) == expected and len(found) == len(expected)
 
 
+def test_ads_without_identifiers_are_looked_up_as_one_row_a_day(spark, sf001, tmp_path, monkeypatch):
+    once = read_log(spark, sf001, LogType.MEDIABID)
+    once.union(once).write.parquet(f"{tmp_path}/media_bids.parquet")
+    looked_up, with_devices = [], audience.with_devices
+    monkeypatch.setattr(audience, "with_devices", lambda rows, known: looked_up.append(rows) or with_devices(rows, known))
+    audience.campaign_reach_daily(spark, str(tmp_path))
+    unknown = looked_up[0].where("identifier is null").select("cid", "date", "ads").collect()
+    assert len({(r.cid, r.date) for r in unknown}) == len(unknown) < sum(r.ads for r in unknown)
+
+
 def test_overlap_of_every_pair_of_media(spark, log):
     root, rows, known = log
     seen = defaultdict(set)
